@@ -24,9 +24,15 @@ def normal_food_name(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).lower().split())
 
 
-@F.pandas_udf("string")
-def _normal_food_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(normal_food_name, na_action="ignore")
+def _series_normaliser():
+    """Build the vectorised normaliser as a closure, so it ships to Python workers by value."""
+    def normalise(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return names.map(lambda t: " ".join(ud.normalize("NFC", t).lower().split()), na_action="ignore")
+    return normalise
+
+
+_normal_food_name_udf = F.pandas_udf(_series_normaliser(), "string")
 
 
 def normal_food_name_col(c: Column) -> Column:
