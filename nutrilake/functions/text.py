@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Texts that an upload uses for a missing value (compared exactly).
 NULL_TOKENS = ["NA", "NULL", "NaN", "N/A", "null", "None"]
@@ -32,7 +33,7 @@ def _series_normaliser():
     return normalise
 
 
-_normal_food_name_udf = F.pandas_udf(_series_normaliser(), "string")
+_normal_food_name_udf = F.pandas_udf(_series_normaliser(), StringType())
 
 
 def normal_food_name_col(c: Column) -> Column:

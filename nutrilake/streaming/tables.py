@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from nutrilake.sources.layers import LayerStore, checkpoint_root
 
@@ -38,10 +37,9 @@ class BucketedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.store.spark.read.parquet(self.path)
-        except AnalysisException:
+        if not self.store.exists(self.layer, self.name):
             return None
+        return self.store.spark.read.parquet(self.path)
 
     def read_buckets(self, buckets: list[int]) -> DataFrame | None:
         df = self.read()
