@@ -130,8 +130,9 @@ def repeat_submission_summary(raw_log: DataFrame) -> DataFrame:
     later = F.col("_rn") > 1
     per_group = ranked.groupBy(*keys).agg(
         (F.sum("_copies") - 1).alias("_removed"),
-        F.count_if(later).alias("_removed_ids"),
-        F.count_if(later & ~F.col("calories").eqNullSafe(F.col("_kept_cal"))).alias("_changed"))
+        F.sum(F.when(later, F.col("_copies")).otherwise(0)).alias("_removed_ids"),
+        F.sum(F.when(later & ~F.col("calories").eqNullSafe(F.col("_kept_cal")), F.col("_copies"))
+               .otherwise(0)).alias("_changed"))
     return (per_group.filter(F.col("_removed") > 0)
                      .groupBy("user_id").agg(
                          F.sum("_removed").alias("removed_rows"),

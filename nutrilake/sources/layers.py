@@ -75,9 +75,11 @@ class LayerStore:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def exists(self, layer: str, name: str) -> bool:
+    def exists(self, layer: str, name: str, marker: str = "_SUCCESS") -> bool:
+        """True when the table was written (its commit marker, or with ``marker=""`` its folder, exists)."""
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
+        target = self.path(layer, name) + (f"/{marker}" if marker else "")
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hadoop_path))
 

@@ -37,7 +37,7 @@ class BucketedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
 
     def read(self) -> DataFrame | None:
-        if not self.store.exists(self.layer, self.name):
+        if not self.store.exists(self.layer, self.name, marker=""):
             return None
         return self.store.spark.read.parquet(self.path)
 
