@@ -36,7 +36,7 @@ DAILY_MEASURES = ["entries", "flagged_entries", "s_calories", "s_protein_g", "s_
 def log_stream(spark: SparkSession, folder: str, pattern: str = "meal_entries.parquet") -> DataFrame:
     """Parquet files of food-log rows landing in ``folder`` (names matching ``pattern``)."""
     return (spark.readStream.schema(LOG_SCHEMA)
-            .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
             .option("maxFileAge", "36500d").parquet(folder))
 
 

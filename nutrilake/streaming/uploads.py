@@ -35,7 +35,7 @@ LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at times
 def upload_stream(spark: SparkSession, folder: str, pattern: str = "upload_lines.parquet") -> DataFrame:
     """Upload lines landing in ``folder`` as Parquet files matching ``pattern``."""
     return (spark.readStream.schema(LINES_SCHEMA)
-            .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
             .option("maxFileAge", "36500d").parquet(folder))
 
 
