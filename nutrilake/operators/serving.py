@@ -39,10 +39,12 @@ def export_csv(report: DataFrame, path: str, sort_by: str = "user_id") -> None:
            .write.mode("overwrite")
            .option("header", True).option("quote", '"').option("escape", '"')
            .option("nullValue", "").option("emptyValue", '""')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
 
 
 def read_csv_report(spark, path: str, schema) -> DataFrame:
     """Read exported CSV files back with the report's column types."""
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True).csv(path))
