@@ -143,6 +143,15 @@ def timestamp_parts(df: DataFrame, col: str = "timestamp", fmt: str = TIMESTAMP_
               .withColumn("weekday", F.date_format(F.col(col), "EEEE")))
 
 
+def try_parse_timestamp(c, fmt: str = TIMESTAMP_FORMAT):
+    """Timestamp without time zone, or null when the text does not parse.
+
+    ``try_to_timestamp`` decides whether the text parses; the value itself is
+    parsed without a time zone, so no session zone can shift it.
+    """
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
 def clean_rows(df: DataFrame, tol: float = MISMATCH_TOLERANCE,
                factors: Sequence[float] = ATWATER) -> DataFrame:
     """Row-local part of log cleaning: macro energy, flag, repair and date parts."""

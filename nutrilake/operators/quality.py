@@ -145,7 +145,7 @@ def late_entries(raw_log: DataFrame, week_start: str) -> DataFrame:
     """Distinct log ids dated outside the week starting ``week_start`` (days outside, signed)."""
     start = F.to_date(F.lit(week_start))
     end = F.date_add(start, 6)
-    ts = F.try_to_timestamp(F.col("timestamp"), F.lit(cleaning.TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    ts = cleaning.try_parse_timestamp(F.col("timestamp"))
     rows = raw_log.dropDuplicates(["log_id"]).select("log_id", "user_id", ts.alias("timestamp"))
     day = F.to_date("timestamp")
     outside = (F.when(day < start, F.datediff(day, start))

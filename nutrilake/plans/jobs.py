@@ -47,7 +47,7 @@ def clean_meal_entries(spark: SparkSession, folder: str) -> DataFrame:
     timestamp split into date parts.
     """
     raw = tables.meal_entries(spark, folder)
-    return weekly.publish_log(LayerStore(spark), weekly.clean_meal_entries(raw))
+    return weekly.publish_log(LayerStore(spark), weekly.clean_meal_entries(raw), raw_rows=raw.count())
 
 
 def daily_intake_totals(spark: SparkSession, folder: str) -> DataFrame:

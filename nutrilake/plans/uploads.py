@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nutrilake.functions.numeric import round_half_away
-from nutrilake.operators import cleaning, contracts, quality, reports
+from nutrilake.operators import cleaning, contracts, reports
 from nutrilake.sources import tables, uploads
 from nutrilake.sources.layers import LAYERS, LayerStore, checkpoint_root, row_counts
 
@@ -45,29 +45,30 @@ class UploadBatch:
         return [(r.file_name, list(r.missing_columns)) for r in rows]
 
 
-def _profile_log(label: str, df: DataFrame, kind: str, text: DataFrame) -> None:
-    failures = {r.column_name: r.failures for r in
-                contracts.cast_failure_counts(text, uploads.KIND_CONTRACTS[kind]).collect()}
-    log.info("%s cast failures per column: %s", label, failures)
-
-
 def upload_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded file: kind, week, arrival, data lines, missing and extra columns."""
     return uploads.file_check(tables.upload_lines(spark, folder)).select(*uploads.CHECK_COLUMNS)
 
 
 def _ingest(spark: SparkSession, folder: str, kind: str, table: str, columns: list[str]) -> DataFrame:
+    """Check every header first, then write the typed rows of accepted files in one pass.
+
+    Cast failures and nulls per column are observed during that write and
+    logged with the rejected files.
+    """
     batch = UploadBatch(spark, folder)
     for name, missing in batch.rejected():
         if uploads.KIND_MARKS[kind] in name:
             log.warning("rejected %s: missing %s", name, ", ".join(missing))
     text = batch.client_text if kind == "clients" else batch.log_text
-    typed = batch.clients if kind == "clients" else batch.log
-    store = LayerStore(spark)
-    stored = store.overwrite(typed.select(*columns), "raw", table)
-    _profile_log(f"raw.{table}", stored, kind, text)
-    log.info("raw.%s nulls: %s", table,
-             [tuple(r) for r in quality.null_profile(stored, table).collect()])
+    rows, obs = uploads.typed_with_audit(text, kind, columns, f"raw_{table}")
+    stored = LayerStore(spark).overwrite(rows, "raw", table)
+    metrics = obs.get
+    n = metrics["rows"]
+    failures = {k[len("cast_failures_"):]: v for k, v in metrics.items() if k.startswith("cast_failures_")}
+    nulls = {k[len("nulls_"):]: (v, round(100.0 * v / n, 1) if n else None)
+             for k, v in metrics.items() if k.startswith("nulls_") and v}
+    log.info("raw.%s: %d rows; cast failures %s; nulls (count, %%) %s", table, n, failures, nulls)
     return stored
 
 
@@ -170,7 +171,7 @@ def logging_streaks(spark: SparkSession, folder: str) -> DataFrame:
     only, which is bounded by the calendar, not by how much the client logs.
     """
     batch = UploadBatch(spark, folder)
-    ts = F.try_to_timestamp(F.col("timestamp"), F.lit(cleaning.TIMESTAMP_FORMAT))
+    ts = cleaning.try_parse_timestamp(F.col("timestamp"))
     days = (batch.log.select("user_id", F.to_date(ts).alias("day"))
                      .filter(F.col("day").isNotNull()).distinct())
     w = Window.partitionBy("user_id").orderBy("day")
@@ -258,3 +259,43 @@ def site_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("site", "week_start", "files", "rejected_files", n.alias("clients"),
                       F.coalesce(F.col("entries"), F.lit(0)).alias("entries"),
                       round_half_away(F.when(n > 0, F.col("_on") * 100.0 / n), 1).alias("on_track_pct"))
+
+
+def off_track_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: weeks reported, weeks off track and the longest run of consecutive off-track weeks.
+
+    A client-week is off track when none of the client's report rows that
+    week is on track.  Consecutive weeks are seven days apart; runs are
+    found as islands of ``week_start - 7 x row_number`` over one client's
+    weeks, a window bounded by the number of uploaded weeks.
+    """
+    report = reports_by_week(UploadBatch(spark, folder))
+    weeks = report.groupBy("user_id", "week_start").agg(
+        (F.count_if(F.col("goal_status") == reports.ON_TRACK) == 0).alias("off_track"))
+    by_user = Window.partitionBy("user_id")
+    off = weeks.filter("off_track")
+    w = by_user.orderBy("week_start")
+    islands = off.withColumn("_island", F.date_sub("week_start", (F.row_number().over(w) * 7).cast("int")))
+    runs = islands.groupBy("user_id", "_island").agg(F.count(F.lit(1)).alias("length"),
+                                                    F.min("week_start").alias("start"), F.max("week_start").alias("end"))
+    best = runs.withColumn("_rank", F.row_number().over(by_user.orderBy(F.col("length").desc(), F.col("start"))))
+    best = best.filter(F.col("_rank") == 1).select("user_id", F.col("length").alias("longest_off_track_run"),
+                                                   F.col("start").alias("run_start"), F.col("end").alias("run_end"))
+    totals = weeks.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("weeks_reported"), F.count_if("off_track").alias("off_track_weeks"),
+        F.max_by("off_track", "week_start").alias("_last_off"))
+    out = totals.join(best, "user_id", "left")
+    return out.select("user_id", "weeks_reported", "off_track_weeks",
+                      F.coalesce(F.col("longest_off_track_run"), F.lit(0)).cast("bigint").alias("longest_off_track_run"),
+                      "run_start", "run_end", (~F.col("_last_off")).alias("on_track_last_week"))
+
+
+def upload_latency_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and upload kind: files, rejected files, and how many days after its week each file arrived."""
+    check = uploads.file_check(tables.upload_lines(spark, folder)).filter(F.col("kind").isNotNull())
+    return check.groupBy(uploads.site_of(F.col("file_name")).alias("site"), "kind").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~F.col("accepted")).alias("rejected_files"),
+        F.count_if(F.col("days_after_week") >= 1).alias("late_files"),
+        F.avg("days_after_week").alias("mean_days_after_week"),
+        F.max("days_after_week").alias("max_days_after_week"))

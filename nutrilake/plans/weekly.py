@@ -46,7 +46,13 @@ def publish_clients(store: LayerStore, raw_clients: DataFrame, clean: DataFrame,
         F.max("join_date").alias("max_join_date"),
     )
     stored = store.overwrite(observed, "staging", name)
-    log.info("staging.%s written: %s", name, obs.get)
+    raw_counts = raw_clients.agg(F.count_if(F.col("height_cm").isNull()).alias("heights_missing"),
+                                 F.count("height_cm").alias("heights_present"),
+                                 F.count_if(F.col("activity_level").isNull()).alias("activity_filled")).first()
+    clean_heights = stored.agg(F.count("height_cm")).first()[0]
+    log.info("staging.%s written: %s; heights imputed %d of %d missing; activity levels filled %d",
+             name, obs.get, clean_heights - raw_counts.heights_present, raw_counts.heights_missing,
+             raw_counts.activity_filled)
     return stored
 
 

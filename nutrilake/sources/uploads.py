@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nutrilake.functions.text import null_if_token
@@ -144,6 +144,26 @@ def parse_uploads(lines: DataFrame, kind: str, check: DataFrame | None = None) -
     return bound.withColumnRenamed("file_name", "source_file")
 
 
+def typed_with_audit(text_rows: DataFrame, kind: str, columns: Sequence[str], name: str):
+    """Typed ``columns`` of parsed rows and an :class:`Observation` filled when they are written.
+
+    The observation holds the row count and, per column, the values that
+    failed to cast and the nulls after casting.  It is computed in the same
+    pass as the write, so the audit costs no extra scan.
+    """
+    contract = KIND_CONTRACTS[kind]
+    typed = [c for c, t in contract.items() if t != "string"]
+    values = [contracts.cast_text(F.col(c), contract[c]).alias(c) if c in typed else F.col(c)
+              for c in text_rows.columns]
+    flags = [contracts.cast_fails(F.col(c), contract[c]).alias(f"_fail_{c}") for c in typed]
+    obs = Observation(name)
+    audited = text_rows.select(*values, *flags).observe(
+        obs, F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(f"_fail_{c}")).alias(f"cast_failures_{c}") for c in typed],
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns])
+    return audited.select(*columns), obs
+
+
 def typed_uploads(text_rows: DataFrame, kind: str) -> DataFrame:
     """Cast the contract columns of parsed text rows; failures become null."""
     return contracts.cast_to_contract(text_rows, KIND_CONTRACTS[kind])

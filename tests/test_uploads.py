@@ -170,3 +170,46 @@ def test_latest_profiles_and_streaks_brute_force(spark):
                 best = (length, start, b)
         s = streaks[uid]
         assert (s.active_days, s.longest_streak, s.streak_start, s.streak_end) == (len(ds), *best)
+
+
+def test_off_track_streaks_brute_force(spark):
+    folder = f"{data_dir()}/sf0.01"
+    report = U.reports_by_week(U.UploadBatch(spark, folder), "stamp").collect()
+    weeks = {}
+    for r in report:
+        key = (r.user_id, r.week_start)
+        weeks[key] = weeks.get(key, True) and r.goal_status != "on_track"
+    per_user = {}
+    for (uid, wk), off in weeks.items():
+        per_user.setdefault(uid, []).append((wk, off))
+    got = {r.user_id: r for r in U.off_track_streaks(spark, folder).collect()}
+    assert set(got) == set(per_user)
+    for uid, items in per_user.items():
+        items.sort()
+        best, run = (0, None, None), None
+        for wk, off in items:
+            if not off:
+                run = None
+                continue
+            if run and (wk - run[1]).days == 7:
+                run = (run[0], wk)
+            else:
+                run = (wk, wk)
+            length = (run[1] - run[0]).days // 7 + 1
+            if length > best[0]:
+                best = (length, run[0], run[1])
+        g = got[uid]
+        assert (g.weeks_reported, g.off_track_weeks) == (len(items), sum(o for _, o in items))
+        assert (g.longest_off_track_run, g.run_start, g.run_end) == best
+        assert g.on_track_last_week == (not items[-1][1])
+
+
+def test_upload_latency(spark):
+    folder = f"{data_dir()}/sf0.01"
+    check = U.upload_file_check(spark, folder).collect()
+    got = {(r.site, r.kind): r for r in U.upload_latency_by_site(spark, folder).collect()}
+    assert sum(r.files for r in got.values()) == len(check)
+    for (site, kind), r in got.items():
+        mine = [c for c in check if c.kind == kind and c.file_name.startswith(site + "/")]
+        assert r.max_days_after_week == max(c.days_after_week for c in mine)
+        assert r.rejected_files == sum(not c.accepted for c in mine)
