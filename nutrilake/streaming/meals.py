@@ -3,17 +3,19 @@
 One streaming query keeps, per meal key (user_id, timestamp text,
 food_item), the row with the smallest log id in Spark's state store
 (update mode).  Each micro-batch therefore yields the current winner of
-every key it touched, and ``foreachBatch`` applies it:
+every key it touched, and ``foreachBatch`` applies it.
 
-* the staging log (bucketed by the meal key) has the touched buckets
-  re-merged, so a repeat that arrived before its original is replaced;
-* client-day totals and hourly window counts get the difference between the
-  new winners and the rows they replace, as signed sums.
+All three tables are partitioned by (date, client bucket).  A meal key
+always falls in one such partition, and so does every client-day.  A
+micro-batch re-merges the staging rows of the partitions it touches
+(winners replace the rows of their keys, so a repeat that arrived before
+its original is replaced), then recomputes the client-day totals and the
+per-partition hourly counts of exactly those partitions from the merged
+rows.  Nothing is incremented in place: a micro-batch replayed after a
+failure rewrites the same partitions with the same rows.
 
 Rows may arrive in any order and in any number of batches; the tables equal
-the batch cleaning of everything that has arrived.  Restarts resume from
-the stream checkpoint; a replayed batch recomputes the same winners, so
-the merges are idempotent.
+the batch cleaning of everything that has arrived.
 """
 
 from __future__ import annotations
@@ -21,16 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.functions.numeric import EXACT
-from nutrilake.operators import cleaning, contracts
+from nutrilake.operators import cleaning, contracts, reports
 from nutrilake.operators.insights import clean_label
 from nutrilake.sources.layers import LayerStore, checkpoint_root
-from nutrilake.streaming.tables import BUCKET, BucketedTable, stream_checkpoint
+from nutrilake.streaming.tables import BUCKET, PartitionedTable, bucket_of, stream_checkpoint
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in contracts.LOG_CONTRACT.items())
 KEYS = list(cleaning.DEDUP_KEYS)
-DAILY_MEASURES = ["entries", "flagged_entries", "s_calories", "s_protein_g", "s_carbs_g", "s_fat_g",
-                  "n_calories", "n_protein_g", "n_carbs_g", "n_fat_g"]
+PARTITIONING = {"date": "date", BUCKET: "int"}
+PARTS = list(PARTITIONING)
 
 
 def log_stream(spark: SparkSession, folder: str, pattern: str = "meal_entries.parquet") -> DataFrame:
@@ -46,55 +47,45 @@ def winners(stream: DataFrame) -> DataFrame:
     return stream.groupBy(*KEYS).agg(F.min_by(row, F.col("log_id")).alias("_r")).select("_r.*")
 
 
-def _daily_delta(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
-    return rows.groupBy("user_id", "date").agg(
-        (F.count(F.lit(1)) * s).alias("entries"),
-        (F.count_if("macro_mismatch") * s).alias("flagged_entries"),
-        *[(F.coalesce(F.sum(F.col(m).cast(EXACT)), F.lit(0).cast("decimal(28,6)")) * s)
-          .cast("decimal(38,6)").alias(f"s_{m}") for m in ("calories", "protein_g", "carbs_g", "fat_g")],
-        *[(F.count(m) * s).alias(f"n_{m}") for m in ("calories", "protein_g", "carbs_g", "fat_g")])
-
-
-def _hourly_delta(rows: DataFrame, sign: int) -> DataFrame:
-    start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
-    return (rows.filter(F.col("timestamp").isNotNull())
-                .groupBy(start.alias("window_start"), clean_label(F.col("meal_type")).alias("meal_type"))
-                .agg((F.count(F.lit(1)) * F.lit(sign)).alias("entries")))
-
-
 class MealTables:
     """The stream-maintained staging log, client-day totals and hourly counts."""
 
     def __init__(self, store: LayerStore, buckets: int = 64):
-        self.store = store
-        self.log = BucketedTable(store, "staging", "foodlog_stream", KEYS, buckets)
-        self.daily = BucketedTable(store, "analytics", "daily_intake_stream", ["user_id", "date"], buckets)
-        self.hourly = BucketedTable(store, "analytics", "hourly_entries_stream", ["window_start", "meal_type"],
-                                    buckets)
+        self.store, self.buckets = store, buckets
+        self.log = PartitionedTable(store, "staging", "foodlog_stream", PARTITIONING)
+        self.daily = PartitionedTable(store, "analytics", "daily_intake_stream", PARTITIONING)
+        self.hourly = PartitionedTable(store, "analytics", "hourly_entries_stream", PARTITIONING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checkpoint_root(spark)
         fresh = cleaning.clean_rows(batch.withColumn("logged_calories", F.col("calories")))
-        fresh = self.log.with_bucket(fresh).checkpoint(eager=True)
-        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        old = self.log.read_buckets(touched)
-        if old is None:
-            replaced = fresh.limit(0)
-            merged = fresh
-        else:
-            on = [old[k].eqNullSafe(fresh[k]) for k in KEYS]
-            replaced = old.join(fresh.select(*KEYS), on, "left_semi").checkpoint(eager=True)
-            merged = old.join(fresh.select(*KEYS), on, "left_anti").unionByName(fresh)
-        merged = merged.checkpoint(eager=True)
-        self.log.replace_buckets(merged)
-        self.daily.merge_sums(_daily_delta(fresh, 1).unionByName(_daily_delta(replaced, -1)),
-                              DAILY_MEASURES, "entries")
-        self.hourly.merge_sums(_hourly_delta(fresh, 1).unionByName(_hourly_delta(replaced, -1)),
-                               ["entries"], "entries")
+        fresh = fresh.withColumn(BUCKET, bucket_of(F.col("user_id"), self.buckets)).persist()
+        try:
+            pairs = [tuple(r) for r in fresh.select(*PARTS).distinct().collect()]
+            if not pairs:
+                return
+            touched = spark.createDataFrame(pairs, "date date, _bucket int")
+            values = {"date": sorted({p[0] for p in pairs}, key=lambda d: (d is None, d)),
+                      BUCKET: sorted({p[1] for p in pairs})}
+            old = self.log.read_partitions(touched, values)
+            if old is None:
+                merged = fresh
+            else:
+                on = [old[k].eqNullSafe(fresh[k]) for k in KEYS]
+                merged = old.join(fresh.select(*KEYS), on, "left_anti").unionByName(fresh)
+            merged = merged.checkpoint(eager=True)
+            self.log.replace_partitions(merged)
+            daily = reports.daily_sums(merged, scope=(BUCKET,))
+            self.daily.replace_partitions(daily)
+            start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+            hourly = (merged.filter(F.col("timestamp").isNotNull())
+                            .groupBy(*PARTS, start.alias("window_start"),
+                                     clean_label(F.col("meal_type")).alias("meal_type"))
+                            .agg(F.count(F.lit(1)).alias("entries")))
+            self.hourly.replace_partitions(hourly)
+        finally:
+            fresh.unpersist()
 
     def clean_log(self) -> DataFrame:
         return self.log.read().select(*cleaning.CLEAN_LOG_COLUMNS)
@@ -105,14 +96,14 @@ class MealTables:
                            (F.col("logged_calories") - F.col("calories_from_macros")).alias("difference"))
 
     def daily_totals(self) -> DataFrame:
-        d = self.daily.read()
-        out = [F.when(F.col(f"n_{m}") > 0, F.col(f"s_{m}").cast("double")).alias(n)
-               for m, n in (("calories", "daily_calories"), ("protein_g", "daily_protein_g"),
-                            ("carbs_g", "daily_carbs_g"), ("fat_g", "daily_fat_g"))]
-        return d.select("user_id", "date", "entries", "flagged_entries", *out)
+        names = {"calories": "daily_calories", "protein_g": "daily_protein_g",
+                 "carbs_g": "daily_carbs_g", "fat_g": "daily_fat_g"}
+        return self.daily.read().select(
+            "user_id", "date", "entries", "flagged_entries",
+            *[F.col(f"_sum_{m}").cast("double").alias(n) for m, n in names.items()])
 
     def hourly_counts(self) -> DataFrame:
-        h = self.hourly.read()
+        h = self.hourly.read().groupBy("window_start", "meal_type").agg(F.sum("entries").alias("entries"))
         return h.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                         "meal_type", "entries")
 

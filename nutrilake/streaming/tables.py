@@ -1,17 +1,15 @@
-"""Hash-bucketed Parquet tables that a stream updates in place, bucket by bucket.
+"""Partitioned Parquet tables that a stream rewrites partition by partition.
 
-A micro-batch touches few buckets; only those are read, merged and written
-back (dynamic partition overwrite), so the cost of a batch follows its own
-size rather than the table's.  The merged buckets are checkpointed before
-they replace the files they were read from.
+A micro-batch touches few partitions; only those are read, recomputed and
+written back with dynamic partition overwrite, so the cost of a batch
+follows its own size rather than the table's, and a replayed batch
+rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.sources.layers import LayerStore, checkpoint_root
@@ -25,40 +23,43 @@ def stream_checkpoint(spark: SparkSession, name: str, *identity: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}-{digest}"
 
 
-class BucketedTable:
-    """A table split into ``buckets`` partitions by a hash of its key columns."""
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
 
-    def __init__(self, store: LayerStore, layer: str, name: str, keys: Sequence[str], buckets: int = 64):
+class PartitionedTable:
+    """A Parquet table partitioned by ``partitions`` columns."""
+
+    def __init__(self, store: LayerStore, layer: str, name: str, partitions: dict[str, str]):
         self.store, self.layer, self.name = store, layer, name
-        self.keys, self.buckets = list(keys), buckets
+        self.types = dict(partitions)
+        self.partitions = list(partitions)
         self.path = store.path(layer, name)
 
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)))
-
     def read(self) -> DataFrame | None:
+        """The table, partition columns typed as declared (an all-null partition value reads as text)."""
         if not self.store.exists(self.layer, self.name, marker=""):
             return None
-        return self.store.spark.read.parquet(self.path)
+        df = self.store.spark.read.parquet(self.path)
+        for col, type_name in self.types.items():
+            df = df.withColumn(col, F.col(col).cast(type_name))
+        return df
 
-    def read_buckets(self, buckets: list[int]) -> DataFrame | None:
+    def read_partitions(self, touched: DataFrame, values: dict[str, list]) -> DataFrame | None:
+        """Rows of the ``touched`` partitions (pruned by ``values``, then matched exactly)."""
         df = self.read()
-        return None if df is None else df.filter(F.col(BUCKET).isin(buckets))
-
-    def replace_buckets(self, df: DataFrame) -> None:
-        """Write ``df`` (with its bucket column) over exactly the buckets it holds."""
+        if df is None:
+            return None
+        for col, vals in values.items():
+            known = [v for v in vals if v is not None]
+            cond = F.col(col).isin(known) if known else F.lit(False)
+            if any(v is None for v in vals):
+                cond = cond | F.col(col).isNull()
+            df = df.filter(cond)
+        on = [df[c].eqNullSafe(touched[c]) for c in self.partitions]
+        return df.join(F.broadcast(touched), on, "left_semi")
+
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Write ``df`` over exactly the partitions it holds."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(self.path))
-
-    def merge_sums(self, delta: DataFrame, measures: Sequence[str], keep: str) -> None:
-        """Add ``delta`` measures to the stored rows of the same keys; drop rows where ``keep`` is 0."""
-        delta = self.with_bucket(delta)
-        touched = [r[0] for r in delta.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        old = self.read_buckets(touched)
-        both = delta if old is None else old.unionByName(delta)
-        merged = (both.groupBy(*self.keys, BUCKET).agg(*[F.sum(m).alias(m) for m in measures])
-                      .filter(F.col(keep) != 0))
-        checkpoint_root(self.store.spark)
-        self.replace_buckets(merged.checkpoint(eager=True))
+           .partitionBy(*self.partitions).parquet(self.path))

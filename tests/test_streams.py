@@ -46,3 +46,17 @@ def test_stream_equals_batch_with_restart(spark, scratch, order):
     assert set(alerts) == {r.log_id for r in batch_log.filter("macro_mismatch").collect()}
     counts = {(r.window_start.hour, r.meal_type): r.entries for r in tables.hourly_counts().collect()}
     assert counts == {(8, "lunch"): 1, (19, "dinner"): 1, (13, "lunch"): 1}
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch):
+    tables = meals.MealTables(LayerStore(spark, f"{scratch}/store"), buckets=4)
+    first = spark.createDataFrame(FIRST, LOG_SCHEMA)
+    second = spark.createDataFrame(SECOND + THIRD, LOG_SCHEMA)
+    tables.apply(first, 0)
+    tables.apply(second, 1)
+    before = (_rows(tables.clean_log()), _rows(tables.daily_totals()), _rows(tables.hourly_counts()))
+    tables.apply(second, 1)
+    after = (_rows(tables.clean_log()), _rows(tables.daily_totals()), _rows(tables.hourly_counts()))
+    assert before == after
+    batch_log = cleaning.clean_log(spark.createDataFrame(FIRST + SECOND + THIRD, LOG_SCHEMA))
+    assert before[0] == _rows(batch_log.select(*cleaning.CLEAN_LOG_COLUMNS))
