@@ -47,11 +47,16 @@ def winners(stream: DataFrame) -> DataFrame:
     return stream.groupBy(*KEYS).agg(F.min_by(row, F.col("log_id")).alias("_r")).select("_r.*")
 
 
+# Session setting: client buckets per date partition (raise it with the log's size).
+BUCKETS_SETTING = "spark.nutrilake.streamBuckets"
+
+
 class MealTables:
     """The stream-maintained staging log, client-day totals and hourly counts."""
 
-    def __init__(self, store: LayerStore, buckets: int = 64):
-        self.store, self.buckets = store, buckets
+    def __init__(self, store: LayerStore, buckets: int | None = None):
+        self.store = store
+        self.buckets = buckets or int(store.spark.conf.get(BUCKETS_SETTING, "8"))
         self.log = PartitionedTable(store, "staging", "foodlog_stream", PARTITIONING)
         self.daily = PartitionedTable(store, "analytics", "daily_intake_stream", PARTITIONING)
         self.hourly = PartitionedTable(store, "analytics", "hourly_entries_stream", PARTITIONING)
@@ -75,14 +80,14 @@ class MealTables:
                 on = [old[k].eqNullSafe(fresh[k]) for k in KEYS]
                 merged = old.join(fresh.select(*KEYS), on, "left_anti").unionByName(fresh)
             merged = merged.checkpoint(eager=True)
-            self.log.replace_partitions(merged)
             daily = reports.daily_sums(merged, scope=(BUCKET,))
-            self.daily.replace_partitions(daily)
             start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
             hourly = (merged.filter(F.col("timestamp").isNotNull())
                             .groupBy(*PARTS, start.alias("window_start"),
                                      clean_label(F.col("meal_type")).alias("meal_type"))
                             .agg(F.count(F.lit(1)).alias("entries")))
+            self.log.replace_partitions(merged)
+            self.daily.replace_partitions(daily)
             self.hourly.replace_partitions(hourly)
         finally:
             fresh.unpersist()

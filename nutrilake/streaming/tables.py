@@ -60,6 +60,11 @@ class PartitionedTable:
         return df.join(F.broadcast(touched), on, "left_semi")
 
     def replace_partitions(self, df: DataFrame) -> None:
-        """Write ``df`` over exactly the partitions it holds."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*self.partitions).parquet(self.path))
+        """Write ``df`` over exactly the partitions it holds, one file set per partition.
+
+        Rows are first clustered by the partition columns, so each partition
+        is written by one task instead of a small file from every task.
+        """
+        clustered = df.repartition(*[F.col(c) for c in self.partitions])
+        (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy(*self.partitions).parquet(self.path))
