@@ -132,6 +132,38 @@ def feedback_message(status: Column, delta: Column, avg_daily: Column, target: C
              .otherwise(deficit))
 
 
+def join_weekly_totals(clients: DataFrame, weekly: DataFrame, scope: Sequence[str] = (),
+                       carry: Sequence[str] = ()) -> DataFrame:
+    """Client rows left-joined to per-client weekly totals on ``user_id`` (and scope).
+
+    Clients without entries keep their row with null measures; totals of
+    users without a client row drop out; a repeated client row repeats.
+    The totals side is one row per client, so the join never meets a hot key.
+    """
+    c = clients.select(*scope, *carry, "user_id", "gender", "age", "goal", "activity_level",
+                       "daily_calorie_target")
+    return c.join(weekly, [*scope, "user_id"], "left")
+
+
+def weekly_target_delta(df: DataFrame, days: int = 7) -> DataFrame:
+    """Add the weekly target (``days`` x daily target) and weekly calories minus it, 1 dp."""
+    target = F.col("daily_calorie_target") * days
+    return (df.withColumn("weekly_calorie_target", target)
+              .withColumn("weekly_calorie_delta", round_half_away(F.col("weekly_calories") - target, 1)))
+
+
+def stamp_batch(df: DataFrame, processed_at: str | None = None) -> DataFrame:
+    """Add ``week_processed``: the run's clock time, resolved once and shared by the run's tables."""
+    return df.withColumn("week_processed", F.lit(processed_at or batch_stamp()))
+
+
+def compliance_rag(rate: Column, green: float = GREEN_AT, amber: float = AMBER_AT) -> Column:
+    """'GREEN' at or above ``green``, 'AMBER' at or above ``amber``, else 'RED' (on the rounded rate)."""
+    return (F.when(rate >= green, F.lit("GREEN"))
+             .when(rate >= amber, F.lit("AMBER"))
+             .otherwise(F.lit("RED")))
+
+
 def weekly_report(clients: DataFrame, clean_log: DataFrame, processed_at: str,
                   scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """One report row per cleaned client row, with that client's week of food.
@@ -141,15 +173,11 @@ def weekly_report(clients: DataFrame, clean_log: DataFrame, processed_at: str,
     names extra client columns to keep (after the scope columns).
     """
     weekly = weekly_totals(daily_sums(clean_log, scope), scope)
-    c = clients.select(*scope, *carry, "user_id", "gender", "age", "goal", "activity_level",
-                       "daily_calorie_target")
-    j = c.join(weekly, [*scope, "user_id"], "left")
+    j = weekly_target_delta(join_weekly_totals(clients, weekly, scope, carry))
     W = F.col("weekly_calories")
-    T = F.col("daily_calorie_target") * 7
+    T = F.col("weekly_calorie_target")
     P, C, Fa = F.col("weekly_protein_g"), F.col("weekly_carbs_g"), F.col("weekly_fat_g")
-    j = (j.withColumn("weekly_calorie_target", T)
-          .withColumn("weekly_calorie_delta", round_half_away(W - T, 1))
-          .withColumn("goal_status", goal_status(W, T))
+    j = (j.withColumn("goal_status", goal_status(W, T))
           .withColumn("macro_protein_pct", macro_share(P * 4, P, C, Fa))
           .withColumn("macro_carbs_pct", macro_share(C * 4, P, C, Fa))
           .withColumn("macro_fat_pct", macro_share(Fa * 9, P, C, Fa)))
@@ -157,7 +185,7 @@ def weekly_report(clients: DataFrame, clean_log: DataFrame, processed_at: str,
                       feedback_message(F.col("goal_status"), F.col("weekly_calorie_delta"),
                                        F.col("avg_daily_calories"), F.col("daily_calorie_target"),
                                        F.col("goal")))
-          .withColumn("week_processed", F.lit(processed_at)))
+          .transform(stamp_batch, processed_at))
     return j.select(*scope, *carry, *REPORT_COLUMNS)
 
 
@@ -185,9 +213,7 @@ def compliance_summary(report: DataFrame, by: str = "goal", processed_at: str |
         round_half_away(exact_mean(F.col("days_logged")), 1).alias("avg_days_logged"),
         F.max("week_processed").alias("_stamp"),
     )
-    rag = (F.when(F.col("compliance_rate_pct") >= green, F.lit("GREEN"))
-            .when(F.col("compliance_rate_pct") >= amber, F.lit("AMBER"))
-            .otherwise(F.lit("RED")))
+    rag = compliance_rag(F.col("compliance_rate_pct"), green, amber)
     stamp = F.lit(processed_at) if processed_at is not None else F.col("_stamp")
     return g.select(*scope, by, *SUMMARY_METRICS[:-2], rag.alias("compliance_rag"),
                     stamp.alias("week_processed"))

@@ -44,7 +44,13 @@ def export_csv(report: DataFrame, path: str, sort_by: str = "user_id") -> None:
 
 
 def read_csv_report(spark, path: str, schema) -> DataFrame:
-    """Read exported CSV files back with the report's column types."""
+    """Read exported CSV files back with the report's column types.
+
+    An unquoted empty field is null and a quoted empty field is an empty
+    text: the null marker is set to a character that never appears, so only
+    truly empty fields match the reader's null rule.
+    """
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True).csv(path))

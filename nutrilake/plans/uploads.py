@@ -93,13 +93,36 @@ def upload_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def publish_week(store: LayerStore, raw_clients: DataFrame, raw_log: DataFrame,
+                 processed_at: str | None = None) -> DataFrame:
+    """Write the six layer tables of one week from typed raw rows; rows written per table.
+
+    Each table replaces its previous contents and each layer is built from
+    the stored previous layer; both analytics tables carry one batch stamp.
+    """
+    for layer in LAYERS:
+        store.ensure_layer(layer)
+    raw_c = store.overwrite(raw_clients, "raw", "clients")
+    raw_l = store.overwrite(raw_log, "raw", "foodlog_week")
+    clients = store.overwrite(cleaning.clean_clients(raw_c), "staging", "clients_clean")
+    clean = store.overwrite(cleaning.clean_log(raw_l), "staging", "foodlog_clean")
+    stamp = processed_at or reports.batch_stamp()
+    report = store.overwrite(reports.weekly_report(clients, clean, stamp), "analytics", "weekly_nutrition",
+                             sort_by=["user_id"])
+    summary = store.overwrite(reports.compliance_summary(report, "goal", stamp), "analytics",
+                              "company_insights", sort_by=["goal"])
+    return row_counts({("raw", "clients"): raw_c, ("raw", "foodlog_week"): raw_l,
+                       ("staging", "clients_clean"): clients, ("staging", "foodlog_clean"): clean,
+                       ("analytics", "weekly_nutrition"): report,
+                       ("analytics", "company_insights"): summary})
+
+
 def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: LayerStore,
              processed_at: str | None = None) -> DataFrame:
     """Run one week from uploads to six layer tables; return rows written per table.
 
     Every header of the week is checked before anything is written; a file
-    lacking a required column fails the run.  Each table replaces its
-    previous contents and each layer is built from the stored previous layer.
+    lacking a required column fails the run.
     """
     tag = f"_{week_start}"
     files = batch.check.filter(F.col("file_name").contains(tag) & F.col("kind").isNotNull())
@@ -107,22 +130,9 @@ def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: La
     if bad:
         detail = "; ".join(f"{r.file_name} lacks {', '.join(r.missing_columns)}" for r in bad)
         raise contracts.ContractError(f"week {week_start} not run: {detail}")
-    for layer in LAYERS:
-        store.ensure_layer(layer)
     in_week = F.col("source_file").contains(tag)
-    raw_clients = store.overwrite(batch.clients.filter(in_week).select(*CLIENT_UPLOAD_COLUMNS), "raw", "clients")
-    raw_log = store.overwrite(batch.log.filter(in_week).select(*LOG_UPLOAD_COLUMNS), "raw", "foodlog_week")
-    clients = store.overwrite(cleaning.clean_clients(raw_clients), "staging", "clients_clean")
-    clean = store.overwrite(cleaning.clean_log(raw_log), "staging", "foodlog_clean")
-    stamp = processed_at or reports.batch_stamp()
-    report = store.overwrite(reports.weekly_report(clients, clean, stamp), "analytics", "weekly_nutrition",
-                             sort_by=["user_id"])
-    summary = store.overwrite(reports.compliance_summary(report, "goal", stamp), "analytics",
-                              "company_insights", sort_by=["goal"])
-    return row_counts({("raw", "clients"): raw_clients, ("raw", "foodlog_week"): raw_log,
-                       ("staging", "clients_clean"): clients, ("staging", "foodlog_clean"): clean,
-                       ("analytics", "weekly_nutrition"): report,
-                       ("analytics", "company_insights"): summary})
+    return publish_week(store, batch.clients.filter(in_week).select(*CLIENT_UPLOAD_COLUMNS),
+                        batch.log.filter(in_week).select(*LOG_UPLOAD_COLUMNS), processed_at)
 
 
 def run_weekly_batch(spark: SparkSession, folder: str, week_start: str = DEFAULT_WEEK) -> DataFrame:

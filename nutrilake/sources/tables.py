@@ -26,3 +26,8 @@ def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder of CSV uploads, one row per text line."""
     return read_table(spark, folder, "upload_lines").select(
         "file_name", "line_no", "line", "received_at")
+
+
+def sql_over_frames(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL (CTEs included) over DataFrames named in the statement as ``{name}``."""
+    return spark.sql(sql, **frames)

@@ -153,3 +153,11 @@ def test_edge_rules(spark):
     assert set(cl) == {"L1", "L3"}
     assert cl["L1"].macro_mismatch is False and cl["L1"].calories == 100.0
     assert cl["L3"].macro_mismatch is False and cl["L3"].date is None
+
+
+def test_sql_over_frames(spark, golden):
+    from nutrilake.sources.tables import sql_over_frames
+    _, _, report = golden
+    out = sql_over_frames(spark, "WITH r AS (SELECT * FROM {rep}) SELECT goal_status, count(*) AS n FROM r "
+                          "GROUP BY goal_status", rep=report)
+    assert {r.goal_status: r.n for r in out.collect()} == {"deficit": 2, "surplus": 1, "on_track": 1} | {"deficit": 3}
