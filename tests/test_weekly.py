@@ -160,4 +160,4 @@ def test_sql_over_frames(spark, golden):
     _, _, report = golden
     out = sql_over_frames(spark, "WITH r AS (SELECT * FROM {rep}) SELECT goal_status, count(*) AS n FROM r "
                           "GROUP BY goal_status", rep=report)
-    assert {r.goal_status: r.n for r in out.collect()} == {"deficit": 2, "surplus": 1, "on_track": 1} | {"deficit": 3}
+    assert {r.goal_status: r.n for r in out.collect()} == {"deficit": 3, "surplus": 1, "on_track": 1}
