@@ -29,6 +29,11 @@ def report_page(report: DataFrame, page_size: int = 100, page_offset: int = 0) -
     return page.select(pos.cast("bigint").alias("position"), *report.columns)
 
 
+def read_insights(store) -> DataFrame:
+    """The stored per-goal summary table, unchanged, ordered by goal (nulls last)."""
+    return store.read("analytics", "company_insights").orderBy(F.col("goal").asc_nulls_last())
+
+
 def export_csv(report: DataFrame, path: str, sort_by: str = "user_id") -> None:
     """Headed CSV files sorted by ``sort_by`` (nulls last) across part files in name order.
 

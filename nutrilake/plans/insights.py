@@ -205,11 +205,13 @@ def report_page(spark: SparkSession, folder: str, page_size: int = 100, page_off
 
 
 def read_goal_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored per-goal summary (published first when absent), ordered by goal, nulls last."""
-    store = LayerStore(spark)
-    if not store.exists("analytics", "company_insights"):
-        jobs.goal_compliance_summary(spark, folder)
-    return store.read("analytics", "company_insights").orderBy(F.col("goal").asc_nulls_last())
+    """Serve the stored per-goal summary of ``folder``'s last run, ordered by goal, nulls last.
+
+    The run (report, then summary) is published first, so the table read is
+    this folder's and not one another job left in the same warehouse.
+    """
+    jobs.goal_compliance_summary(spark, folder)
+    return serving.read_insights(LayerStore(spark))
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ mean, repeat or total ever crosses weeks), and follow clients across weeks.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -233,9 +234,14 @@ def upsert_profiles(store: LayerStore, client_rows: DataFrame, name: str = "clie
 
 
 def latest_member_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert every accepted clients snapshot into the current client table and return it."""
+    """Upsert every accepted clients snapshot into the current client table of ``folder`` and return it.
+
+    The table is named for the landing folder, so uploads of different
+    folders never merge into one client table.
+    """
     batch = UploadBatch(spark, folder)
-    stored = upsert_profiles(LayerStore(spark), batch.clients)
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    stored = upsert_profiles(LayerStore(spark), batch.clients, f"clients_current__{tag}")
     return stored.select(*PROFILE_COLUMNS)
 
 

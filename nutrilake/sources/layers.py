@@ -41,6 +41,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern under which table ``name`` of ``folder`` lands.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams its parent folder, filtered to that file.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return path, "*.parquet"
+    return folder, f"{name}.parquet"
+
+
 class LayerStore:
     """Parquet tables grouped into layers under one root folder."""
 

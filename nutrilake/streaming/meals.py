@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from nutrilake.operators import cleaning, contracts, reports
 from nutrilake.operators.insights import clean_label
-from nutrilake.sources.layers import LayerStore, checkpoint_root
-from nutrilake.streaming.tables import BUCKET, PartitionedTable, bucket_of, stream_checkpoint
+from nutrilake.sources.layers import LayerStore, checkpoint_root, table_files
+from nutrilake.streaming.tables import BUCKET, PartitionedTable, bucket_of, source_tag, stream_checkpoint
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in contracts.LOG_CONTRACT.items())
 KEYS = list(cleaning.DEDUP_KEYS)
@@ -54,12 +54,12 @@ BUCKETS_SETTING = "spark.nutrilake.streamBuckets"
 class MealTables:
     """The stream-maintained staging log, client-day totals and hourly counts."""
 
-    def __init__(self, store: LayerStore, buckets: int | None = None):
+    def __init__(self, store: LayerStore, buckets: int | None = None, suffix: str = ""):
         self.store = store
         self.buckets = buckets or int(store.spark.conf.get(BUCKETS_SETTING, "8"))
-        self.log = PartitionedTable(store, "staging", "foodlog_stream", PARTITIONING)
-        self.daily = PartitionedTable(store, "analytics", "daily_intake_stream", PARTITIONING)
-        self.hourly = PartitionedTable(store, "analytics", "hourly_entries_stream", PARTITIONING)
+        self.log = PartitionedTable(store, "staging", f"foodlog_stream{suffix}", PARTITIONING)
+        self.daily = PartitionedTable(store, "analytics", f"daily_intake_stream{suffix}", PARTITIONING)
+        self.hourly = PartitionedTable(store, "analytics", f"hourly_entries_stream{suffix}", PARTITIONING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -121,13 +121,20 @@ def run_meal_stream(spark: SparkSession, source: DataFrame, tables: MealTables,
     query.awaitTermination()
 
 
-def stream_folder(spark: SparkSession, folder: str, pattern: str = "meal_entries.parquet",
+def stream_folder(spark: SparkSession, folder: str, pattern: str | None = None,
                   store: LayerStore | None = None) -> MealTables:
-    """Run the log stream over the files of ``folder`` matching ``pattern`` and return its tables."""
+    """Run the log stream over the files of ``folder`` matching ``pattern`` and return its tables.
+
+    Without a pattern, ``folder`` is a table folder and its ``meal_entries``
+    table is the landing place.  The tables and the checkpoint are named
+    for the source, so streams over different landing places never mix.
+    """
     store = store or LayerStore(spark)
-    tables = MealTables(store)
-    run_meal_stream(spark, log_stream(spark, folder, pattern), tables,
-                    stream_checkpoint(spark, "meals", folder, pattern, store.root))
+    if pattern is None:
+        folder, pattern = table_files(spark, folder, "meal_entries")
+    identity = (folder, pattern, store.root)
+    tables = MealTables(store, suffix=f"__{source_tag(*identity)}")
+    run_meal_stream(spark, log_stream(spark, folder, pattern), tables, stream_checkpoint(spark, "meals", *identity))
     return tables
 
 

@@ -17,10 +17,14 @@ from nutrilake.sources.layers import LayerStore, checkpoint_root
 BUCKET = "_bucket"
 
 
+def source_tag(*identity: str) -> str:
+    """Short stable tag of a source (folder, pattern, target), used to name its tables."""
+    return hashlib.sha1("|".join(identity).encode()).hexdigest()[:12]
+
+
 def stream_checkpoint(spark: SparkSession, name: str, *identity: str) -> str:
     """Checkpoint folder of a stream, distinct per source and target."""
-    digest = hashlib.sha1("|".join(identity).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{name}-{digest}"
+    return f"{checkpoint_root(spark)}/streams/{name}-{source_tag(*identity)}"
 
 
 def bucket_of(key: Column, buckets: int) -> Column:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from nutrilake.plans.uploads import UploadBatch, run_week, upsert_profiles
 from nutrilake.sources import uploads
-from nutrilake.sources.layers import LayerStore
-from nutrilake.streaming.tables import stream_checkpoint
+from nutrilake.sources.layers import LayerStore, table_files
+from nutrilake.streaming.tables import source_tag, stream_checkpoint
 
 log = logging.getLogger("nutrilake")
 
@@ -49,29 +49,32 @@ def _record(store: LayerStore, name: str, check: DataFrame, batch_id: int, actio
 
 
 class MemberUpserts:
-    def __init__(self, store: LayerStore):
-        self.store = store
+    def __init__(self, store: LayerStore, table: str = "clients_current"):
+        self.store, self.table = store, table
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         clients_lines = batch.filter(F.col("file_name").contains(uploads.KIND_MARKS["clients"]))
         ub = UploadBatch(batch.sparkSession, lines=clients_lines)
-        _record(self.store, "client_upload_ledger", ub.check, batch_id,
+        _record(self.store, f"{self.table}_ledger", ub.check, batch_id,
                 F.when(F.col("accepted"), F.lit("upserted")).otherwise(F.lit("skipped")))
-        upsert_profiles(self.store, ub.clients)
+        upsert_profiles(self.store, ub.clients, self.table)
 
 
-def stream_member_upserts(spark: SparkSession, folder: str, pattern: str = "upload_lines.parquet",
+def stream_member_upserts(spark: SparkSession, folder: str, pattern: str | None = None,
                           store: LayerStore | None = None) -> DataFrame:
     """Keep the current client table up to date from arriving clients snapshots; return it."""
     store = store or LayerStore(spark)
-    sink = MemberUpserts(store)
+    if pattern is None:
+        folder, pattern = table_files(spark, folder, "upload_lines")
+    identity = (folder, pattern, store.root)
+    sink = MemberUpserts(store, f"clients_current_stream__{source_tag(*identity)}")
     query = (upload_stream(spark, folder, pattern).writeStream
-             .option("checkpointLocation", stream_checkpoint(spark, "member-upserts", folder, pattern, store.root))
+             .option("checkpointLocation", stream_checkpoint(spark, "member-upserts", *identity))
              .foreachBatch(sink.apply).trigger(availableNow=True).start())
     query.awaitTermination()
     cols = ["user_id", "age", "gender", "weight_kg", "height_cm", "goal", "activity_level", "join_date",
             "source_file", "received_at"]
-    return store.read("staging", "clients_current").select(*cols)
+    return store.read("staging", sink.table).select(*cols)
 
 
 class WeeklyUploads:
@@ -105,13 +108,18 @@ class WeeklyUploads:
         run_week(spark, UploadBatch(spark, lines=lines), week, self.store)
 
 
-def stream_weekly_uploads(spark: SparkSession, folder: str, pattern: str = "upload_lines.parquet",
+def stream_weekly_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
                           store: LayerStore | None = None) -> DataFrame:
     """Run the weekly batch as food-log files arrive; return the latest published report."""
     store = store or LayerStore(spark)
+    if pattern is None:
+        folder, pattern = table_files(spark, folder, "upload_lines")
+    identity = (folder, pattern, store.root)
+    # The stream owns its six layer tables: a store of its own per landing place.
+    store = LayerStore(spark, f"{store.root}/streams/weekly-uploads-{source_tag(*identity)}")
     sink = WeeklyUploads(store)
     query = (upload_stream(spark, folder, pattern).writeStream
-             .option("checkpointLocation", stream_checkpoint(spark, "weekly-uploads", folder, pattern, store.root))
+             .option("checkpointLocation", stream_checkpoint(spark, "weekly-uploads", *identity))
              .foreachBatch(sink.apply).trigger(availableNow=True).start())
     query.awaitTermination()
     return store.read("analytics", "weekly_nutrition")

@@ -60,3 +60,18 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch):
     assert before == after
     batch_log = cleaning.clean_log(spark.createDataFrame(FIRST + SECOND + THIRD, LOG_SCHEMA))
     assert before[0] == _rows(batch_log.select(*cleaning.CLEAN_LOG_COLUMNS))
+
+
+def test_streams_over_different_folders_do_not_mix(spark):
+    from nutrilake.plans import jobs
+    from nutrilake.plans import uploads as U
+    from nutrilake.streaming import uploads as stream_uploads
+    from tests.conftest import data_dir
+    for scale in ("sf0.001", "sf0.01"):
+        folder = f"{data_dir()}/{scale}"
+        _, log = jobs.weekly_inputs(spark, folder)
+        assert meals.stream_meal_dedup(spark, folder).count() == log.count()
+        latest = U.latest_member_profiles(spark, folder)
+        assert latest.count() == U.UploadBatch(spark, folder).clients.select("user_id").distinct().count()
+        streamed = stream_uploads.stream_member_upserts(spark, folder)
+        assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, latest.collect()), key=str)
