@@ -49,6 +49,27 @@ def exact_sum(c: Column) -> Column:
     return F.sum(c.cast(EXACT))
 
 
+# Micro-units: a per-client sum kept as an exact integer count of 10**-6.
+MICRO = 1_000_000
+
+
+def micro_sum(c: Column) -> Column:
+    """Exact sum in integer micro-units (null when all are null).
+
+    For per-client sums (a client-day, a client-week) this is as exact as a
+    decimal sum for values with up to six decimals, and runs on fixed-width
+    longs in whole-stage code; an impossible overflow raises under ANSI
+    mode instead of wrapping.  Group sums over many clients use
+    :func:`exact_sum`.
+    """
+    return F.sum(F.rint(c * MICRO).cast("bigint"))
+
+
+def micro_to_double(c: Column) -> Column:
+    """Micro-units back to a double (correctly rounded, like a decimal-to-double cast)."""
+    return c.cast("double") / MICRO
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nutrilake.functions.numeric import exact_sum, round_half_away, trunc_long
+from nutrilake.functions.numeric import exact_sum, micro_sum, micro_to_double, round_half_away, trunc_long
 
 MEASURES = ("calories", "protein_g", "carbs_g", "fat_g")
 DAILY_COLUMNS = ["user_id", "date", "entries", "flagged_entries", "daily_calories",
@@ -50,14 +50,14 @@ def exact_mean(c: Column) -> Column:
 
 
 def daily_sums(clean_log: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per client and day: entry and flag counts and exact decimal sums.
+    """Per client and day: entry and flag counts and exact sums in micro-units.
 
     A null date is one group of its own per client.
     """
     return clean_log.groupBy(*scope, "user_id", "date").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(F.col("macro_mismatch")).alias("flagged_entries"),
-        *[exact_sum(F.col(m)).alias(f"_sum_{m}") for m in MEASURES],
+        *[micro_sum(F.col(m)).alias(f"_sum_{m}") for m in MEASURES],
     )
 
 
@@ -67,7 +67,7 @@ def daily_totals(clean_log: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     names = {"calories": "daily_calories", "protein_g": "daily_protein_g",
              "carbs_g": "daily_carbs_g", "fat_g": "daily_fat_g"}
     return d.select(*scope, "user_id", "date", "entries", "flagged_entries",
-                    *[F.col(f"_sum_{m}").cast("double").alias(names[m]) for m in MEASURES])
+                    *[micro_to_double(F.col(f"_sum_{m}")).alias(names[m]) for m in MEASURES])
 
 
 def weekly_totals(daily: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -83,15 +83,15 @@ def weekly_totals(daily: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         F.sum("entries").alias("_entries"),
         F.sum("flagged_entries").alias("_flagged"),
     )
-    w_cal = F.col("_w_calories").cast("double")
+    w_cal = micro_to_double(F.col("_w_calories"))
     return g.select(
         *scope, "user_id",
         round_half_away(w_cal, 1).alias("weekly_calories"),
         round_half_away(F.when(F.col("_days_with_calories") > 0,
                                w_cal / F.col("_days_with_calories")), 1).alias("avg_daily_calories"),
-        round_half_away(F.col("_w_protein_g").cast("double"), 1).alias("weekly_protein_g"),
-        round_half_away(F.col("_w_carbs_g").cast("double"), 1).alias("weekly_carbs_g"),
-        round_half_away(F.col("_w_fat_g").cast("double"), 1).alias("weekly_fat_g"),
+        round_half_away(micro_to_double(F.col("_w_protein_g")), 1).alias("weekly_protein_g"),
+        round_half_away(micro_to_double(F.col("_w_carbs_g")), 1).alias("weekly_carbs_g"),
+        round_half_away(micro_to_double(F.col("_w_fat_g")), 1).alias("weekly_fat_g"),
         "days_logged",
         round_half_away(F.col("_flagged") * 100.0 / F.col("_entries"), 1).alias("data_quality_mismatch_pct"),
     )

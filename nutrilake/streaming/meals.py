@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.functions.numeric import micro_to_double
 from nutrilake.operators import cleaning, contracts, reports
 from nutrilake.operators.insights import clean_label
 from nutrilake.sources.layers import LayerStore, checkpoint_root, table_files
@@ -105,7 +106,7 @@ class MealTables:
                  "carbs_g": "daily_carbs_g", "fat_g": "daily_fat_g"}
         return self.daily.read().select(
             "user_id", "date", "entries", "flagged_entries",
-            *[F.col(f"_sum_{m}").cast("double").alias(n) for m, n in names.items()])
+            *[micro_to_double(F.col(f"_sum_{m}")).alias(n) for m, n in names.items()])
 
     def hourly_counts(self) -> DataFrame:
         h = self.hourly.read().groupBy("window_start", "meal_type").agg(F.sum("entries").alias("entries"))
