@@ -16,7 +16,7 @@ CLIENT_SCHEMA = ("user_id string, age bigint, gender string, weight_kg double, h
 LOG_SCHEMA = ("log_id string, user_id string, timestamp string, meal_type string, food_item string, "
               "calories double, protein_g double, carbs_g double, fat_g double")
 
-# A worked example: five clients and eight log rows with hand-computed results.
+# Made up for the test: a worked example of five clients and eight log rows with hand-computed results.
 GOLDEN_CLIENTS = [
     ("U1", 30, "male", 80.0, 180.0, "weight_loss", "moderate", "2023-01-10"),
     ("U2", 40, "female", 60.0, 165.0, "muscle_gain", "sedentary", "2023-02-10"),
@@ -134,6 +134,7 @@ def test_rounding_rules(spark):
 
 
 def test_edge_rules(spark):
+    # Made up for the test: odd genders, activity levels, goals and missing values.
     clients = spark.createDataFrame([
         ("A", 30, None, 70.0, None, "other", "extreme", None),
         ("B", 30, "Male", 70.0, 170.26, "maintenance", "light", "2023-01-01"),
