@@ -2,7 +2,7 @@
 
 Aggregations are taken at the finest useful grain first (client x food,
 client x day) so that the shuffle carries reduced rows; food names are
-normalised after that reduction.  Top-k lists use ``row_number() <= k``,
+normalised once per distinct raw name and joined back.  Top-k lists use ``row_number() <= k``,
 which Spark plans with a partial group limit before the shuffle.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nutrilake.functions.numeric import exact_sum, round_half_away
-from nutrilake.functions.text import with_food_name
+from nutrilake.functions.text import join_food_names
 from nutrilake.operators.reports import ON_TRACK, exact_mean
 
 
@@ -70,7 +70,7 @@ def user_food_counts(clean_log: DataFrame) -> DataFrame:
     """Entries per (client, normal food name); raw names are reduced before normalising."""
     per_raw = (clean_log.filter(F.col("food_item").isNotNull())
                         .groupBy("user_id", "food_item").agg(F.count(F.lit(1)).alias("_n")))
-    named = with_food_name(per_raw)
+    named = join_food_names(per_raw)
     return named.groupBy("user_id", "food_name").agg(F.sum("_n").alias("entries"))
 
 
@@ -114,7 +114,7 @@ def food_item_profile(clean_log: DataFrame) -> DataFrame:
                             F.count_if(F.col("macro_mismatch")).alias("_bad"),
                             *[exact_sum(F.col(m)).alias(f"_s_{m}") for m in measures],
                             *[F.count(m).alias(f"_c_{m}") for m in measures]))
-    named = with_food_name(per_raw)
+    named = join_food_names(per_raw)
     g = named.groupBy("food_name").agg(
         F.sum("_n").alias("entries"), F.count_distinct("user_id").alias("users"),
         F.sum("_bad").alias("_bad"),
