@@ -213,3 +213,51 @@ def test_upload_latency(spark):
         mine = [c for c in check if c.kind == kind and c.file_name.startswith(site + "/")]
         assert r.max_days_after_week == max(c.days_after_week for c in mine)
         assert r.rejected_files == sum(not c.accepted for c in mine)
+
+
+def test_week_over_week_and_weight_trend(spark):
+    folder = f"{data_dir()}/sf0.01"
+    batch = U.UploadBatch(spark, folder)
+    report = U.reports_by_week(batch, "stamp").collect()
+    weeks = {}
+    for r in report:
+        if r.data_quality_mismatch_pct is not None:
+            weeks[(r.user_id, r.week_start)] = (r.weekly_calories, r.days_logged)
+    got = {(r.user_id, r.week_start): r for r in U.week_over_week_change(spark, folder).collect()}
+    assert set(got) == set(weeks)
+    for (uid, wk), (cal, days) in weeks.items():
+        prev = weeks.get((uid, wk - dt.timedelta(days=7)))
+        g = got[(uid, wk)]
+        assert (g.weekly_calories, g.days_logged) == (cal, days)
+        assert g.prev_weekly_calories == (prev[0] if prev else None)
+        if prev and cal is not None and prev[0] is not None:
+            assert abs(g.calorie_change - (cal - prev[0])) <= 0.05 + 1e-9
+    rows = sorted((r for r in batch.clients.collect() if r.weight_kg is not None),
+                  key=lambda r: (r.received_at, r.source_file, r.line_no))
+    per_user = {}
+    for r in rows:
+        per_user.setdefault(r.user_id, []).append(r)
+    trend = {r.user_id: r for r in U.member_weight_trend(spark, folder).collect()}
+    assert set(trend) == set(per_user)
+    for uid, rs in per_user.items():
+        t = trend[uid]
+        assert (t.snapshots, t.first_weight_kg, t.last_weight_kg) == (
+            len({r.source_file for r in rs}), rs[0].weight_kg, rs[-1].weight_kg)
+
+
+def test_site_summary_and_trend_agree_with_weekly_reports(spark):
+    folder = f"{data_dir()}/sf0.01"
+    batch = U.UploadBatch(spark, folder)
+    report = U.reports_by_week(batch, "stamp")
+    site = {(r.site, r.week_start): r for r in U.site_weekly_summary(spark, folder).collect()}
+    per_week = {r.week_start: r["count"] for r in report.groupBy("week_start").count().collect()}
+    for (s, wk), r in site.items():
+        assert r.clients == per_week.get(wk, 0)
+        if r.clients:
+            on = report.filter((F.col("week_start") == wk) & (F.col("goal_status") == "on_track")).count()
+            assert abs(r.on_track_pct - 100.0 * on / r.clients) <= 0.05 + 1e-9
+    files = {(r.week_start): r for r in batch.check.groupBy("week_start").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sum(r.files for r in site.values()) == sum(r.n for r in files.values())
+    trend = U.goal_compliance_trend(spark, folder)
+    totals = {r.week_start: r.t for r in trend.groupBy("week_start").agg(F.sum("total_users").alias("t")).collect()}
+    assert totals == per_week
