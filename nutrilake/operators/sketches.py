@@ -56,5 +56,7 @@ def frequent_foods(clean_log: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def stratified_sample(raw_clients: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Distinct (goal, user_id) pairs, each kept with probability ``fraction`` by a repeatable hash."""
-    pairs = raw_clients.select("goal", "user_id").distinct()
-    return pairs.filter(uniform(seed, "sample", F.col("user_id"), F.col("goal")) < fraction)
+    # The draw depends only on the pair, so filtering first and then removing
+    # repeats keeps the same pairs while shuffling only the sampled rows.
+    kept = raw_clients.select("goal", "user_id").filter(uniform(seed, "sample", F.col("user_id"), F.col("goal")) < fraction)
+    return kept.distinct()

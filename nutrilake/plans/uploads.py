@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,31 @@ DEFAULT_WEEK = "2024-01-01"
 
 
 class UploadBatch:
-    """The landing folder's file check and its parsed, typed client and log rows."""
+    """The landing folder's file check and its parsed, typed client and log rows.
+
+    The file check is one small table (a row per file), kept in memory; each
+    kind's rows are planned only when first used.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, lines: DataFrame | None = None):
         self.lines = lines if lines is not None else tables.upload_lines(spark, folder)
         self.check = uploads.file_check(self.lines).persist()
-        self.client_text = uploads.parse_uploads(self.lines, "clients", self.check)
-        self.log_text = uploads.parse_uploads(self.lines, "foodlog", self.check)
-        self.clients = uploads.typed_uploads(self.client_text, "clients")
-        self.log = uploads.typed_uploads(self.log_text, "foodlog")
+
+    @cached_property
+    def client_text(self) -> DataFrame:
+        return uploads.parse_uploads(self.lines, "clients", self.check)
+
+    @cached_property
+    def log_text(self) -> DataFrame:
+        return uploads.parse_uploads(self.lines, "foodlog", self.check)
+
+    @cached_property
+    def clients(self) -> DataFrame:
+        return uploads.typed_uploads(self.client_text, "clients")
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return uploads.typed_uploads(self.log_text, "foodlog")
 
     def rejected(self) -> list[tuple[str, list[str]]]:
         """Files missing a required column, with the missing names (one row per file)."""
