@@ -68,9 +68,11 @@ def publish_log(store: LayerStore, clean: DataFrame, raw_rows: int | None = None
         F.max("date").alias("max_date"),
     )
     stored = store.overwrite(observed, "staging", name)
-    m = obs.get
+    m = dict(obs.get)
+    if m["rows"]:
+        m["repaired_pct"] = round(100.0 * m["repaired"] / m["rows"], 1)
     if raw_rows:
-        m = dict(m, repeats_removed=raw_rows - m["rows"],
+        m.update(repeats_removed=raw_rows - m["rows"],
                  repeats_removed_pct=round(100.0 * (raw_rows - m["rows"]) / raw_rows, 1))
     log.info("staging.%s written: %s", name, m)
     return stored

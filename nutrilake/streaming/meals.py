@@ -1,18 +1,19 @@
 """Continuous cleaning of an arriving food log.
 
-One streaming query keeps, per meal key (user_id, timestamp text,
-food_item), the row with the smallest log id in Spark's state store
-(update mode).  Each micro-batch therefore yields the current winner of
-every key it touched, and ``foreachBatch`` applies it.
-
-All three tables are partitioned by (date, client bucket).  A meal key
-always falls in one such partition, and so does every client-day.  A
-micro-batch re-merges the staging rows of the partitions it touches
-(winners replace the rows of their keys, so a repeat that arrived before
-its original is replaced), then recomputes the client-day totals and the
-per-partition hourly counts of exactly those partitions from the merged
-rows.  Nothing is incremented in place: a micro-batch replayed after a
-failure rewrites the same partitions with the same rows.
+A file stream delivers arriving log rows; ``foreachBatch`` merges each
+micro-batch into three tables partitioned by (date, client bucket).  A meal
+key (user_id, timestamp text, food_item) always falls in one such
+partition, and so does every client-day, so the staging partitions a batch
+touches hold everything needed to decide its keys: the merge keeps, per
+key, the row with the smallest log id among the stored and the arriving
+rows (a repeat that arrived before its original is replaced by it).  The
+client-day totals and per-partition hourly counts of exactly those
+partitions are then recomputed from the merged rows.
+
+The staging table is the stream's only state, so nothing grows in a state
+store however late rows arrive.  Nothing is incremented in place: a
+micro-batch replayed after a failure rewrites the same partitions with the
+same rows.
 
 Rows may arrive in any order and in any number of batches; the tables equal
 the batch cleaning of everything that has arrived.
@@ -42,12 +43,6 @@ def log_stream(spark: SparkSession, folder: str, pattern: str = "meal_entries.pa
             .option("maxFileAge", "36500d").parquet(folder))
 
 
-def winners(stream: DataFrame) -> DataFrame:
-    """Per meal key, the arrived row with the smallest log id (kept in the state store)."""
-    row = F.struct(*contracts.LOG_COLUMNS)
-    return stream.groupBy(*KEYS).agg(F.min_by(row, F.col("log_id")).alias("_r")).select("_r.*")
-
-
 # Session setting: client buckets per date partition (raise it with the log's size).
 BUCKETS_SETTING = "spark.nutrilake.streamBuckets"
 
@@ -75,12 +70,8 @@ class MealTables:
             values = {"date": sorted({p[0] for p in pairs}, key=lambda d: (d is None, d)),
                       BUCKET: sorted({p[1] for p in pairs})}
             old = self.log.read_partitions(touched, values)
-            if old is None:
-                merged = fresh
-            else:
-                on = [old[k].eqNullSafe(fresh[k]) for k in KEYS]
-                merged = old.join(fresh.select(*KEYS), on, "left_anti").unionByName(fresh)
-            merged = merged.checkpoint(eager=True)
+            candidates = fresh if old is None else old.unionByName(fresh)
+            merged = cleaning.dedup_keep_first(candidates, KEYS, "log_id").checkpoint(eager=True)
             daily = reports.daily_sums(merged, scope=(BUCKET,))
             start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
             hourly = (merged.filter(F.col("timestamp").isNotNull())
@@ -116,8 +107,7 @@ class MealTables:
 
 def run_meal_stream(spark: SparkSession, source: DataFrame, tables: MealTables, checkpoint: str) -> None:
     """Process everything available on ``source`` into ``tables`` and stop."""
-    query = (winners(source).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
+    query = (source.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(tables.apply).trigger(availableNow=True).start())
     query.awaitTermination()
 
