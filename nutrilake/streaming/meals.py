@@ -52,7 +52,7 @@ class MealTables:
 
     def __init__(self, store: LayerStore, buckets: int | None = None, suffix: str = ""):
         self.store = store
-        self.buckets = buckets or int(store.spark.conf.get(BUCKETS_SETTING, "8"))
+        self.buckets = buckets or int(store.spark.conf.get(BUCKETS_SETTING, "2"))
         self.log = PartitionedTable(store, "staging", f"foodlog_stream{suffix}", PARTITIONING)
         self.daily = PartitionedTable(store, "analytics", f"daily_intake_stream{suffix}", PARTITIONING)
         self.hourly = PartitionedTable(store, "analytics", f"hourly_entries_stream{suffix}", PARTITIONING)
