@@ -70,20 +70,6 @@ def micro_to_double(c: Column) -> Column:
     return c.cast("double") / MICRO
 
 
-def as_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def nan_to_null(c: Column) -> Column:
     """Treat a floating NaN as a missing value."""
     return F.when(~F.isnan(c), c)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, null when ``den`` is null or zero."""
-    return F.when(den != 0, num.cast("double") / den)
-
-
-def pct(num: Column, den: Column) -> Column:
-    """``100 * num / den`` in double arithmetic, null when ``den`` is 0."""
-    return F.when(den != 0, num * 100.0 / den)

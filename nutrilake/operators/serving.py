@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nutrilake.operators.reports import REPORT_COLUMNS
+from nutrilake.operators.reports import REPORT_COLUMNS, sort_rows
 
 PAGE_ORDER = [c for c in REPORT_COLUMNS if c != "week_processed"]
 
@@ -31,7 +31,7 @@ def report_page(report: DataFrame, page_size: int = 100, page_offset: int = 0) -
 
 def read_insights(store) -> DataFrame:
     """The stored per-goal summary table, unchanged, ordered by goal (nulls last)."""
-    return store.read("analytics", "company_insights").orderBy(F.col("goal").asc_nulls_last())
+    return sort_rows(store.read("analytics", "company_insights"), "goal")
 
 
 def export_csv(report: DataFrame, path: str, sort_by: str = "user_id") -> None:
