@@ -13,12 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrilake.llm.decontamination import find_benchmark_items
 from nutrilake.llm.language_id import fit_languages, identify_languages
 from nutrilake.llm.packing import pack_sequences
 from nutrilake.llm.quality import fit_quality, score_quality
 from nutrilake.llm.simhash_dedup import group_near_duplicates
+from nutrilake.llm.substring_dedup import remove_repeats
 from nutrilake.llm.token_counts import count_tokens
 from nutrilake.llm.toxicity import fit_toxicity, score_toxicity
+from nutrilake.llm.vector_search import nearest_vectors
 from nutrilake.sources.tables import read_table
 
 
@@ -69,3 +72,20 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most four bits from one to the next."""
     groups = group_near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items and their differences."""
+    return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur more than once."""
+    found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 35)
+    return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), 5)
