@@ -24,7 +24,7 @@ from nutrilake.llm.samples import per_class
 
 WORD = re.compile(r"[^\W\d_]+")
 PASSAGES = "n_words int, evidence double, passages array<struct<first_word:int,last_word:int,score:double>>"
-EULER = 0.5772
+GUMBEL_MEDIAN = -math.log(math.log(2))
 #: A passage is significant if less than one in twenty harmless texts of its length holds its like.
 SURPRISE = math.log(20)
 
@@ -93,9 +93,10 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[floa
 
 
 def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts each word occurs; a text that repeats a word says no more about it."""
     for batch in batches:
         for label, texts in batch.groupby("label")["text"]:
-            counts = Counter(word for text in texts for word in WORD.findall(text.lower()))
+            counts = Counter(word for text in texts for word in set(WORD.findall(text.lower())))
             yield pd.DataFrame({"word": counts.keys(), "toxic": [n * int(label) for n in counts.values()],
                                 "n": counts.values()})
 
@@ -131,8 +132,8 @@ def fit_toxicity(labelled: DataFrame, *, per_label: int = 6000, max_terms: int =
     model.log_k = -1e9                                     # for now, every segment counts
     best = F.array_max(F.transform("passages", lambda p: p["score"]))
     harmless = find_passages(sample.where("part = 2 AND label = 0"), model, id_column="id").where("n_words > 0")
-    mean = harmless.agg(F.avg(model.decay * best - F.log("n_words"))).first()[0]
-    model.log_k = (mean or 0.0) - EULER
+    middle = harmless.agg(F.median(model.decay * best - F.log("n_words"))).first()[0]
+    model.log_k = (middle or 0.0) - GUMBEL_MEDIAN
     held = (sample.where("part = 2").select("id", "text", "label"))
     seen = find_passages(held, model, id_column="id", keep=("label",)).select("label", "evidence").toPandas()
     if seen["label"].nunique() == 2:
