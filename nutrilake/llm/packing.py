@@ -25,7 +25,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 #: Tokens that one task holds before it places them; gaps stay open from one such batch to the next.
-HELD_TOKENS = 8_000_000
+HELD_TOKENS = 2_000_000
 PLACED = "piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 

@@ -23,17 +23,20 @@ ANCHOR_WORDS = 9
 
 
 def anchor_regions(text: str | None, window: int) -> tuple[np.ndarray, ...]:
-    """Anchor, digest, first window and number of windows of each region: the windows in a row that
-    have the same anchor. Regions with equal digests hold the same words."""
+    """Anchor, digest, first window, number of windows and repeats of each region: the windows in a
+    row that have the same anchor. Regions with equal digests hold the same words; those that follow
+    one another, as in a repeated word, are listed once."""
     words = word_hashes(text)
     anchor, place = anchors(words, window, min(ANCHOR_WORDS, window))
     first = np.flatnonzero(np.diff(place, prepend=-1))
     count = np.diff(first, append=len(place))
     if not len(first):
-        return (first,) * 4
+        return (first,) * 5
     ends = run_hashes(words, window)
     digest = mixed(ends[first] * np.uint64(3) + mixed(ends[first + count - 1] + count.astype(np.uint64)))
-    return anchor[first].view(np.int64), digest.view(np.int64), first, count
+    new = np.flatnonzero(np.append(True, digest[1:] != digest[:-1]))
+    return (anchor[first[new]].view(np.int64), digest[new].view(np.int64), first[new], count[new],
+            np.diff(new, append=len(first)))
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -43,40 +46,47 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = np.concatenate([anchor_regions(text, window)[0] for text in batch["text"]])
-            anchor, count = np.unique(found, return_counts=True)
-            yield pd.DataFrame({"anchor": anchor, "n": count})
+            found = [anchor_regions(text, window) for text in batch["text"]]
+            anchor, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+            repeats = np.bincount(at, weights=np.concatenate([f[4] for f in found]), minlength=len(anchor))
+            yield pd.DataFrame({"anchor": anchor, "n": repeats.astype(np.int64)})
 
     def list_regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchor_regions(text, window) for text in batch["text"]]
-            anchor, digest, first, count = map(np.concatenate, zip(*found))
+            anchor, digest, first, count, repeats = map(np.concatenate, zip(*found))
             yield pd.DataFrame({"id": batch["id"].repeat([len(f[0]) for f in found]).to_numpy(),
-                                "anchor": anchor, "digest": digest, "first": first, "count": count})
+                                "anchor": anchor, "digest": digest, "first": first, "count": count, "repeats": repeats})
 
     def list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for text, regions in zip(batch["text"], batch["regions"]):
                 hashes = run_hashes(word_hashes(text), window).view(np.int64)
                 counts = np.array([r["count"] for r in regions])
                 starts = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in regions])
-                yield pd.DataFrame({"digest": np.repeat([r["digest"] for r in regions], counts),
-                                    "start": starts, "hash": hashes[starts]})
+                found.append((np.repeat([r["digest"] for r in regions], counts), starts, hashes[starts]))
+            if found:
+                yield pd.DataFrame(dict(zip(("digest", "start", "hash"), map(np.concatenate, zip(*found)))))
 
     texts = docs.where("text IS NOT NULL")
     shared = (texts.select("text").mapInPandas(list_anchors, "anchor long, n long")
               .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
-    regions = saved(texts.mapInPandas(list_regions, f"id {key}, anchor long, digest long, first int, count int")
-                    .join(shared, "anchor", "left_semi").select("id", "digest", "first", "count"))
-    different = saved(regions.groupBy("digest").agg(F.count("*").alias("copies"),
-                                                    F.min(F.struct("id", "first", "count")).alias("at")))
-    whole = regions.join(different.where("copies > 1").select("digest"), "digest").select("id", "first", "count")
-
-    # one of each region, window by window
-    listed = different.groupBy("at.id").agg(F.collect_list(F.struct("digest", "at.first", "at.count")).alias("regions"))
-    windows = saved(texts.join(listed, "id").select("text", "regions").dropDuplicates(["regions"])
+    columns = f"id {key}, anchor long, digest long, first int, count int, repeats int"
+    regions = saved(texts.mapInPandas(list_regions, columns).join(shared, "anchor", "left_semi"))
+    different = saved(regions.groupBy("anchor", "digest")
+                      .agg(F.sum("repeats").alias("copies"), F.min(F.struct("id", "first", "count")).alias("at")))
+    whole = (regions.join(different.where("copies > 1").select("digest"), "digest")
+             .select("id", "first", (F.col("count") * F.col("repeats")).alias("count")))
+
+    # where regions with the same anchor differ, one of each is compared window by window
+    contested = different.groupBy("anchor").count().where("count > 1").select("anchor")
+    listed = (different.join(contested, "anchor", "left_semi").groupBy("at.id")
+              .agg(F.collect_list(F.struct("digest", "at.first", "at.count")).alias("regions")))
+    windows = saved(texts.join(listed, "id").select("text", "regions")
                     .mapInPandas(list_windows, "digest long, start int, hash long"))
-    again = windows.groupBy("hash").count().where("count > 1").select("hash")
+    place = F.xxhash64("digest", "start")            # a repeated row lists the same places again
+    again = windows.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
     single = different.where("copies = 1").select("digest", "at.id")
     parts = windows.join(again, "hash").join(single, "digest").select("id", F.col("start").alias("first"),
                                                                       F.lit(1).alias("count"))
