@@ -56,13 +56,10 @@ MICRO = 1_000_000
 def micro_sum(c: Column) -> Column:
     """Exact sum in integer micro-units (null when all are null).
 
-    For per-client sums (a client-day, a client-week) this is as exact as a
-    decimal sum for values with up to six decimals, and runs on fixed-width
-    longs in whole-stage code; an impossible overflow raises under ANSI
-    mode instead of wrapping.  Group sums over many clients use
-    :func:`exact_sum`.
+    As exact as a decimal sum for values with up to six decimals.  The total
+    is a 38-digit decimal, so one account may hold any share of the log.
     """
-    return F.sum(F.rint(c * MICRO).cast("bigint"))
+    return F.sum(F.rint(c * MICRO).cast("decimal(28, 0)"))
 
 
 def micro_to_double(c: Column) -> Column:

@@ -6,6 +6,8 @@ All take ``(spark, folder)`` where ``folder`` holds ``member_profiles`` and
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def raw_macro_mismatch_rate(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_user_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine log rows of clients without a profile; summary per unknown client."""
     rows = quality.unknown_user_rows(tables.meal_entries(spark, folder), tables.member_profiles(spark, folder))
-    stored = LayerStore(spark).overwrite(rows, "raw", "unknown_user_entries")
+    stored = LayerStore.of(spark, folder).overwrite(rows, "raw", "unknown_user_entries")
     return quality.unknown_user_summary(stored)
 
 
@@ -191,7 +193,11 @@ def inject_repeat_submissions(spark: SparkSession, folder: str) -> DataFrame:
 # ---- serving -----------------------------------------------------------------
 
 def _published_report(spark: SparkSession, folder: str) -> DataFrame:
-    return weekly.publish_report(LayerStore(spark), jobs.report_of(spark, folder))
+    """The stored report of ``folder``; the weekly job runs only where there is none."""
+    store = LayerStore.of(spark, folder)
+    if store.exists("analytics", "weekly_nutrition"):
+        return store.read("analytics", "weekly_nutrition")
+    return weekly.publish_report(store, jobs.report_of(spark, folder))
 
 
 def member_report_lookup(spark: SparkSession, folder: str, user_id: str = "U000000000") -> DataFrame:
@@ -207,17 +213,18 @@ def report_page(spark: SparkSession, folder: str, page_size: int = 100, page_off
 def read_goal_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the stored per-goal summary of ``folder``'s last run, ordered by goal, nulls last.
 
-    The run (report, then summary) is published first, so the table read is
-    this folder's and not one another job left in the same warehouse.
+    The weekly job runs only where no summary of this folder is stored.
     """
-    jobs.goal_compliance_summary(spark, folder)
-    return serving.read_insights(LayerStore(spark))
+    store = LayerStore.of(spark, folder)
+    if not store.exists("analytics", "company_insights"):
+        jobs.goal_compliance_summary(spark, folder)
+    return serving.read_insights(store)
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the weekly report as headed CSV files and return the rows read back."""
-    store = LayerStore(spark)
-    path = f"{store.root}/exports/weekly_nutrition_csv"
+    store = LayerStore.of(spark, folder)
+    path = f"{store.root}/exports/weekly_nutrition_csv-{uuid4().hex[:8]}"
     serving.export_csv(jobs.report_of(spark, folder), path)
     return serving.read_csv_report(spark, path, REPORT_SCHEMA)
 

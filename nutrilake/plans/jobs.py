@@ -35,7 +35,7 @@ def clean_member_profiles(spark: SparkSession, folder: str) -> DataFrame:
     date is parsed and the daily calorie target derived.
     """
     raw = tables.member_profiles(spark, folder)
-    return weekly.publish_clients(LayerStore(spark), raw, weekly.clean_member_profiles(raw))
+    return weekly.publish_clients(LayerStore.of(spark, folder), raw, weekly.clean_member_profiles(raw))
 
 
 def clean_meal_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def clean_meal_entries(spark: SparkSession, folder: str) -> DataFrame:
     timestamp split into date parts.
     """
     raw = tables.meal_entries(spark, folder)
-    return weekly.publish_log(LayerStore(spark), weekly.clean_meal_entries(raw), raw_rows=raw.count())
+    return weekly.publish_log(LayerStore.of(spark, folder), weekly.clean_meal_entries(raw), raw_rows=raw.count())
 
 
 def daily_intake_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def daily_intake_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_nutrition_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish ``analytics.weekly_nutrition``: one report row per client row."""
-    return weekly.publish_report(LayerStore(spark), report_of(spark, folder))
+    return weekly.publish_report(LayerStore.of(spark, folder), report_of(spark, folder))
 
 
 def weekly_feedback_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +71,6 @@ def goal_compliance_summary(spark: SparkSession, folder: str) -> DataFrame:
     Both tables carry the same batch stamp; the summary reads the stored
     report, so the food log is scanned once.
     """
-    store = LayerStore(spark)
+    store = LayerStore.of(spark, folder)
     stored = weekly.publish_report(store, report_of(spark, folder))
     return weekly.publish_summary(store, reports.compliance_summary(stored, "goal"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nutrilake.functions.numeric import round_half_away
 from nutrilake.operators import cleaning, contracts, reports
 from nutrilake.sources import tables, uploads
-from nutrilake.sources.layers import LAYERS, LayerStore, checkpoint_root, row_counts
+from nutrilake.sources.layers import LAYERS, LayerStore, row_counts
 
 log = logging.getLogger("nutrilake")
 
@@ -80,7 +80,7 @@ def _ingest(spark: SparkSession, folder: str, kind: str, table: str, columns: li
             log.warning("rejected %s: missing %s", name, ", ".join(missing))
     text = batch.client_text if kind == "clients" else batch.log_text
     rows, obs = uploads.typed_with_audit(text, kind, columns, f"raw_{table}")
-    stored = LayerStore(spark).overwrite(rows, "raw", table)
+    stored = LayerStore.of(spark, folder).overwrite(rows, "raw", table)
     metrics = obs.get
     n = metrics["rows"]
     failures = {k[len("cast_failures_"):]: v for k, v in metrics.items() if k.startswith("cast_failures_")}
@@ -105,7 +105,7 @@ def upload_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     batch = UploadBatch(spark, folder)
     bad = uploads.cast_failures(batch.client_text, "clients").unionByName(
         uploads.cast_failures(batch.log_text, "foodlog"))
-    stored = LayerStore(spark).overwrite(bad, "raw", "cast_failures")
+    stored = LayerStore.of(spark, folder).overwrite(bad, "raw", "cast_failures")
     log.info("cast failures per file and column: %s",
              stored.groupBy("file_name", "column_name").count().collect())
     return stored
@@ -155,7 +155,7 @@ def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: La
 
 def run_weekly_batch(spark: SparkSession, folder: str, week_start: str = DEFAULT_WEEK) -> DataFrame:
     """Run the week starting ``week_start`` end to end; rows written per table."""
-    return run_week(spark, UploadBatch(spark, folder), week_start, LayerStore(spark))
+    return run_week(spark, UploadBatch(spark, folder), week_start, LayerStore.of(spark, folder))
 
 
 def reports_by_week(batch: UploadBatch, processed_at: str | None = None) -> DataFrame:
@@ -235,9 +235,9 @@ def latest_profiles(client_rows: DataFrame) -> DataFrame:
 def upsert_profiles(store: LayerStore, client_rows: DataFrame, name: str = "clients_current") -> DataFrame:
     """Merge new client rows into the current client table, keyed by user_id.
 
-    The merged rows are checkpointed (cutting lineage to the table being
-    replaced) and then written over it, so a rerun with the same files
-    leaves the table unchanged.
+    The merged rows become the table's next version, so a stop during the
+    write leaves the table as it was, and a rerun with the same files
+    changes nothing.
     """
     fresh = latest_profiles(client_rows)
     if store.exists("staging", name):
@@ -245,8 +245,6 @@ def upsert_profiles(store: LayerStore, client_rows: DataFrame, name: str = "clie
         merged = current.unionByName(fresh)
         key = F.struct("received_at", "source_file", "source_line")
         fresh = merged.groupBy("user_id").agg(F.max_by(F.struct(*merged.columns), key).alias("_r")).select("_r.*")
-        checkpoint_root(store.spark)
-        fresh = fresh.checkpoint(eager=True)
     return store.overwrite(fresh, "staging", name)
 
 
@@ -258,7 +256,7 @@ def latest_member_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     batch = UploadBatch(spark, folder)
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    stored = upsert_profiles(LayerStore(spark), batch.clients, f"clients_current__{tag}")
+    stored = upsert_profiles(LayerStore.of(spark, folder), batch.clients, f"clients_current__{tag}")
     return stored.select(*PROFILE_COLUMNS)
 
 

@@ -1,13 +1,18 @@
 """Storage layers (raw, staging, analytics) as folders of Parquet tables.
 
 A :class:`LayerStore` lives under one root folder, which on a cluster must
-be shared storage.  Each table is a folder ``<root>/<layer>/<name>``; every
-write replaces the whole table, so a rerun never leaves rows of an earlier
-run behind and a retried job converges to the same contents.
+be shared storage.  Each table is a folder ``<root>/<layer>/<name>`` of
+numbered versions.  A write makes a new version and never touches earlier
+ones, so results that still read those stay valid; the newest version whose
+write was committed is the table.  Old versions are for the storage's own
+retention rules to expire.
 """
 
 from __future__ import annotations
 
+import hashlib
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +73,13 @@ class LayerStore:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
 
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> LayerStore:
+        """The store of the tables made from ``folder``; other folders have stores of their own."""
+        folder = folder.rstrip("/")
+        tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
+        return cls(spark, f"{default_root(spark)}/{folder.rsplit('/', 1)[-1]}-{tag}")
+
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
@@ -81,7 +93,7 @@ class LayerStore:
         return folder
 
     def overwrite(self, df: DataFrame, layer: str, name: str, sort_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``layer.name`` with ``df`` and return the stored table.
+        """Make ``df`` the newest version of table ``layer.name`` and return the stored rows.
 
         With ``sort_by`` the rows are range-partitioned and sorted (nulls
         last) so that part files in name order hold ascending rows.
@@ -89,19 +101,31 @@ class LayerStore:
         out = df
         if sort_by:
             out = out.orderBy(*[F.col(k).asc_nulls_last() for k in sort_by])
-        out.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        number = max([int(v[1:9]) for v in self.versions(layer, name, committed=False)], default=0) + 1
+        version = f"{self.path(layer, name)}/v{number:08d}-{uuid4().hex[:8]}"
+        out.write.parquet(version)
+        return self.spark.read.parquet(version)
+
+    def versions(self, layer: str, name: str, committed: bool = True) -> list[str]:
+        """Names of the table's versions, oldest first; those whose write was not finished only on request."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        paths = [status.getPath() for status in fs.listStatus(folder)]
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return sorted(p.getName() for p in paths
+                      if p.getName().startswith("v") and (not committed or fs.exists(marker(p, "_SUCCESS"))))
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
-
-    def exists(self, layer: str, name: str, marker: str = "_SUCCESS") -> bool:
-        """True when the table was written (its commit marker, or with ``marker=""`` its folder, exists)."""
-        jvm = self.spark.sparkContext._jvm
-        target = self.path(layer, name) + (f"/{marker}" if marker else "")
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        """The newest committed version of the table."""
+        versions = self.versions(layer, name)
+        if not versions:
+            raise FileNotFoundError(f"table {layer}.{name} was never written under {self.root}")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{versions[-1]}")
+
+    def exists(self, layer: str, name: str) -> bool:
+        return bool(self.versions(layer, name))
 
 
 def row_counts(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:

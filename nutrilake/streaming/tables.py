@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.sources.layers import LayerStore, checkpoint_root
+from nutrilake.sources.layers import LayerStore, checkpoint_root, is_directory
 
 BUCKET = "_bucket"
 
@@ -42,7 +42,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame | None:
         """The table, partition columns typed as declared (an all-null partition value reads as text)."""
-        if not self.store.exists(self.layer, self.name, marker=""):
+        if not is_directory(self.store.spark, self.path):
             return None
         df = self.store.spark.read.parquet(self.path)
         for col, type_name in self.types.items():

@@ -7,8 +7,10 @@ are recorded in a ledger and skipped, and the rest is applied:
 
 * :func:`stream_member_upserts` merges each clients snapshot into the
   current client table, keyed by user_id (latest arrival wins);
-* :func:`stream_weekly_uploads` reruns the weekly batch for the week of the
-  newest arrived food-log file over all files of that week seen so far.
+* :func:`stream_weekly_uploads` runs the weekly batch for the week of every
+  arrived food-log file over all files of that week seen so far.  The week
+  whose log arrived last is run last, and again when its clients file lands
+  later, so its results are the ones that stay.
 
 The ledger and the seen-lines table are partitioned by batch id and written
 with dynamic partition overwrite, so a replayed batch rewrites its own
@@ -86,26 +88,33 @@ class WeeklyUploads:
         spark = batch.sparkSession
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.seen_path))
-        check = uploads.file_check(batch).persist()
-        newest = (check.filter((F.col("kind") == "foodlog") & F.col("accepted"))
-                       .orderBy(F.col("received_at").desc(), F.col("file_name").desc()).limit(1).collect())
-        trigger = F.when(~F.col("accepted"), F.lit("skipped")).otherwise(F.lit("seen"))
-        if newest:
-            top = newest[0]
-            trigger = (F.when(F.col("file_name") == top.file_name, F.lit("ran week"))
-                        .when((F.col("kind") == "foodlog") & F.col("accepted"), F.lit("superseded in batch"))
-                        .otherwise(trigger))
-        _record(self.store, "upload_ledger", check, batch_id, trigger)
-        if not newest:
-            return
-        top = newest[0]
-        week = top.week_start.isoformat()
+        check = uploads.file_check(batch)
+        _record(self.store, "upload_ledger", check, batch_id,
+                F.when(~F.col("accepted"), F.lit("skipped")).when(F.col("kind") == "foodlog", F.lit("ran week"))
+                 .otherwise(F.lit("seen")))
         seen = spark.read.parquet(self.seen_path).drop("batch_id")
-        present = seen.filter(F.col("file_name").contains(f"_{week}") & (F.col("received_at") <= F.lit(top.received_at)))
-        week_check = uploads.file_check(present)
-        accepted = week_check.filter(F.col("accepted")).select("file_name")
-        lines = present.join(accepted, "file_name", "left_semi")
-        run_week(spark, UploadBatch(spark, lines=lines), week, self.store)
+        for week in self.weeks_to_run(uploads.file_check(seen), check):
+            present = seen.filter(F.col("file_name").contains(f"_{week}"))
+            accepted = uploads.file_check(present).filter(F.col("accepted")).select("file_name")
+            run_week(spark, UploadBatch(spark, lines=present.join(accepted, "file_name", "left_semi")), week, self.store)
+
+    @staticmethod
+    def weeks_to_run(seen: DataFrame, arrived: DataFrame) -> list[str]:
+        """Weeks of the food logs that arrived, in order of their latest log, and last the week of the
+        newest log of all, which is also run when only its clients file arrived."""
+        def of_kind(files: DataFrame, kind: str) -> DataFrame:
+            return files.filter(F.col("accepted") & (F.col("kind") == kind))
+
+        latest = {r.week_start: (r.at.received_at, r.at.file_name) for r in
+                  of_kind(seen, "foodlog").groupBy("week_start")
+                  .agg(F.max(F.struct("received_at", "file_name")).alias("at")).collect()}
+        if not latest:
+            return []
+        newest = max(latest, key=latest.get)
+        touched = {r.week_start for r in of_kind(arrived, "foodlog").select("week_start").distinct().collect()}
+        if touched or of_kind(arrived, "clients").filter(F.col("week_start") == newest).limit(1).count():
+            touched.add(newest)
+        return [week.isoformat() for week in sorted(touched, key=latest.get)]
 
 
 def stream_weekly_uploads(spark: SparkSession, folder: str, pattern: str | None = None,

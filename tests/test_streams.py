@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from nutrilake.operators import cleaning, reports
+from nutrilake.plans.uploads import weekly_report_by_week
+from nutrilake.sources import tables, uploads
 from nutrilake.sources.layers import LayerStore
 from nutrilake.streaming import meals
+from nutrilake.streaming.uploads import stream_weekly_uploads
 
 LOG_SCHEMA = ("log_id string, user_id string, timestamp string, meal_type string, food_item string, "
               "calories double, protein_g double, carbs_g double, fat_g double")
@@ -75,3 +79,20 @@ def test_streams_over_different_folders_do_not_mix(spark):
         assert latest.count() == U.UploadBatch(spark, folder).clients.select("user_id").distinct().count()
         streamed = stream_uploads.stream_member_upserts(spark, folder)
         assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, latest.collect()), key=str)
+
+
+def test_weekly_stream_runs_again_when_the_clients_land_after_their_log(spark, sf0001, scratch):
+    lines = tables.upload_lines(spark, sf0001)
+    newest = uploads.file_check(lines).filter("accepted AND kind = 'foodlog'").orderBy("received_at", "file_name").tail(1)[0]
+    week = newest.week_start.isoformat()
+    late = F.col("file_name").contains("clients_") & F.col("file_name").contains(f"_{week}")
+    store = LayerStore(spark, f"{scratch}/store")
+    (lines.filter(~late).coalesce(1).write.parquet(f"{scratch}/landing/a.parquet"))
+    before = stream_weekly_uploads(spark, f"{scratch}/landing", "*.parquet", store)
+    assert before.count() == 0
+    (lines.filter(late).coalesce(1).write.parquet(f"{scratch}/landing/b.parquet"))
+    after = stream_weekly_uploads(spark, f"{scratch}/landing", "*.parquet", store)
+    want = weekly_report_by_week(spark, sf0001).filter(F.col("week_start") == F.lit(newest.week_start))
+    columns = ["user_id", "weekly_calories", "days_logged", "goal_status"]
+    assert after.count() > 0
+    assert sorted(map(repr, after.select(columns).collect())) == sorted(map(repr, want.select(columns).collect()))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from nutrilake.functions.numeric import micro_sum, micro_to_double
 from nutrilake.operators import cleaning, reports
 from nutrilake.plans import jobs, reference_sql as R
 from tests.helpers import assert_same_rows
@@ -105,20 +109,72 @@ def test_clean_tables_match_reference(spark, folder_name):
     assert_same_rows(jobs.daily_intake_totals(spark, folder), R.DAILY_INTAKE_TOTALS_SQL, folder)
 
 
+def rounded(x: float, dp: int) -> float:
+    """Half away from zero, on the scaled double."""
+    return math.copysign(math.floor(abs(x * 10**dp) + 0.5), x) / 10**dp
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_report_and_summary_match_reference(spark, folder_name):
+def test_report_and_summary_match_a_plain_computation(spark, folder_name):
     from tests.conftest import data_dir
     folder = f"{data_dir()}/{folder_name}"
+    clients, log = (frame.collect() for frame in jobs.weekly_inputs(spark, folder))
+    entries = defaultdict(list)
+    for e in log:
+        entries[e.user_id].append(e)
+    want = []
+    for c in clients:
+        mine = entries[c.user_id]
+        target = None if c.daily_calorie_target is None else c.daily_calorie_target * 7
+        calories = [Decimal(str(e.calories)) for e in mine if e.calories is not None]
+        days = {e.date for e in mine if e.date is not None}
+        total = rounded(float(sum(calories)), 1) if calories else None
+        off = None if total is None or target is None else total - target
+        status = "deficit" if off is None else "on_track" if abs(off) <= target / 10 else "surplus" if off > 0 else "deficit"
+        share = rounded(100 * sum(e.macro_mismatch for e in mine) / len(mine), 1) if mine else None
+        want.append((c.user_id, c.goal, total, len(days) if mine else None, target,
+                     None if off is None else rounded(off, 1), status, share))
     report = jobs.report_of(spark, folder, "stamp")
-    assert_same_rows(report, R.WEEKLY_REPORT_SQL, folder)
-    assert_same_rows(reports.compliance_summary(report, "goal"), R.GOAL_COMPLIANCE_SUMMARY_SQL, folder)
+    got = [tuple(r) for r in report.select("user_id", "goal", "weekly_calories", "days_logged", "weekly_calorie_target",
+                                           "weekly_calorie_delta", "goal_status", "data_quality_mismatch_pct").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+    by_goal = defaultdict(Counter)
+    for row in want:
+        by_goal[row[1]][row[6]] += 1
+    for r in reports.compliance_summary(report, "goal").collect():
+        found = by_goal.pop(r.goal)
+        assert (r.users_on_track, r.users_in_surplus, r.users_in_deficit) == (found["on_track"], found["surplus"], found["deficit"])
+        assert r.total_users == found.total() and r.compliance_rate_pct == rounded(100 * found["on_track"] / found.total(), 1)
+        assert r.compliance_rag == ("GREEN" if r.compliance_rate_pct >= 40 else "AMBER" if r.compliance_rate_pct >= 20 else "RED")
+    assert not by_goal
+
+
+def test_a_later_publish_leaves_earlier_results_readable(spark, sf0001):
+    first = jobs.weekly_nutrition_report(spark, sf0001)
+    jobs.goal_compliance_summary(spark, sf0001)
+    assert first.count() == jobs.report_of(spark, sf0001).count()
+
+
+def test_an_unfinished_write_leaves_the_table_as_it_was(spark, scratch):
+    store = jobs.LayerStore(spark, scratch)
+    store.overwrite(spark.range(3), "staging", "numbers")
+    broken = spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.overwrite(broken, "staging", "numbers")
+    assert store.read("staging", "numbers").count() == 3
+
+
+def test_sums_pass_the_64_bit_limit(spark):
+    total = spark.range(4).select(micro_sum(F.lit(4e12)).alias("s")).select(micro_to_double(F.col("s"))).first()[0]
+    assert total == 1.6e13
 
 
 def test_published_tables_are_sorted_and_stamped(spark, sf0001):
     summary = jobs.goal_compliance_summary(spark, sf0001)
     goals = [r.goal for r in summary.collect()]
     assert goals == sorted(goals, key=lambda g: (g is None, g or ""))
-    stored = jobs.LayerStore(spark).read("analytics", "weekly_nutrition")
+    stored = jobs.LayerStore.of(spark, sf0001).read("analytics", "weekly_nutrition")
     users = [r.user_id for r in stored.collect()]
     assert users == sorted(users)
     assert {r.week_processed for r in summary.collect()} == {r.week_processed for r in stored.collect()}
