@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,27 @@ def anchor_regions(text: str | None, window: int) -> tuple[np.ndarray, ...]:
             np.diff(new, append=len(first)))
 
 
+def packed(text: Column) -> Column:
+    """Texts compressed for the way through a shuffle, where they take the most room."""
+
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for texts in batches:
+            yield pd.Series([None if text is None else compress(text.encode()) for text in texts], dtype=object)
+
+    return pack(text)
+
+
+def unpacked(data: Column) -> Column:
+    @F.pandas_udf("string")
+    def unpack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([None if data is None else zstandard.decompress(data).decode() for data in texts], dtype=object)
+
+    return unpack(data)
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``id``, ``first`` and ``count`` of runs of windows whose words also start anywhere else in
     the texts of ``docs`` (``id``, ``text``)."""
@@ -62,7 +84,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             found = []
             for text, regions in zip(batch["text"], batch["regions"]):
-                hashes = run_hashes(word_hashes(text), window).view(np.int64)
+                hashes = run_hashes(word_hashes(zstandard.decompress(text).decode()), window).view(np.int64)
                 counts = np.array([r["count"] for r in regions])
                 starts = np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in regions])
                 found.append((np.repeat([r["digest"] for r in regions], counts), starts, hashes[starts]))
@@ -83,7 +105,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     contested = different.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = (different.join(contested, "anchor", "left_semi").groupBy("at.id")
               .agg(F.collect_list(F.struct("digest", "at.first", "at.count")).alias("regions")))
-    windows = saved(texts.join(listed, "id").select("text", "regions")
+    windows = saved(texts.select("id", packed(F.col("text")).alias("text")).join(listed, "id").select("text", "regions")
                     .mapInPandas(list_windows, "digest long, start int, hash long"))
     place = F.xxhash64("digest", "start")            # a repeated row lists the same places again
     again = windows.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
@@ -94,15 +116,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def without_passages(text: Column, runs: Column, window: int) -> Column:
-    """``n_words``, ``n_removed`` and ``kept``, the words outside all windows in ``runs`` joined by
-    one space."""
+    """``n_words``, ``n_removed`` and ``kept``, the words of the ``packed`` text outside all windows in
+    ``runs``, joined by one space."""
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, runs in batches:
             rows = []
             for text, found in zip(texts, runs):
-                words = text.encode().split() if text else []
+                words = zstandard.decompress(text).split() if text else []
                 total = len(words)
                 if found is not None and len(found):
                     edges = np.zeros(total + 1, dtype=np.int64)
@@ -127,6 +149,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, *, id_column: str = "doc_i
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     runs = (repeated_windows(texts, window).groupBy(F.col("id").alias("repeats_of"))
             .agg(F.collect_list(F.struct("first", "count")).alias("runs")))
-    joined = docs.join(runs, docs[id_column] == runs["repeats_of"], "left")
-    return joined.select(*[docs[c] for c in docs.columns if c != "repeats"],
-                         without_passages(docs[text_column], runs["runs"], window).alias("repeats"))
+    others = [c for c in docs.columns if c not in (text_column, "repeats")]
+    sent = docs.select(*others, packed(F.col(text_column)).alias(text_column))
+    joined = sent.join(runs, sent[id_column] == runs["repeats_of"], "left")
+    texts = unpacked(sent[text_column]).alias(text_column)
+    return joined.select(*[texts if c == text_column else sent[c] for c in docs.columns if c != "repeats"],
+                         without_passages(sent[text_column], runs["runs"], window).alias("repeats"))
