@@ -51,14 +51,16 @@ def with_food_name(df: DataFrame, raw: str = "food_item", out: str = "food_name"
     return df.withColumn(out, normal_food_name_col(F.col(raw)))
 
 
-def join_food_names(df: DataFrame, raw: str = "food_item", out: str = "food_name") -> DataFrame:
+def join_food_names(df: DataFrame, names_from: DataFrame | None = None, raw: str = "food_item",
+                    out: str = "food_name") -> DataFrame:
     """Add the normal form of ``raw`` to a frame with many rows per name.
 
     The normaliser runs once per distinct raw name; the resulting lookup is
     joined back (null-safe), and adaptive execution broadcasts it when it
-    is small.
+    is small.  Where ``df`` is costly, ``names_from`` is a cheaper frame
+    that holds all its names.
     """
-    names = df.select(F.col(raw).alias("_raw_name")).distinct()
+    names = (df if names_from is None else names_from).select(F.col(raw).alias("_raw_name")).distinct()
     lookup = names.withColumn(out, normal_food_name_col(F.col("_raw_name")))
     joined = df.join(lookup, df[raw].eqNullSafe(lookup["_raw_name"]), "left")
     return joined.drop("_raw_name")

@@ -38,13 +38,12 @@ def inject_duplicates(df: DataFrame, rate: float = 0.01, seed: int = 42, id_col:
                       prefix: str = "L", digits: int = 12) -> DataFrame:
     """Append a copy of about ``rate`` of distinct ids under new, higher ids of the same form.
 
-    A copy's number is the original number plus the smallest power of ten
-    above every input number, which keeps new ids unique and above all
-    input ids; only that one maximum is computed up front.
+    A copy's number is the original number plus the width of the range of
+    input numbers, which keeps new ids unique and above all input ids.
     """
     number = F.substring(F.col(id_col), len(prefix) + 1, digits).try_cast("bigint")
-    top = df.agg(F.max(number)).first()[0] or 0
-    offset = 10 ** len(str(int(top)))
+    low, top = df.agg(F.coalesce(F.min(number), F.lit(0)), F.coalesce(F.max(number), F.lit(0))).first()
+    offset = top - low + 1
     if top + offset >= 10**digits:
         raise ValueError("no room for new ids of the same width")
     chosen = df.filter(uniform(seed, "repeat", F.col(id_col)) < rate).dropDuplicates([id_col])

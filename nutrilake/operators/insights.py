@@ -66,17 +66,21 @@ def hourly_logging_profile(clean_log: DataFrame) -> DataFrame:
                           F.count_distinct("user_id").alias("distinct_users")))
 
 
-def user_food_counts(clean_log: DataFrame) -> DataFrame:
-    """Entries per (client, normal food name); raw names are reduced before normalising."""
+def user_food_counts(clean_log: DataFrame, raw_log: DataFrame | None = None) -> DataFrame:
+    """Entries per (client, normal food name); raw names are reduced before normalising.
+
+    ``raw_log``, the log before cleaning, lists the food names without cleaning it a second time.
+    """
     per_raw = (clean_log.filter(F.col("food_item").isNotNull())
                         .groupBy("user_id", "food_item").agg(F.count(F.lit(1)).alias("_n")))
-    named = join_food_names(per_raw)
+    named = join_food_names(per_raw, raw_log)
     return named.groupBy("user_id", "food_name").agg(F.sum("_n").alias("entries"))
 
 
-def top_foods_per_goal(clean_log: DataFrame, raw_clients: DataFrame, k: int = 10) -> DataFrame:
+def top_foods_per_goal(clean_log: DataFrame, raw_clients: DataFrame, k: int = 10,
+                       raw_log: DataFrame | None = None) -> DataFrame:
     """The ``k`` most logged foods of each goal, ties broken by name."""
-    per_goal = (user_food_counts(clean_log).join(user_goals(raw_clients), "user_id")
+    per_goal = (user_food_counts(clean_log, raw_log).join(user_goals(raw_clients), "user_id")
                 .groupBy("goal", "food_name")
                 .agg(F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("users")))
     w = Window.partitionBy("goal").orderBy(F.col("entries").desc(), F.col("food_name").asc())
@@ -105,7 +109,7 @@ def intake_consistency(daily: DataFrame) -> DataFrame:
                      F.col("stddev_daily_calories") / F.col("mean_daily_calories")))
 
 
-def food_item_profile(clean_log: DataFrame) -> DataFrame:
+def food_item_profile(clean_log: DataFrame, raw_log: DataFrame | None = None) -> DataFrame:
     """Per normal food name: entries, clients, mean energy and macros, mismatch share."""
     measures = ("calories", "protein_g", "carbs_g", "fat_g")
     per_raw = (clean_log.filter(F.col("food_item").isNotNull())
@@ -114,7 +118,7 @@ def food_item_profile(clean_log: DataFrame) -> DataFrame:
                             F.count_if(F.col("macro_mismatch")).alias("_bad"),
                             *[exact_sum(F.col(m)).alias(f"_s_{m}") for m in measures],
                             *[F.count(m).alias(f"_c_{m}") for m in measures]))
-    named = join_food_names(per_raw)
+    named = join_food_names(per_raw, raw_log)
     g = named.groupBy("food_name").agg(
         F.sum("_n").alias("entries"), F.count_distinct("user_id").alias("users"),
         F.sum("_bad").alias("_bad"),

@@ -128,7 +128,8 @@ def hourly_logging_profile(spark: SparkSession, folder: str) -> DataFrame:
 def top_foods_per_goal(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most logged foods of each goal."""
     _, log = jobs.weekly_inputs(spark, folder)
-    return insights.top_foods_per_goal(log, tables.member_profiles(spark, folder))
+    return insights.top_foods_per_goal(log, tables.member_profiles(spark, folder),
+                                       raw_log=tables.meal_entries(spark, folder))
 
 
 def target_gap_leaders(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +146,7 @@ def intake_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def food_item_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per food: entries, clients, mean energy and macros, mismatch share."""
     _, log = jobs.weekly_inputs(spark, folder)
-    return insights.food_item_profile(log)
+    return insights.food_item_profile(log, tables.meal_entries(spark, folder))
 
 
 # ---- sketches and samples ----------------------------------------------------

@@ -38,7 +38,7 @@ class UploadBatch:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, lines: DataFrame | None = None):
         self.lines = lines if lines is not None else tables.upload_lines(spark, folder)
-        self.check = uploads.file_check(self.lines).persist()
+        self.check = uploads.header_check(self.lines).persist()
 
     @cached_property
     def client_text(self) -> DataFrame:
@@ -155,7 +155,8 @@ def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: La
 
 def run_weekly_batch(spark: SparkSession, folder: str, week_start: str = DEFAULT_WEEK) -> DataFrame:
     """Run the week starting ``week_start`` end to end; rows written per table."""
-    return run_week(spark, UploadBatch(spark, folder), week_start, LayerStore.of(spark, folder))
+    lines = tables.upload_lines(spark, folder).filter(F.col("file_name").contains(f"_{week_start}"))
+    return run_week(spark, UploadBatch(spark, lines=lines), week_start, LayerStore.of(spark, folder))
 
 
 def reports_by_week(batch: UploadBatch, processed_at: str | None = None) -> DataFrame:

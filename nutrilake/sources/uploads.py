@@ -8,9 +8,8 @@ the file's header: a column's value is the field at the position its name
 has in that file's header.  Reordered and extra columns are therefore
 handled per file, and a file missing a required column is rejected whole.
 
-The per-file header table is one row per file.  It is joined to the lines
-by file name; when the number of files is below a bound it is broadcast,
-otherwise the join is left to the planner.
+The per-file header table is one row per file, joined to the lines by file
+name.
 """
 
 from __future__ import annotations
@@ -28,8 +27,6 @@ KIND_MARKS = {"clients": "/clients_", "foodlog": "/foodlog_week_"}
 KIND_CONTRACTS = {"clients": contracts.CLIENT_CONTRACT, "foodlog": contracts.LOG_CONTRACT}
 KIND_EXTRAS = {"clients": contracts.CLIENT_EXTRA, "foodlog": contracts.LOG_EXTRA}
 WEEK_PATTERN = r"/(?:clients|foodlog_week)_([0-9]{4}-[0-9]{2}-[0-9]{2})"
-# Most files whose headers are broadcast to the line parser.
-BROADCAST_FILES = 200_000
 
 CHECK_COLUMNS = ["file_name", "kind", "week_start", "received_at", "data_lines",
                  "missing_columns", "extra_columns", "accepted", "days_after_week"]
@@ -66,7 +63,7 @@ def file_check(lines: DataFrame) -> DataFrame:
     """
     per_file = lines.groupBy("file_name").agg(
         # collect_list keeps the plan hash-based (a string max would sort every line)
-        F.element_at(F.collect_list(F.when(F.col("line_no") == 1, F.col("line"))), 1).alias("_header_line"),
+        F.get(F.collect_list(F.when(F.col("line_no") == 1, F.col("line"))), F.lit(0)).alias("_header_line"),
         F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"),
         F.max("received_at").alias("received_at"),
     )
@@ -90,14 +87,16 @@ def file_check(lines: DataFrame) -> DataFrame:
     return out.withColumn("accepted", F.size("missing_columns") == 0)
 
 
-def accepted_files(check: DataFrame, kind: str) -> DataFrame:
-    return check.filter((F.col("kind") == kind) & F.col("accepted"))
+def header_check(lines: DataFrame) -> DataFrame:
+    """``file_check`` without ``data_lines``, from first lines alone, so that a scan skips all others.
+
+    A file whose first line has not arrived is absent.
+    """
+    return file_check(lines.filter(F.col("line_no") == 1)).drop("data_lines")
 
 
-def _header_stats(files: DataFrame) -> tuple[int, int]:
-    """Widest header and number of ``files`` (one small aggregate over the header table)."""
-    width, n = files.agg(F.max(F.size("header")), F.count(F.lit(1))).first()
-    return int(width or 1), int(n)
+def accepted_files(check: DataFrame, kind: str) -> DataFrame:
+    return check.filter((F.col("kind") == kind) & F.col("accepted"))
 
 
 def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -105,15 +104,13 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Output: file_name, line_no, received_at, week_start, header, fields.
     """
-    width, n_files = _header_stats(files)
+    width = files.agg(F.max(F.size("header"))).first()[0] or 1
     schema = ", ".join(f"c{i} string" for i in range(width))
     options = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     records = (lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
                     .select("file_name", "line_no",
                             F.from_csv(F.col("line"), schema, options).alias("_f")))
     hdr = files.select("file_name", "header", "week_start", "received_at")
-    if n_files <= BROADCAST_FILES:
-        hdr = F.broadcast(hdr)
     joined = records.join(hdr, "file_name")
     fields = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
     return joined.select("file_name", "line_no", "received_at", "week_start", "header",
@@ -135,7 +132,7 @@ def parse_uploads(lines: DataFrame, kind: str, check: DataFrame | None = None) -
     Columns: source_file, line_no, received_at, week_start, the contract
     columns and the kind's extra column, all strings.
     """
-    check = check if check is not None else file_check(lines)
+    check = check if check is not None else header_check(lines)
     files = accepted_files(check, kind)
     mark = KIND_MARKS[kind]
     kind_lines = lines.filter(F.col("file_name").contains(mark))

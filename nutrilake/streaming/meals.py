@@ -73,7 +73,8 @@ class MealTables:
             candidates = fresh if old is None else old.unionByName(fresh)
             merged = cleaning.dedup_keep_first(candidates, KEYS, "log_id").checkpoint(eager=True)
             daily = reports.daily_sums(merged, scope=(BUCKET,))
-            start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+            day = F.col("date")
+            start = F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.col("hour"), F.lit(0), F.lit(0))
             hourly = (merged.filter(F.col("timestamp").isNotNull())
                             .groupBy(*PARTS, start.alias("window_start"),
                                      clean_label(F.col("meal_type")).alias("meal_type"))

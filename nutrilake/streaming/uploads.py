@@ -1,8 +1,10 @@
 """Streams over the upload landing folder.
 
 The source delivers upload lines (``file_name, line_no, line,
-received_at``) as Parquet files land; a landing file holds whole uploads.
-Every micro-batch is checked file by file, files missing a required column
+received_at``) as Parquet files land.  An upload may span several of them,
+in any order: arrived lines are kept, an upload is read from all its lines
+so far, and lines wait until their upload's header is there.  Every
+micro-batch is checked upload by upload, those missing a required column
 are recorded in a ledger and skipped, and the rest is applied:
 
 * :func:`stream_member_upserts` merges each clients snapshot into the
@@ -50,13 +52,23 @@ def _record(store: LayerStore, name: str, check: DataFrame, batch_id: int, actio
         log.warning("skipped %s: missing %s", r.file_name, ", ".join(r.missing_columns))
 
 
+def _keep_lines(batch: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the lines of a micro-batch; return all lines so far, and those of the uploads it touches."""
+    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    seen = batch.sparkSession.read.schema(f"{LINES_SCHEMA}, batch_id bigint").parquet(path).drop("batch_id")
+    return seen, seen.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+
+
 class MemberUpserts:
     def __init__(self, store: LayerStore, table: str = "clients_current"):
         self.store, self.table = store, table
+        self.seen_path = store.path("raw", f"{table}_lines_seen")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         clients_lines = batch.filter(F.col("file_name").contains(uploads.KIND_MARKS["clients"]))
-        ub = UploadBatch(batch.sparkSession, lines=clients_lines)
+        _, touched = _keep_lines(clients_lines, batch_id, self.seen_path)
+        ub = UploadBatch(batch.sparkSession, lines=touched)
         _record(self.store, f"{self.table}_ledger", ub.check, batch_id,
                 F.when(F.col("accepted"), F.lit("upserted")).otherwise(F.lit("skipped")))
         upsert_profiles(self.store, ub.clients, self.table)
@@ -86,16 +98,14 @@ class WeeklyUploads:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.seen_path))
-        check = uploads.file_check(batch)
+        seen, touched = _keep_lines(batch, batch_id, self.seen_path)
+        check = uploads.header_check(touched)
         _record(self.store, "upload_ledger", check, batch_id,
                 F.when(~F.col("accepted"), F.lit("skipped")).when(F.col("kind") == "foodlog", F.lit("ran week"))
                  .otherwise(F.lit("seen")))
-        seen = spark.read.parquet(self.seen_path).drop("batch_id")
-        for week in self.weeks_to_run(uploads.file_check(seen), check):
+        for week in self.weeks_to_run(uploads.header_check(seen), check):
             present = seen.filter(F.col("file_name").contains(f"_{week}"))
-            accepted = uploads.file_check(present).filter(F.col("accepted")).select("file_name")
+            accepted = uploads.header_check(present).filter(F.col("accepted")).select("file_name")
             run_week(spark, UploadBatch(spark, lines=present.join(accepted, "file_name", "left_semi")), week, self.store)
 
     @staticmethod

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutrilake.functions.text import normal_food_name
-from nutrilake.operators import cleaning, faults, serving, sketches
+from nutrilake.operators import cleaning, faults, models, serving, sketches
 from nutrilake.plans import insights as Q
 from nutrilake.plans import jobs
 from nutrilake.sources import tables
@@ -208,3 +208,40 @@ def test_models_beat_chance_on_held_out_rows(spark, folder):
     accuracy = sum(r.predicted_status == r.actual_status for r in fc) / len(fc)
     majority = max(sum(r.actual_status == s for r in fc) for s in ("on_track", "surplus", "deficit")) / len(fc)
     assert accuracy >= majority
+
+
+def test_forecast_reads_only_the_first_days_of_its_week(spark):
+    # Made up for the test: one entry before the week, one in its first days and one after them.
+    log = spark.createDataFrame([("U1", "2023-12-31", 900.0), ("U1", "2024-01-02", 300.0), ("U1", "2024-01-04", 700.0)],
+                                "user_id string, date string, calories double").withColumn("date", F.to_date("date"))
+    report = spark.createDataFrame([("U1", "maintenance", "deficit", 700, 100, 40, "light")],
+                                   "user_id string, goal string, goal_status string, weekly_calorie_target long, "
+                                   "daily_calorie_target long, age long, activity_level string")
+    row = models.forecast_features(report, log, "2024-01-01", 3).first()
+    assert (row.early_days, row.projected_ratio) == (1.0, 1.0)
+
+
+def test_client_history_comes_from_training_entries(spark, folder):
+    _, log = jobs.weekly_inputs(spark, folder)
+    rows = models.entry_features(log).select("log_id", "user_id", "client_rate", "label", "in_training").collect()
+    known = {}
+    for r in rows:
+        if r.in_training:
+            known.setdefault(r.user_id, {})[r.log_id] = r.label
+    for r in rows:
+        others = [label for log_id, label in known.get(r.user_id, {}).items() if log_id != r.log_id]
+        assert math.isclose(r.client_rate, sum(others) / len(others) if others else 0.0, abs_tol=1e-12)
+
+
+def test_clusters_do_not_depend_on_the_first_number_of_iterations(spark, folder):
+    report = jobs.report_of(spark, folder, "stamp").select(
+        "user_id", "macro_protein_pct", "macro_carbs_pct", "macro_fat_pct").dropDuplicates(["user_id"]).persist()
+    short, long = ({r.user_id: r.cluster for r in models.eating_patterns(report, iterations=n).collect()} for n in (2, 300))
+    assert short == long
+
+
+def test_repeats_fit_beside_high_ids(spark):
+    # Made up for the test: ids near the end of twelve digits.
+    ids = spark.range(900_000_000_000, 900_000_002_000).select(F.concat(F.lit("L"), "id").alias("log_id"))
+    repeated = faults.inject_duplicates(ids, rate=0.1)
+    assert repeated.count() > 2000 and repeated.distinct().count() == repeated.count()

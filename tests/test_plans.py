@@ -7,8 +7,8 @@ import re
 from pyspark.sql import functions as F
 
 from nutrilake.operators import cleaning, reports
-from nutrilake.plans import jobs
-from nutrilake.sources import tables
+from nutrilake.plans import insights, jobs
+from nutrilake.sources import tables, uploads
 from tests.conftest import data_dir
 
 
@@ -63,3 +63,15 @@ def test_status_counts_sum_to_users(spark):
     report = jobs.report_of(spark, f"{data_dir()}/odd", "stamp")
     for r in reports.compliance_summary(report, "goal").collect():
         assert r.users_on_track + r.users_in_surplus + r.users_in_deficit == r.total_users
+
+
+def test_food_insights_clean_the_log_once(spark):
+    folder = f"{data_dir()}/sf0.01"
+    for query in (insights.food_item_profile, insights.top_foods_per_goal):
+        plan = re.sub(r"#\d+", "", formatted_plan(spark, query(spark, folder))).replace(" ", "")
+        assert plan.count("hashpartitioning(user_id,timestamp,food_item,8)") == 1
+
+
+def test_header_check_reads_first_lines_only(spark):
+    plan = formatted_plan(spark, uploads.header_check(tables.upload_lines(spark, f"{data_dir()}/sf0.001")))
+    assert "EqualTo(line_no,1)" in plan

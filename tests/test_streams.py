@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutrilake.operators import cleaning, reports
-from nutrilake.plans.uploads import weekly_report_by_week
+from nutrilake.plans.uploads import latest_profiles, UploadBatch, weekly_report_by_week
 from nutrilake.sources import tables, uploads
 from nutrilake.sources.layers import LayerStore
 from nutrilake.streaming import meals
-from nutrilake.streaming.uploads import stream_weekly_uploads
+from nutrilake.streaming.uploads import stream_member_upserts, stream_weekly_uploads
 
 LOG_SCHEMA = ("log_id string, user_id string, timestamp string, meal_type string, food_item string, "
               "calories double, protein_g double, carbs_g double, fat_g double")
@@ -96,3 +96,29 @@ def test_weekly_stream_runs_again_when_the_clients_land_after_their_log(spark, s
     columns = ["user_id", "weekly_calories", "days_logged", "goal_status"]
     assert after.count() > 0
     assert sorted(map(repr, after.select(columns).collect())) == sorted(map(repr, want.select(columns).collect()))
+
+
+def test_uploads_may_span_several_landing_files(spark, sf0001, scratch):
+    lines = tables.upload_lines(spark, sf0001)
+    store = LayerStore(spark, f"{scratch}/store")
+    part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(3))
+    for n in range(3):
+        lines.filter(part == n).coalesce(1).write.parquet(f"{scratch}/landing/{n}.parquet")
+        streamed = stream_member_upserts(spark, f"{scratch}/landing", "*.parquet", store)
+    want = latest_profiles(UploadBatch(spark, sf0001).clients).select(streamed.columns)
+    assert want.count() > 0
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_hourly_windows_ignore_the_session_zone(spark, scratch):
+    # Made up for the test: an hour that clocks in New York skip that day.
+    row = ("L1", "U1", "2024-03-10 02:30:00", "lunch", "oats", 400.0, 20.0, 60.0, 10.0)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        meal_tables = meals.MealTables(LayerStore(spark, f"{scratch}/store"))
+        meal_tables.apply(spark.createDataFrame([row], LOG_SCHEMA), 0)
+        window = meal_tables.hourly_counts().select(F.col("window_start").cast("string"), F.col("window_end").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(window) == ("2024-03-10 02:00:00", "2024-03-10 03:00:00")

@@ -46,7 +46,9 @@ def batch(spark):
 
 
 def test_file_check(batch):
-    rows = {r.file_name: r for r in batch.check.collect()}
+    rows = {r.file_name: r for r in uploads.file_check(batch.lines).collect()}
+    assert batch.check.exceptAll(uploads.file_check(batch.lines).drop("data_lines")).count() == 0
+    assert batch.check.count() == len(rows)
     c = rows["inbox/s1/clients_2024-01-01.csv"]
     assert (c.kind, c.accepted, c.data_lines, list(c.extra_columns)) == ("clients", True, 3, ["coach_id"])
     assert c.week_start == dt.date(2024, 1, 1) and c.days_after_week == 0
