@@ -7,10 +7,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutrilake.plans import insights, jobs, uploads
+from nutrilake.plans import followup, insights, jobs, profiles, uploads
 from nutrilake.streaming import meals, uploads as upload_streams
 
-MODULES = (jobs, uploads, insights, meals, upload_streams)
+MODULES = (jobs, uploads, followup, profiles, insights, meals, upload_streams)
 
 
 def available() -> dict:
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="nutrilake", description=__doc__)
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet (default: show it)")
+    parser.add_argument("--out", help="write the result to this new folder as Parquet (default: show it)")
     parser.add_argument("--week-start", help="week for jobs that take one (yyyy-MM-dd)")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {"week_start": args.week_start} if args.week_start and "week_start" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.folder, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(50, truncate=False)
 

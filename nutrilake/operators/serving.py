@@ -35,14 +35,13 @@ def read_insights(store) -> DataFrame:
 
 
 def export_csv(report: DataFrame, path: str, sort_by: str = "user_id") -> None:
-    """Headed CSV files sorted by ``sort_by`` (nulls last) across part files in name order.
+    """Headed CSV files in the new folder ``path``, sorted by ``sort_by`` (nulls last) across part files in name order.
 
     Nulls are empty fields; fields with a comma, quote or line break are
     quoted with inner quotes doubled.
     """
     (report.orderBy(F.col(sort_by).asc_nulls_last())
-           .write.mode("overwrite")
-           .option("header", True).option("quote", '"').option("escape", '"')
+           .write.option("header", True).option("quote", '"').option("escape", '"')
            .option("nullValue", "").option("emptyValue", '""')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))

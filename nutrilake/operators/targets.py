@@ -11,6 +11,10 @@ DEFAULT_MULTIPLIER = 1.55
 # Daily kcal added for a goal; any other goal adds nothing.
 GOAL_OFFSETS = {"weight_loss": -500, "muscle_gain": 300}
 
+# Shares of energy from protein, carbohydrate and fat for a goal; any other goal uses the default.
+MACRO_SHARES = {"weight_loss": (0.30, 0.40, 0.30), "muscle_gain": (0.30, 0.50, 0.20)}
+DEFAULT_SHARES = (0.25, 0.50, 0.25)
+
 
 def lookup(key: Column, table: dict, default) -> Column:
     """Exact-text lookup of ``key`` in a small constant table."""
@@ -35,3 +39,9 @@ def calorie_target(multipliers: dict = ACTIVITY_MULTIPLIERS, default_multiplier:
     daily = (basal_rate() * lookup(F.col("activity_level"), multipliers, default_multiplier)
              + lookup(F.col("goal"), offsets, 0))
     return F.rint(daily).cast("bigint")
+
+
+def macro_targets(energy: Column, goal: Column, kcal_per_gram: tuple = (4, 4, 9)) -> list[Column]:
+    """Grams of protein, carbohydrate and fat that make up ``energy`` in the goal's shares, not rounded."""
+    return [lookup(goal, {g: shares[i] for g, shares in MACRO_SHARES.items()}, DEFAULT_SHARES[i]) * energy / kcal
+            for i, kcal in enumerate(kcal_per_gram)]

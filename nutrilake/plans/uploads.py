@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,8 +80,13 @@ def _ingest(spark: SparkSession, folder: str, kind: str, table: str, columns: li
         if uploads.KIND_MARKS[kind] in name:
             log.warning("rejected %s: missing %s", name, ", ".join(missing))
     text = batch.client_text if kind == "clients" else batch.log_text
+    return _publish_raw(LayerStore.of(spark, folder), text, kind, table, columns)
+
+
+def _publish_raw(store: LayerStore, text: DataFrame, kind: str, table: str, columns: list[str]) -> DataFrame:
+    """Cast parsed rows and write them as a raw table, logging what failed to cast."""
     rows, obs = uploads.typed_with_audit(text, kind, columns, f"raw_{table}")
-    stored = LayerStore.of(spark, folder).overwrite(rows, "raw", table)
+    stored = store.overwrite(rows, "raw", table)
     metrics = obs.get
     n = metrics["rows"]
     failures = {k[len("cast_failures_"):]: v for k, v in metrics.items() if k.startswith("cast_failures_")}
@@ -100,6 +106,27 @@ def ingest_meal_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "foodlog", "foodlog_week", LOG_UPLOAD_COLUMNS)
 
 
+def ingest_multiline_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ``raw.foodlog_week`` from the food diaries, whose quoted fields may hold line breaks.
+
+    A diary that lacks a required column or ends inside a quoted field adds
+    no rows; ``raw.rejected_diaries`` lists such files with the reason.
+    """
+    lines = tables.read_table(spark, folder, "diary_lines")
+    store = LayerStore.of(spark, folder)
+    check = uploads.header_check(lines)
+    placed = uploads.place_in_records(lines)
+    missing = F.concat(F.lit("lacks "), F.array_join("missing_columns", ", "))
+    reason = F.when(~F.col("accepted"), missing).when(F.col("cut_off"), F.lit("ends inside a quoted field"))
+    files = placed.groupBy("file_name").agg(F.bool_or("cut_off").alias("cut_off"))
+    rejected = store.overwrite(files.join(check.filter(F.col("kind") == "foodlog"), "file_name")
+                               .select("file_name", reason.alias("reason")).filter("reason IS NOT NULL"),
+                               "raw", "rejected_diaries")
+    log.warning("diaries rejected: %d, listed in raw.rejected_diaries", rejected.count())
+    text = uploads.parse_uploads(uploads.joined_records(placed), "foodlog", check)
+    return _publish_raw(store, text, "foodlog", "foodlog_week", ["source_file", "line_no", *contracts.LOG_COLUMNS])
+
+
 def upload_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the quarantine of uploaded values that fail their contract type."""
     batch = UploadBatch(spark, folder)
@@ -159,12 +186,13 @@ def run_weekly_batch(spark: SparkSession, folder: str, week_start: str = DEFAULT
     return run_week(spark, UploadBatch(spark, lines=lines), week_start, LayerStore.of(spark, folder))
 
 
-def reports_by_week(batch: UploadBatch, processed_at: str | None = None) -> DataFrame:
-    """Weekly reports of every week, each from its own accepted files (with source_file)."""
+def reports_by_week(batch: UploadBatch, processed_at: str | None = None,
+                    carry: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Weekly reports of every week, each from its own accepted files (with the client columns in ``carry``)."""
     clients = cleaning.clean_clients(batch.clients, scope=WEEK)
     clean = cleaning.clean_log(batch.log, scope=WEEK)
     return reports.weekly_report(clients, clean, processed_at or reports.batch_stamp(),
-                                 scope=WEEK, carry=("source_file",))
+                                 scope=WEEK, carry=carry)
 
 
 def weekly_report_by_week(spark: SparkSession, folder: str) -> DataFrame:

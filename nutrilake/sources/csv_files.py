@@ -77,8 +77,8 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], contract: dict[str
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV files; nulls as empty fields, quoting with doubled inner quotes, spaces kept."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+    """Headed CSV files in the new folder ``path``; nulls as empty fields, quoting with doubled inner quotes, spaces kept."""
+    (df.write.option("header", True).option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from nutrilake.functions.text import null_if_token
@@ -28,6 +28,13 @@ KIND_CONTRACTS = {"clients": contracts.CLIENT_CONTRACT, "foodlog": contracts.LOG
 KIND_EXTRAS = {"clients": contracts.CLIENT_EXTRA, "foodlog": contracts.LOG_EXTRA}
 WEEK_PATTERN = r"/(?:clients|foodlog_week)_([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
+# The inside of a quoted field up to its closing quote; a whole field; and
+# lines after which a quoted field stays open, by how they start.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED}"[^,]*+|[^",][^,]*+)?'
+OPENS_FIELD = rf'^(?:{FIELD},)*+"{QUOTED}\z'
+KEEPS_OPEN = rf'^{QUOTED}(?:\z|"[^,]*+,(?:{FIELD},)*+"{QUOTED}\z)'
+
 CHECK_COLUMNS = ["file_name", "kind", "week_start", "received_at", "data_lines",
                  "missing_columns", "extra_columns", "accepted", "days_after_week"]
 
@@ -117,6 +124,43 @@ def split_records(lines: DataFrame, files: DataFrame) -> DataFrame:
                          fields.alias("fields"))
 
 
+def place_in_records(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``starts_at``, the first line of the record each belongs to, and ``cut_off``,
+    true for all lines of a file that ends inside a quoted field.
+
+    Whether a line starts inside a quoted field follows from the lines
+    before it.  By itself a line either fixes the state after it, keeps it or
+    turns it round, so the state is the last fixed one, turned as often as
+    later lines say: two running aggregates instead of a parse from the top.
+    Empty lines outside quotes belong to the record before them.
+    """
+    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file_name").orderBy("line_no")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    outside, inside = F.col("line").rlike(OPENS_FIELD), F.col("line").rlike(KEEPS_OPEN)
+    turned = F.col("_turns") % 2 == 1
+    fixed = F.when(F.col("_outside") == F.col("_inside"), F.col("_outside") != turned)
+    state = F.coalesce(F.last(fixed, ignorenulls=True).over(so_far), F.lit(False)) != turned
+    starts = ~F.coalesce(F.lag("_open").over(before), F.lit(False)) & (F.col("line") != "")
+    return (lines.withColumn("_outside", outside).withColumn("_inside", inside)
+                 .withColumn("_turns", F.count_if(F.col("_outside") & ~F.col("_inside")).over(so_far))
+                 .withColumn("_open", state)
+                 .withColumn("_start", F.when(starts, F.col("line_no")))
+                 .withColumn("starts_at", F.last("_start", ignorenulls=True).over(so_far))
+                 .withColumn("cut_off", F.last("_open").over(whole))
+                 .withColumn("_blank", (F.col("line") == "") & ~F.coalesce(F.lag("_open").over(before), F.lit(False)))
+                 .filter(~F.col("_blank"))
+                 .select(*lines.columns, "starts_at", "cut_off"))
+
+
+def joined_records(placed: DataFrame) -> DataFrame:
+    """One line per record of the files that are not cut off, its lines joined by line feeds."""
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return (placed.filter(~F.col("cut_off")).groupBy("file_name", F.col("starts_at").alias("line_no"))
+                  .agg(F.array_join(F.transform(parts, lambda p: p["line"]), "\n").alias("line"),
+                       F.max("received_at").alias("received_at")))
+
+
 def bind_by_name(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one text column per name: the field under that header name, NA tokens as null."""
     cols = []

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from nutrilake import __main__ as cli
 
 
@@ -17,3 +20,5 @@ def test_runs_a_job(spark, sf0001, scratch):
     cli.main(["value_ranges", sf0001, "--out", f"{scratch}/ranges"])
     assert {r.measure for r in spark.read.parquet(f"{scratch}/ranges").collect()} == {
         "daily_calorie_target", "join_date", "log_date"}
+    with pytest.raises(AnalysisException, match="(?i)exists"):           # results never replace a folder
+        cli.main(["value_ranges", sf0001, "--out", f"{scratch}/ranges"])
