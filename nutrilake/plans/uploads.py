@@ -180,10 +180,16 @@ def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: La
                         batch.log.filter(in_week).select(*LOG_UPLOAD_COLUMNS), processed_at)
 
 
+def batch_store(spark: SparkSession, folder: str) -> LayerStore:
+    """The store of the weeks run from the uploads of ``folder``, apart from the tables made of its
+    client and log tables, which have the same names."""
+    return LayerStore(spark, f"{LayerStore.of(spark, folder).root}/weekly-batch")
+
+
 def run_weekly_batch(spark: SparkSession, folder: str, week_start: str = DEFAULT_WEEK) -> DataFrame:
-    """Run the week starting ``week_start`` end to end; rows written per table."""
+    """Run the week starting ``week_start`` end to end into :func:`batch_store`; rows written per table."""
     lines = tables.upload_lines(spark, folder).filter(F.col("file_name").contains(f"_{week_start}"))
-    return run_week(spark, UploadBatch(spark, lines=lines), week_start, LayerStore.of(spark, folder))
+    return run_week(spark, UploadBatch(spark, lines=lines), week_start, batch_store(spark, folder))
 
 
 def reports_by_week(batch: UploadBatch, processed_at: str | None = None,

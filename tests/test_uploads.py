@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nutrilake.operators import contracts
+from nutrilake.plans import insights, jobs
 from nutrilake.plans import uploads as U
 from nutrilake.sources import tables, uploads
 from tests.conftest import data_dir
@@ -263,3 +264,15 @@ def test_site_summary_and_trend_agree_with_weekly_reports(spark):
     trend = U.goal_compliance_trend(spark, folder)
     totals = {r.week_start: r.t for r in trend.groupBy("week_start").agg(F.sum("total_users").alias("t")).collect()}
     assert totals == per_week
+
+
+def test_weekly_batch_leaves_the_served_report_alone(spark, sf0001):
+    def served():
+        reads = (insights.member_report_lookup, insights.report_page, insights.read_goal_summary)
+        return [read(spark, sf0001).collect() for read in reads]
+
+    jobs.goal_compliance_summary(spark, sf0001)
+    before = served()
+    U.run_weekly_batch(spark, sf0001)
+    assert before[0] and served() == before
+    assert U.batch_store(spark, sf0001).read("analytics", "weekly_nutrition").count() > 0
