@@ -1,17 +1,27 @@
 """Licences of files: from their own notices, or inherited from the directories above them.
 
 Notices and licence files are compared with template texts by the cosine of sparse TF-IDF vectors.
-A file without a notice of its own takes the licence of the nearest directory above it that holds
-a licence file. Everything is expressed with DataFrame functions.
+Licences share most of their words, so one is only named where the words that tell it from its
+neighbours, such as its version, stand there too. A file without a notice of its own takes the
+licence of the nearest directory above it that holds a licence file. Everything is expressed with
+DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.llm.lineage import saved
 
+PROGRAM_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} "
+              "as published by the Free Software Foundation, either version {} of the License")
+BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+               "provided that the following conditions are met")
+BSD_CLAUSES = (": Redistributions of source code must retain the above copyright notice. Redistributions in binary form "
+               "must reproduce the above copyright notice. ")
 #: Customary notices and opening words of common licences.
 TEMPLATES = {
     "Apache-2.0": [
@@ -25,24 +35,104 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ],
-    "GPL-3.0": [
-        "Licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License",
+        BSD_OPENING + BSD_CLAUSES + "This software is provided as is",
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+        BSD_OPENING + BSD_CLAUSES + "Neither the name of the copyright holder nor the names of its contributors may be "
+        "used to endorse or promote products derived from this software",
+    ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
+    ],
+    "Unlicense": [
+        "Released under the Unlicense",
+        "This is free and unencumbered software released into the public domain",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC0-1.0": [
+        "Licensed under CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related rights to this work under "
+        "Creative Commons Zero",
     ],
 }
+
+
+def versioned(name: str, number: str) -> str:
+    """Pattern for a licence's name with this version as the first number after it, or right before it."""
+    return (rf"(?<!\d of the |\d of the gnu |\d of the cc )(?:{name})(?: (?!v?\d)\w+){{0,10}} ?v?{number}\b"
+            rf"|\bv?{number} of the (?:gnu )?(?:{name})")
+
+
+def named(name: str) -> str:
+    """Pattern for a licence without versions, named as one."""
+    return rf"\b(?:{name}) licen[cs]|\b(?:licen[cs]ed?|identifier|under|under the) (?:{name})\b(?! 0\b)"
+
+
+#: What the words of a notice, in lower case with single spaces, must hold for it to name a licence.
+WORDS = {
+    "Apache-2.0": versioned(r"\bapache (?:software |org )?licen[cs]es?", "2(?! [1-9])") + r"|\bapache v?2\b",
+    "MIT": named("mit|expat") + "|permission is hereby granted free of charge to any person obtaining a copy of this software and "
+           "associated documentation files(?!.*furnished to do so the software)",
+    "ISC": named("isc") + "|permission to use copy modify and(?: or)? distribute this software for any purpose with or without "
+           "fee is hereby granted provided that the above copyright notice",
+    "BSD-2-Clause": r"\bbsd 2 clause|\b(?:2|two) clause bsd|\b(?:simplified|freebsd) (?:bsd )?licen[cs]e"
+                    r"|redistribution and use in source and binary forms(?!.*(?:endorse or promote|advertising materials))"
+                    r".*binary form must reproduce.*software is provided",
+    "BSD-3-Clause": r"\bbsd 3 clause(?! clear)|\b(?:3|three) clause bsd|\b(?:new|modified|revised) bsd licen[cs]e"
+                    r"|redistribution and use in source and binary forms(?!.*advertising materials).*endorse or promote",
+    "MPL-2.0": versioned(r"\bmozilla public licen[cs]e|\bmpl", "2(?! [1-9])"),
+    "Unlicense": r"\bunlicense\b|free and unencumbered software released into the public domain",
+    "CC0-1.0": r"\bcc0\b|\bcreative commons zero\b|\bpublicdomain zero\b",
+}
+
+for _short, _title, _name, _numbers in (
+        ("EPL", "Eclipse Public License", r"\beclipse public licen[cs]e|\bepl", {"1.0": "1(?! [1-9])", "2.0": "2"}),
+        ("EUPL", "European Union Public Licence", r"\beuropean union public licen[cs]e|\beupl", {"1.1": "1 1", "1.2": "1 2"}),
+        ("GFDL", "GNU Free Documentation License", r"\bfree documentation licen[cs]e|\bgfdl",
+         {"1.1": "1 1", "1.2": "1 2", "1.3": "1 3"}),
+        ("GPL", "GNU General Public License", r"(?<!lesser |library |affero )\bgeneral public licen[cs]e|\bgpl",
+         {"2.0": "2", "3.0": "3"}),
+        ("LGPL", "GNU Library General Public License", r"\b(?:lesser|library) general public licen[cs]e|\blgpl",
+         {"2.0": "2(?! 1)"}),
+        ("LGPL", "GNU Lesser General Public License", r"\b(?:lesser|library) general public licen[cs]e|\blgpl",
+         {"2.1": "2 1", "3.0": "3"}),
+        ("AGPL", "GNU Affero General Public License", r"\baffero general public licen[cs]e|\bagpl", {"3.0": "3"})):
+    for _version, _number in _numbers.items():
+        _shown = _version.removesuffix(".0")
+        TEMPLATES[f"{_short}-{_version}"] = [
+            f"Licensed under the {_title}, version {_shown}", PROGRAM_NOTICE.format(_title, _shown),
+            f"Licensed under {_short}-{_version}", f"Licensed under {_short}v{_shown}"]
+        WORDS[f"{_short}-{_version}"] = versioned(_name, _number)
+
+for _terms, _title, _pattern in (
+        ("BY", "Attribution", ""), ("BY-SA", "Attribution-ShareAlike", " (?:sa|share ?alike)"),
+        ("BY-NC", "Attribution-NonCommercial", " (?:nc|non ?commercial)"),
+        ("BY-ND", "Attribution-NoDerivatives", " (?:nd|no ?deriv\\w*)"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", " (?:nc|non ?commercial) (?:sa|share ?alike)"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", " (?:nc|non ?commercial) (?:nd|no ?deriv\\w*)")):
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        _number = _version.replace(".0", "(?! [1-9])").replace(".", " ")
+        TEMPLATES[f"CC-{_terms}-{_version}"] = [
+            f"Licensed under CC {_terms} {_version}",
+            f"This work is licensed under a Creative Commons {_title} {_version} International License"]
+        WORDS[f"CC-{_terms}-{_version}"] = (rf"\b(?:cc|creative ?commons(?: org licenses)?) (?:by|attribution){_pattern}"
+                                            rf"(?: (?:public|licen[cs]e|version|v|international|unported|generic))* ?v?{_number}\b")
+
 #: Words that make a line a notice.
-NOTICE = r"(?i)licen[cs]e|copyright|permission is|redistribut"
+NOTICE = (r"(?i)licen[cs]e|copyright|permission (?:is|to use)|redistribut|public domain|creative ?commons|\bCC0|\bCC[ -]BY"
+          r"|GPL|\bMPL")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
+#: Lines and characters after a notice's first line in which its distinguishing words are looked for.
+LINES_AFTER, CHARACTERS_AFTER = 40, 3000
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
@@ -62,52 +152,74 @@ def term_counts(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
 
 
+def notices(text: Column, whole: Column) -> Column:
+    """The lines of ``text`` that speak of a licence: ``at``, ``text`` and ``around``, the line with
+    those that it may be wrapped over. Where ``whole`` is true the full text comes last."""
+
+    def listed(lines: Column) -> Column:
+        def notice(line: Column, at: Column) -> Column:
+            before = F.when(at > 0, F.right(F.get(lines, at - 1), F.lit(200)))
+            after = F.left(F.array_join(F.slice(lines, at + 2, LINES_AFTER), " "), F.lit(CHARACTERS_AFTER))
+            return F.when(line.rlike(NOTICE), F.struct(at.alias("at"), line.alias("text"),
+                                                       F.concat_ws(" ", before, line, after).alias("around")))
+        return F.filter(F.transform(lines, notice), lambda found: found.isNotNull())
+
+    # as a lambda's argument the split text is made once, not once for every line
+    lines = F.get(F.transform(F.array(F.split(text, r"\R")), listed), F.lit(0))
+    full = F.struct(F.lit(2**31 - 1).alias("at"), text.alias("text"), text.alias("around"))
+    return F.when(whole, F.array_append(lines, full)).otherwise(lines)
+
+
 def match_templates(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """``text``, ``license`` and ``score`` of the distinct ``passages`` (column ``text``) whose best
-    template has a cosine of at least ``threshold``; of equal ones the first by name. Term weights
-    come from the templates; a word that none of them has weighs as much as their rarest."""
+    """``text``, ``license`` and ``score`` of the distinct ``passages`` (column ``text``) and each licence
+    with a template whose cosine is at least ``threshold``. Term weights come from the templates; a
+    word that none of them has weighs as little as one that all have."""
     templates = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text").dropDuplicates()
     terms = term_counts(templates, "template")
     size = templates.agg(F.count("*").alias("size"))
     idf = (terms.groupBy("term").agg(F.count("*").alias("df")).crossJoin(F.broadcast(size))   # one row
            .select("term", (F.log((1 + F.col("size")) / (1 + F.col("df"))) + 1).alias("idf")))
-    rarest = size.select((F.log((1 + F.col("size")) / 2) + 1).alias("rarest"))
     listed = terms.join(idf, "term").select("template", "term", (F.col("n") * F.col("idf")).alias("weight"))
     norms = listed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     known = listed.join(norms, "template").select("template", "term", (F.col("weight") / F.col("norm")).alias("share"))
 
     counted = (term_counts(passages.select("text", F.col("text").alias("passage")), "passage")
-               .join(idf, "term", "left").crossJoin(F.broadcast(rarest))                     # one row
-               .select("passage", "term", (F.col("n") * F.coalesce("idf", "rarest")).alias("weight")))
+               .join(idf, "term", "left")
+               .select("passage", "term", (F.col("n") * F.coalesce("idf", F.lit(1.0))).alias("weight")))
     lengths = counted.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     return (counted.join(known, "term").groupBy("passage", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
             .join(lengths, "passage").join(templates.select("template", "license"), "template")
-            .select("passage", "license", (F.col("dot") / F.col("length")).alias("score"))
+            .select(F.col("passage").alias("text"), "license", (F.col("dot") / F.col("length")).alias("score"))
             .where(F.col("score") >= threshold)
-            .groupBy(F.col("passage").alias("text"))
-            .agg(F.min_by(F.struct("license", "score"), F.struct(-F.col("score"), F.col("license"))).alias("best"))
-            .select("text", "best.*"))
+            .groupBy("text", "license").agg(F.max("score").alias("score")))
 
 
-def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, threshold: float = 0.5,
-                  path_column: str = "path", text_column: str = "text") -> DataFrame:
+def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *,
+                  words: Mapping[str, str] = WORDS, threshold: float = 0.5, path_column: str = "path",
+                  text_column: str = "text") -> DataFrame:
     """One row per path: ``license``, ``score`` and ``found_in``, the path of the file that states it.
 
     A notice is any line that speaks of a licence, copyright or permission, wherever it stands; a
-    licence file (``LICENSE``, ``COPYING``, ``NOTICE``) is compared as a whole and line by line. A
-    file's best match counts. Without one, the licence file of the nearest directory upwards does,
+    licence file (``LICENSE``, ``COPYING``, ``NOTICE``) is compared as a whole and line by line. It
+    names a licence of ``templates`` (``license``, ``text``) when it is like one of its texts and its
+    words match the licence's pattern in ``words``; licences without a pattern are never named. A
+    file's best match counts, in a licence file the first one, as full texts mention other licences
+    further down. Without one, the licence file of the nearest directory upwards does,
     and without that all three columns are null. Rows with a null path are left out; rows that
     repeat a path are read as one file; a null text is empty.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
     paths = (files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text")).where("path IS NOT NULL"))
     is_license = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
-    lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE))
-    notices = saved(paths.where(F.col("text").rlike(NOTICE))
-                    .select("path", F.explode(F.when(is_license, F.array_append(lines, F.col("text"))).otherwise(lines))
-                            .alias("text")))
-    stated = (notices.join(match_templates(notices.select("text").distinct(), templates, threshold), "text")
-              .groupBy("path").agg(F.min_by(F.struct("license", "score"), F.struct(-F.col("score"), F.col("license")))
+    said = (paths.where(F.col("text").rlike(NOTICE))
+            .select("path", is_license.alias("whole"), F.explode(notices(F.col("text"), is_license)).alias("notice"))
+            .select("path", "whole", "notice.at", "notice.text",
+                    F.regexp_replace(F.lower("notice.around"), r"[^\p{L}\p{N}]+", " ").alias("around")))
+    fitting = F.array_compact(F.array(*[F.when(F.col("around").rlike(pattern), F.lit(name)) for name, pattern in words.items()]))
+    named_in = saved(said.select("path", F.when(F.col("whole"), F.col("at")).otherwise(0).alias("at"), "text",
+                                 F.explode(fitting).alias("license")))
+    stated = (named_in.join(match_templates(named_in.select("text").distinct(), templates, threshold), ["text", "license"])
+              .groupBy("path").agg(F.min_by(F.struct("license", "score"), F.struct("at", -F.col("score"), F.col("license")))
                                    .alias("own")))
 
     folders = (stated.where(is_license).groupBy(directory(F.col("path")).alias("above"))

@@ -118,3 +118,24 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     assert found == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("MIT", "a/LICENSE"), "a/b/y.py": ("MIT", "a/LICENSE"),
                      "a/d/COPYING": ("Apache-2.0", "a/d/COPYING"), "a/d/e/z.py": ("Apache-2.0", "a/d/COPYING"),
                      "a/d/own.py": ("CC-BY-NC-4.0", "a/d/own.py"), "other.py": (None, None)}
+
+
+def test_licences_are_told_from_their_neighbours(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted:\n"
+           "1. Redistributions of source code must retain this notice.\n2. Redistributions in binary form must reproduce it.\n")
+    want = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0", "Licensed under CC0 1.0": "CC0-1.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "Licensed under GPLv3": "GPL-3.0",
+        "# under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2": "GPL-2.0",
+        "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "Licensed under the Mozilla Public License, version 2.0": "MPL-2.0", "Released under the ISC License": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Copyright 2020 A. Writer. Released under the MIT License": "MIT",
+        bsd + "This software is provided as is.": "BSD-2-Clause",
+        bsd + "3. Its name may not be used to endorse or promote products.\nThis software is provided as is.": "BSD-3-Clause",
+        "Licensed under the Apache License, Version 1.1": None, "Licensed under the Mozilla Public License, version 1.1": None,
+        "Released under the Example License": None, "Licensed under the GNU General Public License": None}
+    files = spark.createDataFrame([(text, text) for text in want], "path string, text string")
+    files = files.selectExpr("concat(md5(path), '/LICENSE') AS path", "text")
+    found = files.join(scan_licenses(files), "path").collect()
+    assert {r.text: r.license for r in found} == want
