@@ -1,9 +1,10 @@
-"""Benchmark items inside documents, by q-gram counts and banded alignment.
+"""Benchmark items inside documents, by shared pieces, q-gram counts and banded alignment.
 
-By the q-gram lemma, a place that differs from an item of m characters by at most k edits shares
-at least ``m - q + 1 - k * q`` runs of q characters with it, all on neighbouring diagonals. Shared
-runs are counted in overlapping bands of diagonals, and only bands that reach that number are
-aligned.
+An item is cut into at least two pieces more than the edits allowed, so a place that differs from it
+by no more edits holds two or more of them unchanged, on neighbouring diagonals. Shared pieces are
+counted in overlapping bands of diagonals. By the q-gram lemma, such a place also shares at least
+``m - q + 1 - k * q`` runs of q characters with an item of m characters and k edits. Only bands
+that reach both numbers are aligned.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 from nutrilake.llm.word_windows import run_hashes
 
-Q = 10
+Q = 5
+#: Unchanged pieces that a match holds at least, and the characters of the longest pieces.
+PIECES, LONGEST = 2, 8
+#: Characters of the shortest items looked for.
+SHORTEST = 10
 TABLE_BITS = 22
 #: Characters of benchmark text held by every task at a time; a larger benchmark takes more passes.
 PART_CHARACTERS = 5_000_000
@@ -35,7 +40,7 @@ def characters(text: str) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Every run of Q characters of the items, with the items and places that hold it."""
+    """The pieces of the items by their length and hash, with the items and places that hold them."""
 
     ids: list
     texts: list[np.ndarray]
@@ -45,46 +50,80 @@ class ItemIndex:
         sizes = np.array([len(text) for text in self.texts])
         self.edits = (sizes * self.edit_rate).astype(np.int64)
         self.needed = sizes - Q + 1 - self.edits * Q
-        grams = [run_hashes(text.astype(np.uint64), Q) for text in self.texts]
-        item = np.repeat(np.arange(len(sizes)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams])
-        self.grams, start, self.counts = np.unique(found := np.concatenate(grams), return_index=True, return_counts=True)
-        order = np.argsort(found, kind="stable")
-        self.item, self.place = item[order], place[order]
-        self.starts = np.cumsum(self.counts) - self.counts
-        self.table = np.zeros(1 << TABLE_BITS, dtype=bool)
-        self.table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
+        self.runs = [np.sort(run_hashes(text.astype(np.uint64), Q)) for text in self.texts]
+        lengths = np.clip(sizes // (self.edits + PIECES), 1, LONGEST)
+        self.unchanged = sizes // lengths - self.edits
+        self.by_length = [PieceIndex(int(length), np.flatnonzero(lengths == length), self.texts)
+                          for length in np.unique(lengths)]
 
     def matches(self, text: str) -> list[tuple[int, int]]:
         """Number and fewest edits of each item that occurs in ``text``."""
         text = characters(plain(text))
-        grams = run_hashes(text.astype(np.uint64), Q)
-        at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
-        gram = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
-        same = self.grams[gram] == grams[at]
-        at, gram = at[same], gram[same]
-        counts = self.counts[gram]
-        if not len(at):
+        letters = text.astype(np.uint64)
+        found = [pieces.shared(letters) for pieces in self.by_length]
+        item, at = (np.concatenate(part) for part in zip(*found))
+        if not len(item):
             return []
-        posting = np.repeat(self.starts[gram] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        item = self.item[posting]
-        diagonal = np.repeat(at, counts) - self.place[posting] + self.edits[item]
+        diagonal = at + self.edits[item]
         step = self.edits[item] + 1                   # a match stays within so many diagonals
         band = diagonal // step
-        span = len(text) + 2
-        keys, shared = np.unique(np.concatenate([item * span + band, item * span + band + 1]), return_counts=True)
+        low = band.min()                              # an item may begin before the text does
+        span = int(band.max() - low) + 2
+        keys, shared = np.unique(np.concatenate([item * span + band - low, item * span + band - low + 1]), return_counts=True)
         item, band = np.divmod(keys, span)
+        enough = shared >= self.unchanged[item]
+        item, band = item[enough], band[enough]
+        runs = run_hashes(letters, Q) if len(item) else None
         best: dict[int, int] = {}
-        for n, b in zip(*(x[shared >= self.needed[item]].tolist() for x in (item, band))):
+        for n, b in zip(item.tolist(), (band + low).tolist()):
             if best.get(n) != 0:
                 edits = int(self.edits[n])
                 first = (b - 1) * (edits + 1) - edits   # the band's lowest diagonal
-                found = banded_distance(self.texts[n], text, first, 2 * (edits + 1), edits)
+                width = 2 * (edits + 1)
+                near = runs[max(0, first - edits):max(0, first + width + edits + len(self.texts[n]))]
+                if shared_runs(self.runs[n], near) < self.needed[n]:
+                    continue
+                found = banded_distance(self.texts[n], text, first, width, edits)
                 if found <= edits:
                     best[n] = min(found, best.get(n, found))
         return sorted(best.items())
 
 
+class PieceIndex:
+    """Neighbouring pieces of ``length`` characters of the ``items`` among ``texts``."""
+
+    def __init__(self, length: int, items: np.ndarray, texts: list[np.ndarray]):
+        self.length = length
+        grams = [run_hashes(texts[n].astype(np.uint64), length)[::length] for n in items]
+        item = np.repeat(items, [len(g) for g in grams])
+        place = np.concatenate([np.arange(len(g)) * length for g in grams])
+        found = np.concatenate(grams)
+        self.grams, self.counts = np.unique(found, return_counts=True)
+        order = np.argsort(found, kind="stable")
+        self.item, self.place = item[order], place[order]
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.table = np.zeros(1 << TABLE_BITS, dtype=bool)
+        self.table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
+
+    def shared(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and diagonal of every piece that occurs in the text."""
+        grams = run_hashes(letters, self.length)
+        at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
+        gram = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
+        same = self.grams[gram] == grams[at]
+        at, gram = at[same], gram[same]
+        counts = self.counts[gram]
+        posting = np.repeat(self.starts[gram] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return self.item[posting], np.repeat(at, counts) - self.place[posting]
+
+
+def shared_runs(runs: np.ndarray, near: np.ndarray) -> int:
+    """How many of the sorted ``runs`` occur in ``near``."""
+    near = np.sort(near)
+    at = np.searchsorted(near, runs)
+    return int((near[np.minimum(at, len(near) - 1)] == runs).sum()) if len(near) else 0
+
+
 def banded_distance(item: np.ndarray, text: np.ndarray, first: int, width: int, limit: int) -> int:
     """Fewest edits between ``item`` and any part of ``text``, over alignments whose diagonals lie
     in the ``width`` from ``first`` on; ``limit + 1`` stands for any more than ``limit``."""
@@ -106,26 +145,26 @@ def banded_distance(item: np.ndarray, text: np.ndarray, first: int, width: int,
     return int(cost[(ends >= 0) & (ends <= len(text))].min(initial=limit + 1))
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, edit_rate: float = 0.05,
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, edit_rate: float = 0.1,
                          id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                          item_text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item that occurs in it: the two ids and ``edits``.
 
     An item occurs where a part of the text differs from it by at most ``edit_rate`` edits per
     character, case and white space aside. Whole texts and whole items are compared. Null texts hold
-    nothing; items of fewer than Q characters are too short to tell and are found nowhere. Repeated
+    nothing; items of fewer than ten characters are too short to tell and are found nowhere. Repeated
     rows of ``docs`` give repeated rows.
     """
     spark = docs.sparkSession
     key, item_key = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     items = (benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
-             .where(F.length("text") >= Q))
+             .where(F.length("text") >= SHORTEST))
     parts = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARACTERS) + 1
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     found = spark.createDataFrame([], f"{id_column} {key}, {item_column} {item_key}, edits int")
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        held = [(row["item"], text) for row in rows if len(text := characters(plain(row["text"]))) >= Q]
+        held = [(row["item"], text) for row in rows if len(text := characters(plain(row["text"]))) >= SHORTEST]
         if held:
             found = found.union(search(texts, ItemIndex(*map(list, zip(*held)), edit_rate), found.schema))
     return found

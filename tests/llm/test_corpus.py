@@ -76,6 +76,32 @@ def test_benchmark_items_within_their_edit_budget(spark):
     assert {r.edits > 0 for r in got.where("doc_id = 2").collect()} == {True}
 
 
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between ``item`` and the part of ``text`` that is most like it."""
+    row = [0] * (len(text) + 1)
+    for n, letter in enumerate(item, 1):
+        last, row = row, [n]
+        for at, other in enumerate(text, 1):
+            row.append(min(last[at - 1] + (letter != other), last[at] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_edited_benchmark_items_match_brute_force(spark):
+    draw = random.Random(3)
+    items = [" ".join(words(draw, count)) for count in (3, 5, 10, 21, 24, 40)]
+    rows = [(0, "so " + items[4].replace(items[4][40:45], "vwxyz") + " on")]
+    for n in range(1, 150):
+        text = list(draw.choice(items))
+        for _ in range(draw.randrange(len(text) // 7 + 1)):
+            at = draw.randrange(len(text))
+            text[at:at + draw.randrange(2)] = draw.choice(["", "v", "w"])
+        rows.append((n, draw.choice(["", "xyz "]) + "".join(text)))
+    want = {(doc, item, edits) for doc, text in rows for item, passage in enumerate(items)
+            if (edits := fewest_edits(passage, " ".join(text.split()))) <= len(passage) // 10}
+    got = find_benchmark_items(spark.createDataFrame(rows, DOCS), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert (0, 4, 5) in want and {tuple(r) for r in got.collect()} == want
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
