@@ -61,9 +61,19 @@ def unpacked(data: Column) -> Column:
     return unpack(data)
 
 
+def never_null(docs: DataFrame, id_column: str) -> Column:
+    """The id, and zero where it is null; ``unnamed`` tells such rows apart."""
+    return F.coalesce(F.col(id_column), F.lit("0").try_cast(docs.schema[id_column].dataType))
+
+
+def unnamed(id_column: str, text_column: str) -> Column:
+    """A hash of the text where the id is null, else zero."""
+    return F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(F.lit(0).cast("long"))
+
+
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``id``, ``first`` and ``count`` of runs of windows whose words also start anywhere else in
-    the texts of ``docs`` (``id``, ``text``)."""
+    """``id``, ``unnamed``, ``first`` and ``count`` of runs of windows whose words also start anywhere
+    else in the texts of ``docs`` (``id``, ``unnamed``, ``text``); the first two stand for a text."""
     key = docs.schema["id"].dataType.simpleString()
 
     def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,7 +87,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             found = [anchor_regions(text, window) for text in batch["text"]]
             anchor, digest, first, count, repeats = map(np.concatenate, zip(*found))
-            yield pd.DataFrame({"id": batch["id"].repeat([len(f[0]) for f in found]).to_numpy(),
+            sizes = [len(f[0]) for f in found]
+            yield pd.DataFrame({"id": batch["id"].repeat(sizes).to_numpy(), "unnamed": batch["unnamed"].repeat(sizes).to_numpy(),
                                 "anchor": anchor, "digest": digest, "first": first, "count": count, "repeats": repeats})
 
     def list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,24 +105,24 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     texts = docs.where("text IS NOT NULL")
     shared = (texts.select("text").mapInPandas(list_anchors, "anchor long, n long")
               .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
-    columns = f"id {key}, anchor long, digest long, first int, count int, repeats int"
+    columns = f"id {key}, unnamed long, anchor long, digest long, first int, count int, repeats int"
     regions = saved(texts.mapInPandas(list_regions, columns).join(shared, "anchor", "left_semi"))
     different = saved(regions.groupBy("anchor", "digest")
-                      .agg(F.sum("repeats").alias("copies"), F.min(F.struct("id", "first", "count")).alias("at")))
+                      .agg(F.sum("repeats").alias("copies"), F.min(F.struct("id", "unnamed", "first", "count")).alias("at")))
     whole = (regions.join(different.where("copies > 1").select("digest"), "digest")
-             .select("id", "first", (F.col("count") * F.col("repeats")).alias("count")))
+             .select("id", "unnamed", "first", (F.col("count") * F.col("repeats")).alias("count")))
 
     # where regions with the same anchor differ, one of each is compared window by window
     contested = different.groupBy("anchor").count().where("count > 1").select("anchor")
-    listed = (different.join(contested, "anchor", "left_semi").groupBy("at.id")
+    listed = (different.join(contested, "anchor", "left_semi").groupBy("at.id", "at.unnamed")
               .agg(F.collect_list(F.struct("digest", "at.first", "at.count")).alias("regions")))
-    windows = saved(texts.select("id", packed(F.col("text")).alias("text")).join(listed, "id").select("text", "regions")
+    windows = saved(texts.select("id", "unnamed", packed(F.col("text")).alias("text")).join(listed, ["id", "unnamed"]).select("text", "regions")
                     .mapInPandas(list_windows, "digest long, start int, hash long"))
     place = F.xxhash64("digest", "start")            # a repeated row lists the same places again
     again = windows.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
-    single = different.where("copies = 1").select("digest", "at.id")
-    parts = windows.join(again, "hash").join(single, "digest").select("id", F.col("start").alias("first"),
-                                                                      F.lit(1).alias("count"))
+    single = different.where("copies = 1").select("digest", "at.id", "at.unnamed")
+    parts = windows.join(again, "hash").join(single, "digest").select(
+        "id", "unnamed", F.col("start").alias("first"), F.lit(1).alias("count"))
     return whole.union(parts)
 
 
@@ -144,14 +155,16 @@ def remove_repeats(docs: DataFrame, window: int = 35, *, id_column: str = "doc_i
 
     Words are what ASCII white space separates, taken as they are. All copies of a passage are
     removed, the first one too. A null text has no words; a text shorter than a window keeps all of
-    its own. An earlier column ``repeats`` is replaced. Rows that repeat an id must repeat its text; a row with a null id keeps its words.
+    its own. An earlier column ``repeats`` is replaced. Rows that repeat an id
+    must repeat its text, except for null ids.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    runs = (repeated_windows(texts, window).groupBy(F.col("id").alias("repeats_of"))
+    key, other = never_null(docs, id_column), unnamed(id_column, text_column)
+    texts = docs.select(key.alias("id"), other.alias("unnamed"), F.col(text_column).alias("text"))
+    runs = (repeated_windows(texts, window).groupBy(F.col("id").alias("repeats_of"), F.col("unnamed").alias("repeats_in"))
             .agg(F.collect_list(F.struct("first", "count")).alias("runs")))
     others = [c for c in docs.columns if c not in (text_column, "repeats")]
-    sent = docs.select(*others, packed(F.col(text_column)).alias(text_column))
-    joined = sent.join(runs, sent[id_column] == runs["repeats_of"], "left")
+    sent = docs.select(*others, packed(F.col(text_column)).alias(text_column), other.alias("repeats_unnamed"))
+    joined = sent.join(runs, (key == runs["repeats_of"]) & (sent["repeats_unnamed"] == runs["repeats_in"]), "left")
     texts = unpacked(sent[text_column]).alias(text_column)
     return joined.select(*[texts if c == text_column else sent[c] for c in docs.columns if c != "repeats"],
                          without_passages(sent[text_column], runs["runs"], window).alias("repeats"))

@@ -41,6 +41,14 @@ def test_repeats_match_brute_force(spark):
     assert remove_repeats(docs.limit(0), window).count() == 0
 
 
+def test_repeats_are_found_in_rows_without_id(spark):
+    passage, (a, b, c, d) = " ".join(words(random.Random(6), 14)), "abcd"
+    big = 2**60 + 1
+    rows = [(None, f"{a} {passage} {a}"), (0, f"{b} {passage[:-4]} {b}"), (big, f"{c} {passage[4:]} {c}"), (None, d), (None, None)]
+    found = remove_repeats(spark.createDataFrame(rows, DOCS).coalesce(1), 8).collect()
+    assert Counter((r.doc_id, r.repeats.kept) for r in found) == Counter([(None, "a a"), (0, "b b"), (big, "c c"), (None, "d"), (None, "")])
+
+
 def test_near_fingerprints_match_brute_force(spark):
     draw = random.Random(7)
     values = {draw.getrandbits(64) for _ in range(60)}
