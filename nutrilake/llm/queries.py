@@ -1,8 +1,9 @@
 """The operators of this package over the tables of a folder.
 
 ``documents`` holds the texts (``doc_id, text, lang, source``), ``labels`` marks some of them
-(``doc_id, quality, toxic``), ``benchmark`` lists evaluation items (``item_id, text``) and
-``embeddings`` holds vectors (``vec_id, embedding``). Tokenizer files are read from the folder in
+(``doc_id, quality, toxic``), ``benchmark`` lists evaluation items (``item_id, text``),
+``embeddings`` holds vectors (``vec_id, embedding``) and ``pages`` the addresses of web pages
+(``page_id, url``). Tokenizer files are read from the folder in
 the environment variable TOKENIZER_DIR.
 """
 
@@ -21,9 +22,14 @@ from nutrilake.llm.simhash_dedup import group_near_duplicates
 from nutrilake.llm.substring_dedup import remove_repeats
 from nutrilake.llm.token_counts import count_tokens
 from nutrilake.llm.toxicity import fit_toxicity, score_toxicity
+from nutrilake.llm.url_filter import ALLOW, BLOCK, filter_urls
 from nutrilake.llm.vector_search import nearest_vectors
 from nutrilake.sources.tables import read_table
 
+#: Which sites and sections of sites to take pages from: host, beginning of the path, verdict.
+PAGE_RULES = [("org", "/", ALLOW), ("example.org", "/es/", BLOCK), ("example.org", "/en/1", BLOCK),
+              ("com", "/fr/", ALLOW), ("com", "/de/", BLOCK)]
+
 
 def fold(folds: int) -> Column:
     """A repeatable fold of each document, by its id."""
@@ -89,3 +95,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used by its address, and the rule that says so."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "url_filter.*")
