@@ -35,8 +35,8 @@ def member_profile_history(spark: SparkSession, folder: str) -> DataFrame:
     return LayerStore.of(spark, folder).overwrite(versions, "staging", "client_history")
 
 
-def adherence(daily: DataFrame, exports: DataFrame) -> DataFrame:
-    """Each client-day (``user_id, date, daily_calories``) against the target of the profile in force.
+def targets_in_force(days: DataFrame, exports: DataFrame) -> DataFrame:
+    """``days`` (``user_id, date`` and more) with ``export_no``, ``goal`` and ``daily_calorie_target`` of the profile in force.
 
     That is the client's highest-numbered export up to the end of the day.
     A day joins only its own client's exports, a handful, and is reduced to one row again.
@@ -44,10 +44,14 @@ def adherence(daily: DataFrame, exports: DataFrame) -> DataFrame:
     profiles = cleaning.clean_clients(exports).select(
         F.col("user_id").alias("_user"), F.to_date("exported_at").alias("_from"),
         "export_no", "goal", "daily_calorie_target")
-    days = daily.join(profiles, (F.col("user_id") == F.col("_user")) & (F.col("_from") <= F.col("date")), "left")
+    found = days.join(profiles, (F.col("user_id") == F.col("_user")) & (F.col("_from") <= F.col("date")), "left")
     held = F.max_by(F.struct("export_no", "goal", "daily_calorie_target"), "export_no")
-    out = days.groupBy("user_id", "date", "daily_calories").agg(held.alias("_p")).select(
-        "user_id", "date", "daily_calories", "_p.*")
+    return found.groupBy(*days.columns).agg(held.alias("_p")).select(*days.columns, "_p.*")
+
+
+def adherence(daily: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each client-day (``user_id, date, daily_calories``) against the target of the profile in force."""
+    out = targets_in_force(daily, exports)
     target = F.col("daily_calorie_target")
     delta = F.col("calorie_delta")
     return (out.withColumn("calorie_delta", round_half_away(F.col("daily_calories") - target, 1))

@@ -46,6 +46,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, the same in every session (see :func:`checkpoint_root`).
+
+    Spark gives each session a folder of its own inside it, which a later session would not find.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if configured or not own:
+        return (configured or default_root(spark) + "/_checkpoints").rstrip("/")
+    return own.rstrip("/").rsplit("/", 1)[0]
+
+
+def committed_folders(spark: SparkSession, path: str, finished: bool = True) -> list[str]:
+    """Names of the folders ``v...`` under ``path`` in order; those whose write was not finished only on request."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(folder)]
+    return sorted(p.getName() for p in paths if p.getName().startswith("v")
+                  and (not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on the session's file system."""
     jvm = spark.sparkContext._jvm
@@ -108,14 +132,7 @@ class LayerStore:
 
     def versions(self, layer: str, name: str, committed: bool = True) -> list[str]:
         """Names of the table's versions, oldest first; those whose write was not finished only on request."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        paths = [status.getPath() for status in fs.listStatus(folder)]
-        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        return sorted(p.getName() for p in paths
-                      if p.getName().startswith("v") and (not committed or fs.exists(marker(p, "_SUCCESS"))))
+        return committed_folders(self.spark, self.path(layer, name), finished=committed)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest committed version of the table."""

@@ -1,19 +1,19 @@
 """Continuous cleaning of an arriving food log.
 
 A file stream delivers arriving log rows; ``foreachBatch`` merges each
-micro-batch into three tables partitioned by (date, client bucket).  A meal
+micro-batch into tables partitioned by (date, client bucket).  A meal
 key (user_id, timestamp text, food_item) always falls in one such
 partition, and so does every client-day, so the staging partitions a batch
 touches hold everything needed to decide its keys: the merge keeps, per
 key, the row with the smallest log id among the stored and the arriving
 rows (a repeat that arrived before its original is replaced by it).  The
-client-day totals and per-partition hourly counts of exactly those
-partitions are then recomputed from the merged rows.
+other tables' rows of exactly those partitions are then made anew from the
+merged ones.
 
 The staging table is the stream's only state, so nothing grows in a state
 store however late rows arrive.  Nothing is incremented in place: a
-micro-batch replayed after a failure rewrites the same partitions with the
-same rows.
+micro-batch replayed after a failure starts from the tables as they were
+before it.
 
 Rows may arrive in any order and in any number of batches; the tables equal
 the batch cleaning of everything that has arrived.
@@ -21,20 +21,24 @@ the batch cleaning of everything that has arrived.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.functions.numeric import micro_to_double
 from nutrilake.operators import cleaning, contracts, reports
+from nutrilake.operators.crossings import first_crossings
 from nutrilake.operators.insights import clean_label
-from nutrilake.sources.layers import LayerStore, checkpoint_root, table_files
-from nutrilake.streaming.tables import BUCKET, PartitionedTable, bucket_of, source_tag, stream_checkpoint
+from nutrilake.plans.profiles import targets_in_force
+from nutrilake.sources.layers import LayerStore, table_files
+from nutrilake.sources.partitions import PartitionStore
+from nutrilake.sources.tables import read_table
+from nutrilake.streaming.tables import BUCKET, bucket_of, run_stream, stream_home
 
 LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in contracts.LOG_CONTRACT.items())
 KEYS = list(cleaning.DEDUP_KEYS)
 PARTITIONING = {"date": "date", BUCKET: "int"}
-PARTS = list(PARTITIONING)
-
 
 def log_stream(spark: SparkSession, folder: str, pattern: str = "meal_entries.parquet") -> DataFrame:
     """Parquet files of food-log rows landing in ``folder`` (names matching ``pattern``)."""
@@ -47,86 +51,81 @@ def log_stream(spark: SparkSession, folder: str, pattern: str = "meal_entries.pa
 BUCKETS_SETTING = "spark.nutrilake.streamBuckets"
 
 
-class MealTables:
-    """The stream-maintained staging log, client-day totals and hourly counts."""
+def staged(rows: DataFrame, buckets: int) -> DataFrame:
+    """Arriving rows, cleaned one by one, with the calories as logged and the client's bucket."""
+    clean = cleaning.clean_rows(rows.withColumn("logged_calories", F.col("calories")))
+    return clean.withColumn(BUCKET, bucket_of(F.col("user_id"), buckets))
+
+
+def daily_part(log: DataFrame) -> DataFrame:
+    return reports.daily_sums(log, scope=(BUCKET,))
+
+
+def hourly_part(log: DataFrame) -> DataFrame:
+    day = F.col("date")
+    start = F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.col("hour"), F.lit(0), F.lit(0))
+    return (log.filter(F.col("timestamp").isNotNull())
+               .groupBy("date", BUCKET, start.alias("window_start"), clean_label(F.col("meal_type")).alias("meal_type"))
+               .agg(F.count(F.lit(1)).alias("entries")))
+
 
-    def __init__(self, store: LayerStore, buckets: int | None = None, suffix: str = ""):
-        self.store = store
-        self.buckets = buckets or int(store.spark.conf.get(BUCKETS_SETTING, "2"))
-        self.log = PartitionedTable(store, "staging", f"foodlog_stream{suffix}", PARTITIONING)
-        self.daily = PartitionedTable(store, "analytics", f"daily_intake_stream{suffix}", PARTITIONING)
-        self.hourly = PartitionedTable(store, "analytics", f"hourly_entries_stream{suffix}", PARTITIONING)
+class MealTables:
+    """The stream-maintained staging log and the tables made from it, by default client-day totals
+    and hourly counts."""
+
+    def __init__(self, store: LayerStore, buckets: int | None = None,
+                 derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
+        spark = store.spark
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "2"))
+        self.derived = derived or {"daily": daily_part, "hourly": hourly_part}
+        log = staged(spark.createDataFrame([], LOG_SCHEMA), self.buckets)
+        schemas = {"log": log.schema} | {name: make(log).schema for name, make in self.derived.items()}
+        self.tables = PartitionStore(spark, f"{store.root}/meals", PARTITIONING, schemas)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checkpoint_root(spark)
-        fresh = cleaning.clean_rows(batch.withColumn("logged_calories", F.col("calories")))
-        fresh = fresh.withColumn(BUCKET, bucket_of(F.col("user_id"), self.buckets)).persist()
+        fresh = staged(batch, self.buckets).persist()
         try:
-            pairs = [tuple(r) for r in fresh.select(*PARTS).distinct().collect()]
-            if not pairs:
-                return
-            touched = spark.createDataFrame(pairs, "date date, _bucket int")
-            values = {"date": sorted({p[0] for p in pairs}, key=lambda d: (d is None, d)),
-                      BUCKET: sorted({p[1] for p in pairs})}
-            old = self.log.read_partitions(touched, values)
-            candidates = fresh if old is None else old.unionByName(fresh)
-            merged = cleaning.dedup_keep_first(candidates, KEYS, "log_id").checkpoint(eager=True)
-            daily = reports.daily_sums(merged, scope=(BUCKET,))
-            day = F.col("date")
-            start = F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.col("hour"), F.lit(0), F.lit(0))
-            hourly = (merged.filter(F.col("timestamp").isNotNull())
-                            .groupBy(*PARTS, start.alias("window_start"),
-                                     clean_label(F.col("meal_type")).alias("meal_type"))
-                            .agg(F.count(F.lit(1)).alias("entries")))
-            self.log.replace_partitions(merged)
-            self.daily.replace_partitions(daily)
-            self.hourly.replace_partitions(hourly)
+            touched = [r[0] for r in fresh.select(self.tables.key()).distinct().collect()]
+            if touched:
+                candidates = self.tables.read("log", touched, before=batch_id).unionByName(fresh)
+                merged = cleaning.dedup_keep_first(candidates, KEYS, "log_id")
+                self.tables.change(batch_id, "log", merged, fresh, derived=self.derived)
         finally:
             fresh.unpersist()
 
     def clean_log(self) -> DataFrame:
-        return self.log.read().select(*cleaning.CLEAN_LOG_COLUMNS)
+        return self.tables.read("log").select(*cleaning.CLEAN_LOG_COLUMNS)
 
     def alerts(self) -> DataFrame:
-        rows = self.log.read().filter(F.col("macro_mismatch"))
+        rows = self.tables.read("log").filter(F.col("macro_mismatch"))
         return rows.select("log_id", "user_id", "timestamp", "logged_calories", "calories_from_macros",
                            (F.col("logged_calories") - F.col("calories_from_macros")).alias("difference"))
 
     def daily_totals(self) -> DataFrame:
         names = {"calories": "daily_calories", "protein_g": "daily_protein_g",
                  "carbs_g": "daily_carbs_g", "fat_g": "daily_fat_g"}
-        return self.daily.read().select(
+        return self.tables.read("daily").select(
             "user_id", "date", "entries", "flagged_entries",
             *[micro_to_double(F.col(f"_sum_{m}")).alias(n) for m, n in names.items()])
 
     def hourly_counts(self) -> DataFrame:
-        h = self.hourly.read().groupBy("window_start", "meal_type").agg(F.sum("entries").alias("entries"))
+        h = self.tables.read("hourly").groupBy("window_start", "meal_type").agg(F.sum("entries").alias("entries"))
         return h.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                         "meal_type", "entries")
 
 
-def run_meal_stream(spark: SparkSession, source: DataFrame, tables: MealTables, checkpoint: str) -> None:
-    """Process everything available on ``source`` into ``tables`` and stop."""
-    query = (source.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(tables.apply).trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def stream_folder(spark: SparkSession, folder: str, pattern: str | None = None,
-                  store: LayerStore | None = None) -> MealTables:
+def stream_folder(spark: SparkSession, folder: str, pattern: str | None = None, store: LayerStore | None = None,
+                  name: str = "meals", derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> MealTables:
     """Run the log stream over the files of ``folder`` matching ``pattern`` and return its tables.
 
     Without a pattern, ``folder`` is a table folder and its ``meal_entries``
-    table is the landing place.  The tables and the checkpoint are named
-    for the source, so streams over different landing places never mix.
+    table is the landing place.
     """
-    store = store or LayerStore(spark)
     if pattern is None:
         folder, pattern = table_files(spark, folder, "meal_entries")
-    identity = (folder, pattern, store.root)
-    tables = MealTables(store, suffix=f"__{source_tag(*identity)}")
-    run_meal_stream(spark, log_stream(spark, folder, pattern), tables, stream_checkpoint(spark, "meals", *identity))
+    home = stream_home(spark, name, folder, pattern, store=store)
+    tables = MealTables(home, derived=derived)
+    run_stream(log_stream(spark, folder, pattern), tables.apply, home)
     return tables
 
 
@@ -148,3 +147,19 @@ def stream_mismatch_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Entries per one-hour event-time window and meal type, kept by the stream."""
     return stream_folder(spark, folder).hourly_counts()
+
+
+def stream_target_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and day the entry at which the day's intake passed the calorie target in force."""
+    exports = read_table(spark, folder, "profile_exports")
+    return target_crossings(spark, exports, folder)
+
+
+def target_crossings(spark: SparkSession, exports: DataFrame, folder: str, pattern: str | None = None,
+                     store: LayerStore | None = None) -> DataFrame:
+    """Target crossings kept by a stream over the log files of ``folder``, for the profiles in ``exports``."""
+    def crossings_part(log: DataFrame) -> DataFrame:
+        return first_crossings(log, lambda days: targets_in_force(days, exports), (BUCKET,))
+
+    tables = stream_folder(spark, folder, pattern, store, "target-crossings", {"crossings": crossings_part}).tables
+    return tables.read("crossings").select("user_id", "date", "log_id", "timestamp", "running_calories", "daily_calorie_target")

@@ -1,74 +1,34 @@
-"""Partitioned Parquet tables that a stream rewrites partition by partition.
-
-A micro-batch touches few partitions; only those are read, recomputed and
-written back with dynamic partition overwrite, so the cost of a batch
-follows its own size rather than the table's, and a replayed batch
-rewrites the same partitions with the same rows.
-"""
+"""The folder of a stream, which holds its tables and its checkpoint."""
 
 from __future__ import annotations
 
 import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.sources.layers import LayerStore, checkpoint_root, is_directory
+from nutrilake.sources.layers import LayerStore, shared_root
 
 BUCKET = "_bucket"
 
 
-def source_tag(*identity: str) -> str:
-    """Short stable tag of a source (folder, pattern, target), used to name its tables."""
-    return hashlib.sha1("|".join(identity).encode()).hexdigest()[:12]
+def stream_home(spark: SparkSession, name: str, *source: str, store: LayerStore | None = None) -> LayerStore:
+    """The store of stream ``name`` over ``source`` (folder and pattern), in ``store`` or the cluster's checkpoint folder.
+
+    What a stream has read and what it made of it lie in one folder, so a new session goes on
+    where the last one stopped, and sessions with other checkpoint folders share nothing with it.
+    """
+    root = store.root if store else shared_root(spark)
+    tag = hashlib.sha1("|".join(source).encode()).hexdigest()[:12]
+    return LayerStore(spark, f"{root}/streams/{name}-{tag}")
 
 
-def stream_checkpoint(spark: SparkSession, name: str, *identity: str) -> str:
-    """Checkpoint folder of a stream, distinct per source and target."""
-    return f"{checkpoint_root(spark)}/streams/{name}-{source_tag(*identity)}"
+def run_stream(source: DataFrame, apply, home: LayerStore) -> None:
+    """Pass everything that ``source`` holds and the stream has not read yet to ``apply``, batch by batch."""
+    query = (source.writeStream.option("checkpointLocation", f"{home.root}/checkpoint")
+             .foreachBatch(apply).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-class PartitionedTable:
-    """A Parquet table partitioned by ``partitions`` columns."""
-
-    def __init__(self, store: LayerStore, layer: str, name: str, partitions: dict[str, str]):
-        self.store, self.layer, self.name = store, layer, name
-        self.types = dict(partitions)
-        self.partitions = list(partitions)
-        self.path = store.path(layer, name)
-
-    def read(self) -> DataFrame | None:
-        """The table, partition columns typed as declared (an all-null partition value reads as text)."""
-        if not is_directory(self.store.spark, self.path):
-            return None
-        df = self.store.spark.read.parquet(self.path)
-        for col, type_name in self.types.items():
-            df = df.withColumn(col, F.col(col).cast(type_name))
-        return df
-
-    def read_partitions(self, touched: DataFrame, values: dict[str, list]) -> DataFrame | None:
-        """Rows of the ``touched`` partitions (pruned by ``values``, then matched exactly)."""
-        df = self.read()
-        if df is None:
-            return None
-        for col, vals in values.items():
-            known = [v for v in vals if v is not None]
-            cond = F.col(col).isin(known) if known else F.lit(False)
-            if any(v is None for v in vals):
-                cond = cond | F.col(col).isNull()
-            df = df.filter(cond)
-        on = [df[c].eqNullSafe(touched[c]) for c in self.partitions]
-        return df.join(F.broadcast(touched), on, "left_semi")
-
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Write ``df`` over exactly the partitions it holds, one file set per partition.
-
-        Rows are first clustered by the partition columns, so each partition
-        is written by one task instead of a small file from every task.
-        """
-        clustered = df.repartition(*[F.col(c) for c in self.partitions])
-        (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(*self.partitions).parquet(self.path))

@@ -2,10 +2,11 @@
 
 The source delivers upload lines (``file_name, line_no, line,
 received_at``) as Parquet files land.  An upload may span several of them,
-in any order: arrived lines are kept, an upload is read from all its lines
-so far, and lines wait until their upload's header is there.  Every
-micro-batch is checked upload by upload, those missing a required column
-are recorded in a ledger and skipped, and the rest is applied:
+in any order: arrived lines are kept by kind and week, an upload is read from
+all its lines so far, and lines wait until their upload's header is there.
+A second table holds one row per upload with the check of its header, so a
+micro-batch reads the lines of the weeks it touches and of no others.
+Uploads missing a required column are reported and skipped, the rest is applied:
 
 * :func:`stream_member_upserts` merges each clients snapshot into the
   current client table, keyed by user_id (latest arrival wins);
@@ -14,9 +15,8 @@ are recorded in a ledger and skipped, and the rest is applied:
   whose log arrived last is run last, and again when its clients file lands
   later, so its results are the ones that stay.
 
-The ledger and the seen-lines table are partitioned by batch id and written
-with dynamic partition overwrite, so a replayed batch rewrites its own
-partition instead of appending twice.
+Lines, checks and results lie in the stream's own folder beside its
+checkpoint, so a new session goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -25,15 +25,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nutrilake.plans.uploads import UploadBatch, run_week, upsert_profiles
 from nutrilake.sources import uploads
 from nutrilake.sources.layers import LayerStore, table_files
-from nutrilake.streaming.tables import source_tag, stream_checkpoint
+from nutrilake.sources.partitions import PartitionStore
+from nutrilake.streaming.tables import run_stream, stream_home
 
 log = logging.getLogger("nutrilake")
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
+# Skipped uploads that a micro-batch names in the log; the table ``files`` lists them all.
+REPORTED = 20
 
 
 def upload_stream(spark: SparkSession, folder: str, pattern: str = "upload_lines.parquet") -> DataFrame:
@@ -43,70 +47,70 @@ def upload_stream(spark: SparkSession, folder: str, pattern: str = "upload_lines
             .option("maxFileAge", "36500d").parquet(folder))
 
 
-def _record(store: LayerStore, name: str, check: DataFrame, batch_id: int, action: F.Column) -> None:
-    rows = check.select("file_name", "kind", "week_start", "received_at", "accepted", "missing_columns",
-                        action.alias("action"), F.lit(batch_id).alias("batch_id"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(store.path("raw", name)))
-    for r in check.filter(~F.col("accepted") & F.col("kind").isNotNull()).collect():
-        log.warning("skipped %s: missing %s", r.file_name, ", ".join(r.missing_columns))
+class ArrivedUploads:
+    """All lines that arrived so far and the header check of each upload, by kind and week."""
 
+    def __init__(self, store: LayerStore):
+        lines = self.placed(store.spark.createDataFrame([], LINES_SCHEMA))
+        schemas: dict[str, StructType] = {"lines": lines.schema, "files": uploads.header_check(lines).schema}
+        self.tables = PartitionStore(store.spark, f"{store.root}/uploads", {"kind": "string", "week_start": "date"}, schemas)
 
-def _keep_lines(batch: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, DataFrame]:
-    """Store the lines of a micro-batch; return all lines so far, and those of the uploads it touches."""
-    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    seen = batch.sparkSession.read.schema(f"{LINES_SCHEMA}, batch_id bigint").parquet(path).drop("batch_id")
-    return seen, seen.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+    @staticmethod
+    def placed(lines: DataFrame) -> DataFrame:
+        name = F.col("file_name")
+        return lines.withColumn("kind", uploads.kind_of(name)).withColumn("week_start", uploads.week_of(name))
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the lines of a micro-batch; the checks of the uploads it touches, as far as their headers arrived."""
+        placed = self.placed(batch)
+        self.tables.change(batch_id, "lines", placed, placed, extend=True, derived={"files": uploads.header_check})
+        arrived = self.tables.read("files").join(batch.select("file_name").distinct(), "file_name", "left_semi").persist()
+        skipped = arrived.filter(~F.col("accepted") & F.col("kind").isNotNull())
+        for r in skipped.select("file_name", "missing_columns").limit(REPORTED).collect():
+            log.warning("skipped %s: missing %s", r.file_name, ", ".join(r.missing_columns))
+        return arrived
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """All lines so far of the accepted uploads in ``files``, read from their weeks only."""
+        accepted = files.filter("accepted")
+        places = [r[0] for r in accepted.select(self.tables.key()).distinct().collect()]
+        return self.tables.read("lines", places).join(accepted.select("file_name"), "file_name", "left_semi")
 
 
 class MemberUpserts:
     def __init__(self, store: LayerStore, table: str = "clients_current"):
-        self.store, self.table = store, table
-        self.seen_path = store.path("raw", f"{table}_lines_seen")
+        self.store, self.table, self.uploads = store, table, ArrivedUploads(store)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clients_lines = batch.filter(F.col("file_name").contains(uploads.KIND_MARKS["clients"]))
-        _, touched = _keep_lines(clients_lines, batch_id, self.seen_path)
-        ub = UploadBatch(batch.sparkSession, lines=touched)
-        _record(self.store, f"{self.table}_ledger", ub.check, batch_id,
-                F.when(F.col("accepted"), F.lit("upserted")).otherwise(F.lit("skipped")))
-        upsert_profiles(self.store, ub.clients, self.table)
+        arrived = self.uploads.add(batch.filter(F.col("file_name").contains(uploads.KIND_MARKS["clients"])), batch_id)
+        upsert_profiles(self.store, UploadBatch(self.store.spark, lines=self.uploads.lines(arrived)).clients, self.table)
+        arrived.unpersist()
 
 
 def stream_member_upserts(spark: SparkSession, folder: str, pattern: str | None = None,
                           store: LayerStore | None = None) -> DataFrame:
     """Keep the current client table up to date from arriving clients snapshots; return it."""
-    store = store or LayerStore(spark)
     if pattern is None:
         folder, pattern = table_files(spark, folder, "upload_lines")
-    identity = (folder, pattern, store.root)
-    sink = MemberUpserts(store, f"clients_current_stream__{source_tag(*identity)}")
-    query = (upload_stream(spark, folder, pattern).writeStream
-             .option("checkpointLocation", stream_checkpoint(spark, "member-upserts", *identity))
-             .foreachBatch(sink.apply).trigger(availableNow=True).start())
-    query.awaitTermination()
+    home = stream_home(spark, "member-upserts", folder, pattern, store=store)
+    sink = MemberUpserts(home)
+    run_stream(upload_stream(spark, folder, pattern), sink.apply, home)
     cols = ["user_id", "age", "gender", "weight_kg", "height_cm", "goal", "activity_level", "join_date",
             "source_file", "received_at"]
-    return store.read("staging", sink.table).select(*cols)
+    return home.read("staging", sink.table).select(*cols)
 
 
 class WeeklyUploads:
     def __init__(self, store: LayerStore):
-        self.store = store
-        self.seen_path = store.path("raw", "upload_lines_seen")
+        self.store, self.uploads = store, ArrivedUploads(store)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen, touched = _keep_lines(batch, batch_id, self.seen_path)
-        check = uploads.header_check(touched)
-        _record(self.store, "upload_ledger", check, batch_id,
-                F.when(~F.col("accepted"), F.lit("skipped")).when(F.col("kind") == "foodlog", F.lit("ran week"))
-                 .otherwise(F.lit("seen")))
-        for week in self.weeks_to_run(uploads.header_check(seen), check):
-            present = seen.filter(F.col("file_name").contains(f"_{week}"))
-            accepted = uploads.header_check(present).filter(F.col("accepted")).select("file_name")
-            run_week(spark, UploadBatch(spark, lines=present.join(accepted, "file_name", "left_semi")), week, self.store)
+        arrived = self.uploads.add(batch, batch_id)
+        seen = self.uploads.tables.read("files")
+        for week in self.weeks_to_run(seen, arrived):
+            lines = self.uploads.lines(seen.filter(F.col("week_start") == F.lit(week).cast("date")))
+            run_week(self.store.spark, UploadBatch(self.store.spark, lines=lines), week, self.store)
+        arrived.unpersist()
 
     @staticmethod
     def weeks_to_run(seen: DataFrame, arrived: DataFrame) -> list[str]:
@@ -130,15 +134,8 @@ class WeeklyUploads:
 def stream_weekly_uploads(spark: SparkSession, folder: str, pattern: str | None = None,
                           store: LayerStore | None = None) -> DataFrame:
     """Run the weekly batch as food-log files arrive; return the latest published report."""
-    store = store or LayerStore(spark)
     if pattern is None:
         folder, pattern = table_files(spark, folder, "upload_lines")
-    identity = (folder, pattern, store.root)
-    # The stream owns its six layer tables: a store of its own per landing place.
-    store = LayerStore(spark, f"{store.root}/streams/weekly-uploads-{source_tag(*identity)}")
-    sink = WeeklyUploads(store)
-    query = (upload_stream(spark, folder, pattern).writeStream
-             .option("checkpointLocation", stream_checkpoint(spark, "weekly-uploads", *identity))
-             .foreachBatch(sink.apply).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return store.read("analytics", "weekly_nutrition")
+    home = stream_home(spark, "weekly-uploads", folder, pattern, store=store)
+    run_stream(upload_stream(spark, folder, pattern), WeeklyUploads(home).apply, home)
+    return home.read("analytics", "weekly_nutrition")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +127,83 @@ def test_hourly_windows_ignore_the_session_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(window) == ("2024-03-10 02:00:00", "2024-03-10 03:00:00")
+
+
+SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from nutrilake.streaming import meals, uploads
+folder, root, checkpoints = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.sql.warehouse.dir", root + "/warehouse").config("spark.checkpoint.dir", checkpoints).getOrCreate())
+rows = meals.stream_meal_dedup(spark, folder).count(), uploads.stream_member_upserts(spark, folder).count()
+print("rows", *rows)
+"""
+
+
+def _sessions(*arguments):
+    running = [subprocess.Popen([sys.executable, "-c", SESSION, *args], stdout=subprocess.PIPE, text=True,
+                                env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}) for args in arguments]
+    out = [process.communicate(timeout=300)[0] for process in running]
+    assert all(process.returncode == 0 for process in running)
+    return [[int(n) for n in text.split("rows")[-1].split()] for text in out]
+
+
+def test_new_sessions_resume_and_others_do_not_interfere(sf0001, scratch):
+    def changes(name):
+        return {path: os.listdir(path) for path in glob.glob(f"{scratch}/{name}/streams/*/*/state")}
+
+    first, other = _sessions((sf0001, scratch, f"{scratch}/a"), (sf0001, scratch, f"{scratch}/b"))
+    assert first == other and min(first) > 0
+    before = changes("a")
+    assert len(before) == 2
+    assert _sessions((sf0001, scratch, f"{scratch}/a")) == [first]
+    assert changes("a") == before                    # nothing was read again
+
+
+def test_one_busy_day_is_written_by_many_tasks(spark, scratch):
+    settings = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {name: spark.conf.get(name) for name in settings}
+    for name in settings:
+        spark.conf.set(name, "64k")
+    try:
+        tables = meals.MealTables(LayerStore(spark, scratch), buckets=1)
+        # Made up for the test: one client who logs 30,000 meals on one day.
+        busy = spark.range(30_000).select(
+            F.format_string("L%06d", "id").alias("log_id"), F.lit("U1").alias("user_id"),
+            F.date_format(F.timestamp_seconds(F.lit(1_704_100_000) + F.col("id") % 20_000), "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+            F.lit("lunch").alias("meal_type"), F.sha2(F.col("id").cast("string"), 256).alias("food_item"),
+            *[F.lit(1.0).alias(c) for c in ("calories", "protein_g", "carbs_g", "fat_g")])
+        tables.apply(busy, 0)
+        files = tables.tables.read("log").select(F.input_file_name()).distinct().count()
+    finally:
+        for name in settings:
+            spark.conf.set(name, before[name])
+    assert files > 4
+    assert tables.clean_log().count() == 30_000
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_target_crossings_follow_late_entries(spark, scratch, order):
+    # Made up for the test: two profiles with known targets, an entry that arrives late, equal times and a refund.
+    exports = spark.createDataFrame(
+        [(1, "2023-12-01 00:00:00", False, "U1", 30, "male", 80.0, 180.0, "maintenance", "moderate", "2023-01-01"),
+         (2, "2024-01-02 09:00:00", False, "U1", 30, "male", 80.0, 180.0, "weight_loss", "sedentary", "2023-01-01")],
+        "export_no long, exported_at string, closed boolean, user_id string, age long, gender string, weight_kg double, "
+        "height_cm double, goal string, activity_level string, join_date string").withColumn(
+            "exported_at", F.col("exported_at").cast("timestamp_ntz"))
+
+    def meal(log_id, user, time, kcal):
+        return log_id, user, time, "lunch", log_id, kcal, 0.0, kcal / 4, 0.0
+
+    batches = [[meal("L1", "U1", "2024-01-01 08:00:00", 2800.0), meal("L4", "U1", "2024-01-01 20:00:00", 100.0),
+                meal("L5", "U1", "2024-01-02 08:00:00", 1000.0), meal("L7", "U1", "2024-01-02 08:00:10", 725.0),
+                meal("L9", "U2", "2024-01-02 08:00:00", 9000.0)],
+               [meal("L3", "U1", "2024-01-01 12:00:00", 74.0), meal("L6", "U1", "2024-01-02 08:00:10", -1.0),
+                meal("L8", "U1", None, 5000.0)]]
+    store = LayerStore(spark, scratch)
+    for n in order:
+        _land(spark, f"{scratch}/landing", batches[n], f"b{n}")
+        found = meals.target_crossings(spark, exports, f"{scratch}/landing", "*.parquet", store)
+    rows = {str(r.date): (r.log_id, r.running_calories, r.daily_calorie_target) for r in found.collect()}
+    assert rows == {"2024-01-01": ("L3", 2874.0, 2873)}       # the second day ends exactly at its target, 1724
