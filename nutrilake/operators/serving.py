@@ -29,6 +29,40 @@ def report_page(report: DataFrame, page_size: int = 100, page_offset: int = 0) -
     return page.select(pos.cast("bigint").alias("position"), *report.columns)
 
 
+def file_positions(store, name: str) -> DataFrame:
+    """Per file of the sorted table ``analytics.name`` the rows ``before`` it and its own ``rows``, stored with the table's version.
+
+    Files in name order hold ascending rows, so the rows of all earlier files come before a file's own.
+    """
+    version, index = store.versions("analytics", name)[-1], f"{name}_positions"
+    if store.exists("analytics", index):
+        known = store.read("analytics", index).filter(F.col("version") == version)
+        if not known.isEmpty():
+            return known
+    counts = store.read("analytics", name).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+    in_order = Window.orderBy("file")
+    return store.overwrite(counts.select(F.lit(version).alias("version"), "file", "rows",
+                                         (F.sum("rows").over(in_order) - F.col("rows")).alias("before")), "analytics", index)
+
+
+def stored_page(store, name: str, page_size: int = 100, page_offset: int = 0) -> DataFrame:
+    """:func:`report_page` of the table ``analytics.name``, stored sorted by user_id, from the files that hold the page.
+
+    Equal user ids lie in one file, so the order within the files completes the order of the table.
+    """
+    index = file_positions(store, name)
+    held = (F.col("before") < page_offset + page_size) & (F.col("before") + F.col("rows") > page_offset)
+    files = index.filter(held).orderBy("file").collect()
+    table = store.read("analytics", name)
+    if not files:
+        return report_page(table.limit(0), page_size)
+    folder = f"{store.path('analytics', name)}/{files[0].version}"
+    rows = store.spark.read.schema(table.schema).parquet(*[f"{folder}/{f.file}" for f in files])
+    before = files[0].before
+    page = report_page(rows, page_size, page_offset - before)
+    return page.withColumn("position", F.col("position") + before)
+
+
 def read_insights(store) -> DataFrame:
     """The stored per-goal summary table, unchanged, ordered by goal (nulls last)."""
     return sort_rows(store.read("analytics", "company_insights"), "goal")

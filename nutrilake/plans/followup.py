@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nutrilake.operators import cleaning, reports, targets
 from nutrilake.plans.uploads import WEEK, UploadBatch, reports_by_week
 from nutrilake.sources.layers import LayerStore
+from nutrilake.sources.partitions import PartitionStore
 
 log = logging.getLogger("nutrilake")
 
@@ -68,29 +69,68 @@ def restated_log(clean: DataFrame) -> DataFrame:
     return clean.withColumn("week_start", F.coalesce(monday, F.col("week_start")))
 
 
-def restate_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Count late-synced entries in the week they belong to; per client and week whose result changes, both results.
+class WeeklyReports:
+    """The stored reports of all uploaded weeks, one partition per week, of which single weeks can be replaced."""
+
+    def __init__(self, store: LayerStore, report: DataFrame):
+        schemas = {"reports": report.schema}
+        self.tables = PartitionStore(store.spark, f"{store.root}/weekly-reports", {"week_start": "date"}, schemas)
+
+    def read(self, weeks: list[str] | None = None) -> DataFrame:
+        return self.tables.read("reports", weeks)
+
+    def replace(self, report: DataFrame, weeks: DataFrame) -> None:
+        """Make ``report`` the rows of ``weeks``; all other weeks stay as they are."""
+        self.tables.change(self.tables.next_change(), "reports", report, weeks)
+
+
+def correct_reports(spark: SparkSession, folder: str) -> tuple[WeeklyReports, DataFrame]:
+    """Store every week's report from its own files, then correct it for entries that came with another week's.
 
-    The new reports of the weeks that changed replace the stored tables
-    ``analytics.weekly_nutrition_<week>``; those of other weeks stay.
+    The log is cleaned once. Only clients with an entry dated outside its file's week are
+    reported anew, in the weeks that such an entry leaves or joins, and only those weeks are
+    stored again. Returns the stored reports and, per client and week whose result changed, both results.
     """
     batch, store, stamp = UploadBatch(spark, folder), LayerStore.of(spark, folder), reports.batch_stamp()
-    clients = cleaning.clean_clients(batch.clients, scope=WEEK)
-    clean = cleaning.clean_log(batch.log, scope=WEEK)
-    restated = store.overwrite(reports.weekly_report(clients, restated_log(clean), stamp, WEEK, ARRIVAL),
-                               "staging", "restated_reports")
+    pair = ["user_id", *WEEK]
+    clients = store.overwrite(cleaning.clean_clients(batch.clients, scope=WEEK), "staging", "clients_all_weeks")
+    log_columns = [*pair, "date", "macro_mismatch", *reports.MEASURES]
+    clean = store.overwrite(cleaning.clean_log(batch.log, scope=WEEK).select(*log_columns), "staging", "foodlog_all_weeks")
+    report = reports.weekly_report(clients, clean, stamp, WEEK, ARRIVAL)
+    stored = WeeklyReports(store, report)
+    stored.replace(report, clients)
+
+    own = restated_log(clean.withColumn("_file_week", F.col("week_start")))
+    moved = own.filter(F.col("week_start") != F.col("_file_week"))
+    affected = moved.select(*pair).union(moved.select("user_id", "_file_week")).distinct()
+    affected = store.overwrite(clients.select(*pair).distinct().join(affected, pair, "left_semi"), "staging", "restated_clients")
+    anew = store.overwrite(reports.weekly_report(clients.join(affected, pair, "left_semi"),
+                                                 own.join(affected, pair, "left_semi"), stamp, WEEK, ARRIVAL),
+                           "staging", "restated_reports")
+    weeks = [r[0] for r in affected.select(stored.tables.key()).distinct().collect()]     # uploaded weeks at most
+    before = stored.read(weeks)
+    log.info("weeks corrected: %s", ", ".join(sorted(weeks)))
+    if weeks:
+        stored.replace(before.join(affected, pair, "left_anti").unionByName(anew), affected)
+    return stored, store.overwrite(changed_results(before.join(affected, pair, "left_semi"), anew), "analytics", "restatements")
+
+
+def changed_results(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per client and week whose calories, days or status differ between two reports: the values in both."""
     old, new = ([F.col(c).alias(f"{prefix}_{name}") for c, name in COMPARED.items()]
                 for prefix in ("reported", "restated"))
-    before = last_lines(reports.weekly_report(clients, clean, stamp, WEEK, ARRIVAL))
-    both = (before.select(F.col("user_id").alias("_user"), F.col("week_start").alias("_week"), *old)
-            .join(last_lines(restated).select("user_id", "week_start", *new),
-                  F.col("_user").eqNullSafe(F.col("user_id")) & (F.col("_week") == F.col("week_start"))))
+    both = last_lines(before).select("user_id", *WEEK, *old).join(
+        last_lines(after).select("user_id", *WEEK, *new), ["user_id", *WEEK])
     same = [F.col(f"reported_{name}").eqNullSafe(F.col(f"restated_{name}")) for name in COMPARED.values()]
     pairs = [f"{prefix}_{name}" for name in COMPARED.values() for prefix in ("reported", "restated")]
-    changes = store.overwrite(both.filter(~(same[0] & same[1] & same[2])).select("user_id", "week_start", *pairs),
-                              "analytics", "restatements")
-    for row in changes.select("week_start").distinct().collect():        # one row per uploaded week at most
-        week = restated.filter(F.col("week_start") == row.week_start).select(*reports.REPORT_COLUMNS)
-        store.overwrite(week, "analytics", f"weekly_nutrition_{row.week_start}", sort_by=["user_id"])
-        log.info("week %s restated", row.week_start)
-    return changes
+    return both.filter(~(same[0] & same[1] & same[2])).select("user_id", *WEEK, *pairs)
+
+
+def restate_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the stored weekly reports for late-synced entries; per client and week whose result changes, both results."""
+    return correct_reports(spark, folder)[1]
+
+
+def corrected_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored reports of all weeks after late-synced entries have corrected them."""
+    return correct_reports(spark, folder)[0].read().select(*WEEK, *reports.REPORT_COLUMNS)

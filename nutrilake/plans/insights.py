@@ -207,8 +207,9 @@ def member_report_lookup(spark: SparkSession, folder: str, user_id: str = "U0000
 
 
 def report_page(spark: SparkSession, folder: str, page_size: int = 100, page_offset: int = 0) -> DataFrame:
-    """One page of the published weekly report in a stable order."""
-    return serving.report_page(_published_report(spark, folder), page_size, page_offset)
+    """One page of the published weekly report in a stable order, read from the files that hold it."""
+    _published_report(spark, folder)
+    return serving.stored_page(LayerStore.of(spark, folder), "weekly_nutrition", page_size, page_offset)
 
 
 def read_goal_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,8 +136,25 @@ def test_restated_entries_count_in_their_own_week(spark, sf001):
         if now:
             assert (now.reported_calories, now.reported_days, now.reported_status) == (
                 r.weekly_calories, r.days_logged, r.goal_status)
-    for week in {week for _, week in changed}:
-        assert store.read("analytics", f"weekly_nutrition_{week}").count() > 0
+    corrected = last_rows(followup.WeeklyReports(store, uploads.reports_by_week(batch, carry=followup.ARRIVAL)).read())
+    assert set(corrected) == set(before)
+    for key, r in corrected.items():
+        now = changed.get(key)
+        assert (r.weekly_calories, r.days_logged, r.goal_status) == (
+            (now.restated_calories, now.restated_days, now.restated_status) if now
+            else (before[key].weekly_calories, before[key].days_logged, before[key].goal_status))
+
+
+def test_corrected_reports_equal_a_full_recomputation(spark, sf0001):
+    from nutrilake.operators import cleaning, reports
+    batch = uploads.UploadBatch(spark, sf0001)
+    full = reports.weekly_report(cleaning.clean_clients(batch.clients, scope=uploads.WEEK),
+                                 followup.restated_log(cleaning.clean_log(batch.log, scope=uploads.WEEK)), "", uploads.WEEK)
+    for _ in range(2):                                   # correcting twice changes nothing more
+        stored = followup.corrected_weekly_reports(spark, sf0001)
+        assert stored.columns == full.columns
+        assert sorted(map(repr, stored.drop("week_processed").collect())) == sorted(
+            map(repr, full.drop("week_processed").collect()))
 
 
 def test_profile_history_and_daily_targets(spark, sf001):
