@@ -4,7 +4,8 @@
 header checked before the write, columns bound by name per file, values
 cast to the contract with failures counted); ``run_week_from_files`` runs a
 whole week from a clients CSV path and a food-log CSV path to the six layer
-tables.
+tables; ``load_log_folder`` cleans a whole folder of food logs into the
+staging log.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.operators import contracts
+from nutrilake.operators import cleaning, contracts
 from nutrilake.plans.uploads import publish_week
 from nutrilake.sources import csv_files, uploads
 from nutrilake.sources.layers import LayerStore
@@ -51,3 +52,27 @@ def run_week_from_files(spark: SparkSession, clients_path: str | Sequence[str],
     clients = read_kind(spark, clients_path, "clients", strict=True)
     meals = read_kind(spark, log_path, "foodlog", strict=True)
     return publish_week(store, clients, meals, processed_at)
+
+
+def load_log_folder(spark: SparkSession, root: str, store: LayerStore) -> DataFrame:
+    """Clean all food-log CSV files under ``root`` together into ``staging.foodlog_clean``, with their ``source_file``.
+
+    Every file is checked before anything is written. One that lacks a required column or ends inside a
+    quoted field adds no rows; ``raw.rejected_files`` lists such files with the reason.
+    """
+    root = root.rstrip("/")
+    options = csv_files.FOLDER_OPTIONS
+    text, lacking = csv_files.scan_csv(spark, root, contracts.LOG_CONTRACT, options=options)
+    missing = spark.createDataFrame([(path, f"lacks {', '.join(sorted(names))}") for path, names in lacking],
+                                    "file_path string, reason string")
+    cut_off = csv_files.cut_off_files(spark, root, options).withColumn("reason", F.lit(csv_files.OPEN_QUOTE))
+
+    def under_root(path: str) -> F.Column:
+        return F.substring_index(F.col(path), f"{root.split(':', 1)[-1].lstrip('/')}/", -1)
+
+    reasons = missing.unionByName(cut_off).groupBy("file_path").agg(F.max("reason").alias("reason"))
+    rejected = store.overwrite(reasons.select(under_root("file_path").alias("source_file"), "reason"), "raw", "rejected_files")
+    log.warning("food logs rejected: %d, listed in raw.rejected_files", rejected.count())
+    accepted = text.withColumn("source_file", under_root("source_file")).join(rejected, "source_file", "left_anti")
+    clean = cleaning.clean_log(contracts.cast_to_contract(accepted, contracts.LOG_CONTRACT))
+    return store.overwrite(clean.select("source_file", *cleaning.CLEAN_LOG_COLUMNS), "staging", "foodlog_clean")

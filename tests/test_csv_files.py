@@ -79,3 +79,25 @@ def test_write_csv_round_trip(spark, scratch):
     from nutrilake.operators.serving import read_csv_report
     back = read_csv_report(spark, f"{scratch}/out", "k string, v string, n double")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_line_breaks_and_quoted_headers(spark, scratch):
+    # Made up for the test: records over several lines, quoted names and files that end too early.
+    header = '"log_id",user_id,"timestamp","meal_type",calories,protein_g,carbs_g,fat_g,"food_item"'
+    row = "{},U1,2024-01-01 08:00:00,lunch,400,20,50,10,{}"
+    files = {"a/good.csv": [header, row.format("L1", '"rice,'), "", '  and ""beans"""', "", row.format("L2", '5" wrap')],
+             "a/open.csv": [header, row.format("L3", "soup"), row.format("L4", '"stew'), "with, \"\"salt"],
+             "b/short.csv": ["log_id,user_id", "L5,U1"],
+             "b/turned.csv": [header, row.format("L6", '"one'), 'two"', row.format("L7", '"three'), "", 'four"']}
+    for name, lines in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/in/{name}"), exist_ok=True)
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+    store = LayerStore(spark, f"{scratch}/store")
+    found = FJ.load_log_folder(spark, f"{scratch}/in", store)
+    assert {r.log_id: (r.source_file, r.food_item) for r in found.collect()} == {
+        "L1": ("a/good.csv", 'rice,\n\n  and "beans"'), "L2": ("a/good.csv", '5" wrap'),
+        "L6": ("b/turned.csv", "one\ntwo"), "L7": ("b/turned.csv", "three\n\nfour")}
+    reasons = dict(map(tuple, store.read("raw", "rejected_files").collect()))
+    assert reasons == {"a/open.csv": csv_files.OPEN_QUOTE, "b/short.csv":
+                       "lacks calories, carbs_g, fat_g, food_item, meal_type, protein_g, timestamp"}
