@@ -12,6 +12,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from nutrilake.functions.numeric import round_half_away
 from nutrilake.operators import cleaning, contracts, reports
 from nutrilake.sources import tables, uploads
 from nutrilake.sources.layers import LAYERS, LayerStore, row_counts
+from nutrilake.sources.runs import Run
 
 log = logging.getLogger("nutrilake")
 
@@ -138,24 +140,25 @@ def upload_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-def publish_week(store: LayerStore, raw_clients: DataFrame, raw_log: DataFrame,
-                 processed_at: str | None = None) -> DataFrame:
+def publish_week(store: LayerStore, raw_clients: DataFrame, raw_log: DataFrame, processed_at: str | None = None,
+                 run: Run | None = None) -> DataFrame:
     """Write the six layer tables of one week from typed raw rows; rows written per table.
 
     Each table replaces its previous contents and each layer is built from
     the stored previous layer; both analytics tables carry one batch stamp.
+    Tables that ``run`` has written before are kept; without one all are written.
     """
     for layer in LAYERS:
         store.ensure_layer(layer)
-    raw_c = store.overwrite(raw_clients, "raw", "clients")
-    raw_l = store.overwrite(raw_log, "raw", "foodlog_week")
-    clients = store.overwrite(cleaning.clean_clients(raw_c), "staging", "clients_clean")
-    clean = store.overwrite(cleaning.clean_log(raw_l), "staging", "foodlog_clean")
-    stamp = processed_at or reports.batch_stamp()
-    report = store.overwrite(reports.weekly_report(clients, clean, stamp), "analytics", "weekly_nutrition",
-                             sort_by=["user_id"])
-    summary = store.overwrite(reports.compliance_summary(report, "goal", stamp), "analytics",
-                              "company_insights", sort_by=["goal"])
+    run = run or Run(store, uuid4().hex)
+    raw_c = run.table("raw", "clients", lambda: raw_clients)
+    raw_l = run.table("raw", "foodlog_week", lambda: raw_log)
+    clients = run.table("staging", "clients_clean", lambda: cleaning.clean_clients(raw_c))
+    clean = run.table("staging", "foodlog_clean", lambda: cleaning.clean_log(raw_l))
+    stamp = processed_at or reports.batch_stamp(run.started)
+    report = run.table("analytics", "weekly_nutrition", lambda: reports.weekly_report(clients, clean, stamp), ["user_id"])
+    summary = run.table("analytics", "company_insights", lambda: reports.compliance_summary(report, "goal", stamp), ["goal"])
+    run.finish()
     return row_counts({("raw", "clients"): raw_c, ("raw", "foodlog_week"): raw_l,
                        ("staging", "clients_clean"): clients, ("staging", "foodlog_clean"): clean,
                        ("analytics", "weekly_nutrition"): report,
@@ -167,7 +170,8 @@ def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: La
     """Run one week from uploads to six layer tables; return rows written per table.
 
     Every header of the week is checked before anything is written; a file
-    lacking a required column fails the run.
+    lacking a required column fails the run. A run over the same files that
+    was stopped goes on at its first unfinished table.
     """
     tag = f"_{week_start}"
     files = batch.check.filter(F.col("file_name").contains(tag) & F.col("kind").isNotNull())
@@ -176,8 +180,10 @@ def run_week(spark: SparkSession, batch: UploadBatch, week_start: str, store: La
         detail = "; ".join(f"{r.file_name} lacks {', '.join(r.missing_columns)}" for r in bad)
         raise contracts.ContractError(f"week {week_start} not run: {detail}")
     in_week = F.col("source_file").contains(tag)
+    content = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("file_name", "received_at").cast("decimal(38)"))).first()
+    key = hashlib.sha1(repr((week_start, processed_at, *content)).encode()).hexdigest()[:16]
     return publish_week(store, batch.clients.filter(in_week).select(*CLIENT_UPLOAD_COLUMNS),
-                        batch.log.filter(in_week).select(*LOG_UPLOAD_COLUMNS), processed_at)
+                        batch.log.filter(in_week).select(*LOG_UPLOAD_COLUMNS), processed_at, Run(store, f"{week_start}-{key}"))
 
 
 def batch_store(spark: SparkSession, folder: str) -> LayerStore:

@@ -122,13 +122,20 @@ class LayerStore:
         With ``sort_by`` the rows are range-partitioned and sorted (nulls
         last) so that part files in name order hold ascending rows.
         """
+        return self.read_version(layer, name, self.add_version(df, layer, name, sort_by))
+
+    def read_version(self, layer: str, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{version}")
+
+    def add_version(self, df: DataFrame, layer: str, name: str, sort_by: list[str] | None = None) -> str:
+        """Write ``df`` as the newest version of the table and return the version's name."""
         out = df
         if sort_by:
             out = out.orderBy(*[F.col(k).asc_nulls_last() for k in sort_by])
         number = max([int(v[1:9]) for v in self.versions(layer, name, committed=False)], default=0) + 1
-        version = f"{self.path(layer, name)}/v{number:08d}-{uuid4().hex[:8]}"
-        out.write.parquet(version)
-        return self.spark.read.parquet(version)
+        version = f"v{number:08d}-{uuid4().hex[:8]}"
+        out.write.parquet(f"{self.path(layer, name)}/{version}")
+        return version
 
     def versions(self, layer: str, name: str, committed: bool = True) -> list[str]:
         """Names of the table's versions, oldest first; those whose write was not finished only on request."""
@@ -139,7 +146,7 @@ class LayerStore:
         versions = self.versions(layer, name)
         if not versions:
             raise FileNotFoundError(f"table {layer}.{name} was never written under {self.root}")
-        return self.spark.read.parquet(f"{self.path(layer, name)}/{versions[-1]}")
+        return self.read_version(layer, name, versions[-1])
 
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.versions(layer, name))

@@ -12,6 +12,8 @@ from nutrilake.operators import contracts
 from nutrilake.plans import insights, jobs
 from nutrilake.plans import uploads as U
 from nutrilake.sources import tables, uploads
+from nutrilake.sources.layers import LayerStore
+from nutrilake.sources.runs import Run
 from tests.conftest import data_dir
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
@@ -276,3 +278,40 @@ def test_weekly_batch_leaves_the_served_report_alone(spark, sf0001):
     U.run_weekly_batch(spark, sf0001)
     assert before[0] and served() == before
     assert U.batch_store(spark, sf0001).read("analytics", "weekly_nutrition").count() > 0
+
+
+def test_a_stopped_run_goes_on_at_its_first_unfinished_table(spark, sf0001, scratch, monkeypatch):
+    store, batch = LayerStore(spark, f"{scratch}/store"), U.UploadBatch(spark, sf0001)
+    whole = U.run_week(spark, batch, U.DEFAULT_WEEK, LayerStore(spark, f"{scratch}/whole"))
+    clean = U.cleaning.clean_log
+
+    def stop(raw):
+        raise InterruptedError
+
+    monkeypatch.setattr(U.cleaning, "clean_log", stop)
+    with pytest.raises(InterruptedError):
+        U.run_week(spark, batch, U.DEFAULT_WEEK, store)
+    monkeypatch.setattr(U.cleaning, "clean_log", clean)
+
+    def versions():
+        return {f"{layer}.{name}": len(store.versions(layer, name)) for layer, name in
+                [("raw", "clients"), ("raw", "foodlog_week"), ("staging", "clients_clean"), ("staging", "foodlog_clean"),
+                 ("analytics", "weekly_nutrition"), ("analytics", "company_insights")]}
+
+    assert sorted(versions().values()) == [0, 0, 0, 1, 1, 1]
+    resumed = U.run_week(spark, batch, U.DEFAULT_WEEK, store)
+    assert set(versions().values()) == {1}
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+    U.run_week(spark, batch, U.DEFAULT_WEEK, store)                     # a finished run starts anew
+    assert set(versions().values()) == {2}
+
+
+def test_a_table_replaced_since_is_written_again(spark, sf0001, scratch):
+    store = LayerStore(spark, scratch)
+    run = Run(store, "week")
+    rows = spark.range(3)
+    run.table("raw", "clients", lambda: rows)
+    store.overwrite(spark.range(5), "raw", "clients")
+    again = Run(store, "week")
+    assert again.folder == run.folder
+    assert again.table("raw", "clients", lambda: rows).count() == store.read("raw", "clients").count() == 3
