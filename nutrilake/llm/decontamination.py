@@ -9,6 +9,7 @@ that reach both numbers are aligned.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,10 @@ from nutrilake.llm.word_windows import run_hashes
 Q = 5
 #: Unchanged pieces that a match holds at least, and the characters of the longest pieces.
 PIECES, LONGEST = 2, 8
-#: Characters of the shortest items looked for.
+#: Characters of the shortest items looked for inside texts; a shorter one must be the whole text.
 SHORTEST = 10
+#: Shared pieces listed at a time.
+LISTED = 1_000_000
 TABLE_BITS = 22
 #: Characters of benchmark text held by every task at a time; a larger benchmark takes more passes.
 PART_CHARACTERS = 5_000_000
@@ -60,16 +63,9 @@ class ItemIndex:
         """Number and fewest edits of each item that occurs in ``text``."""
         text = characters(plain(text))
         letters = text.astype(np.uint64)
-        found = [pieces.shared(letters) for pieces in self.by_length]
-        item, at = (np.concatenate(part) for part in zip(*found))
-        if not len(item):
-            return []
-        diagonal = at + self.edits[item]
-        step = self.edits[item] + 1                   # a match stays within so many diagonals
-        band = diagonal // step
-        low = band.min()                              # an item may begin before the text does
-        span = int(band.max() - low) + 2
-        keys, shared = np.unique(np.concatenate([item * span + band - low, item * span + band - low + 1]), return_counts=True)
+        low = -int(max(map(len, self.texts))) - 1     # an item may begin before the text does
+        span = len(text) - 2 * low
+        keys, shared = self.bands(letters, low, span)
         item, band = np.divmod(keys, span)
         enough = shared >= self.unchanged[item]
         item, band = item[enough], band[enough]
@@ -88,6 +84,18 @@ class ItemIndex:
                     best[n] = min(found, best.get(n, found))
         return sorted(best.items())
 
+    def bands(self, letters: np.ndarray, low: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each item shares with the text in each of the overlapping bands of diagonals
+        that hold any; a key is ``item * span + band - low``. Pieces are counted a bounded number at a time."""
+        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        for pieces in self.by_length:
+            for item, at in pieces.shared(letters):
+                band = (at + self.edits[item]) // (self.edits[item] + 1)          # a match stays within so many diagonals
+                new, n = np.unique(item * span + band - low, return_counts=True)
+                keys, place = np.unique(np.concatenate([keys, new, new + 1]), return_inverse=True)
+                counts = np.bincount(place, weights=np.concatenate([counts, n, n])).astype(np.int64)
+        return keys, counts
+
 
 class PieceIndex:
     """Neighbouring pieces of ``length`` characters of the ``items`` among ``texts``."""
@@ -105,16 +113,19 @@ class PieceIndex:
         self.table = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.table[self.grams >> np.uint64(64 - TABLE_BITS)] = True
 
-    def shared(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and diagonal of every piece that occurs in the text."""
+    def shared(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Item and diagonal of every piece that occurs in the text, part by part."""
         grams = run_hashes(letters, self.length)
         at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
         gram = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[gram] == grams[at]
         at, gram = at[same], gram[same]
-        counts = self.counts[gram]
-        posting = np.repeat(self.starts[gram] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return self.item[posting], np.repeat(at, counts) - self.place[posting]
+        part = np.cumsum(self.counts[gram]) // LISTED
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for first, last in zip(edges[:-1], edges[1:]):
+            of, counts = gram[first:last], self.counts[gram[first:last]]
+            posting = np.repeat(self.starts[of] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            yield self.item[posting], np.repeat(at[first:last], counts) - self.place[posting]
 
 
 def shared_runs(runs: np.ndarray, near: np.ndarray) -> int:
@@ -152,32 +163,43 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, edit_rate: fl
 
     An item occurs where a part of the text differs from it by at most ``edit_rate`` edits per
     character, case and white space aside. Whole texts and whole items are compared. Null texts hold
-    nothing; items of fewer than ten characters are too short to tell and are found nowhere. Repeated
-    rows of ``docs`` give repeated rows.
+    nothing; items of fewer than ten characters are too short to tell inside a text and are found only
+    where they are all of it. Repeated rows of ``docs`` give repeated rows.
     """
     spark = docs.sparkSession
     key, item_key = docs.schema[id_column].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     items = (benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).alias("text"))
-             .where(F.length("text") >= SHORTEST))
+             .where("trim(text) != ''"))
     parts = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARACTERS) + 1
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     found = spark.createDataFrame([], f"{id_column} {key}, {item_column} {item_key}, edits int")
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        held = [(row["item"], text) for row in rows if len(text := characters(plain(row["text"]))) >= SHORTEST]
+        held = [(row["item"], plain(row["text"])) for row in rows]
+        short = defaultdict(list)
+        for item, text in held:
+            if len(text) < SHORTEST:
+                short[text].append(item)
+        long = [(item, characters(text)) for item, text in held if len(text) >= SHORTEST]
+        index = ItemIndex(*map(list, zip(*long)), edit_rate) if long else None
         if held:
-            found = found.union(search(texts, ItemIndex(*map(list, zip(*held)), edit_rate), found.schema))
+            found = found.union(search(texts, index, dict(short), found.schema))
     return found
 
 
-def search(texts: DataFrame, index: ItemIndex, schema) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+def search(texts: DataFrame, index: ItemIndex | None, short: dict[str, list], schema) -> DataFrame:
+    """Texts that hold items of the ``index`` or are one of the ``short`` ones."""
+    shared = texts.sparkSession.sparkContext.broadcast((index, short))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = shared.value
+        index, short = shared.value
         for batch in batches:
-            rows = [(doc, index.ids[n], edits) for doc, text in zip(batch["id"], batch["text"])
-                    for n, edits in index.matches(text)]
+            rows = []
+            for doc, text in zip(batch["id"], batch["text"]):
+                if index:
+                    rows += [(doc, index.ids[n], edits) for n, edits in index.matches(text)]
+                if short and len(text) < 10 * SHORTEST:
+                    rows += [(doc, item, 0) for item in short.get(plain(text), ())]
             yield pd.DataFrame(rows, columns=schema.names)
 
     return texts.mapInPandas(find, schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY, FULL_TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 END_OF_TEXT = "<|endoftext|>"
+#: White space that the fast encoder's pattern cannot split; such texts take the slower one.
+LONG_SPACE = re.compile(r"\s{10000}")
 #: Tokens that one task holds before it places them; gaps stay open from one such batch to the next.
 HELD_TOKENS = 2_000_000
 PLACED = "piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -40,6 +43,20 @@ def encoder(folder: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def full_tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, FULL_TOKENIZER))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """The ids of a text; the end token's name in it is that token."""
+    if LONG_SPACE.search(text):
+        return full_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return encoder(folder).encode(text, allowed_special="all")
+
+
 class Sequences:
     """Open sequences by remaining gap."""
 
@@ -89,7 +106,6 @@ def pack_sequences(docs: DataFrame, tokenizer_dir: str, size: int = 1024, *, id_
     key = docs.select(F.col(id_column).alias("id")).schema["id"].dataType.simpleString()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_dir).encode
         sequences = Sequences(size, TaskContext.get().partitionId() << 32)
 
         def placed(held: list[tuple]) -> pd.DataFrame:
@@ -103,7 +119,7 @@ def pack_sequences(docs: DataFrame, tokenizer_dir: str, size: int = 1024, *, id_
         held, tokens = [], 0
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.array([*encode(text or "", allowed_special="all"), 2], dtype="<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_dir), 2], dtype="<u4")
                 held.append((doc, ids))
                 tokens += len(ids)
                 if tokens >= HELD_TOKENS:

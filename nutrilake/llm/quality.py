@@ -18,21 +18,23 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutrilake.llm.samples import per_class
+from nutrilake.llm.samples import class_counts, per_class
 
 LEVEL = 3
 BLOCK_BYTES = 2048
 
 
 def rising_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[list[float], list[float]]:
-    """Isotonic regression: neighbours whose means fall are pooled; the curve joins the pools."""
+    """Isotonic regression: neighbours whose means fall are pooled; the curve joins the pools. It keeps
+    a hundredth away from 0 and 1."""
+    y = 0.01 + 0.98 * y
     pools: list[list[float]] = []          # weight, weighted sums of x and y
     for at in np.argsort(x, kind="stable"):
         pools.append([weight[at], weight[at] * x[at], weight[at] * y[at]])
         while len(pools) > 1 and pools[-2][2] * pools[-1][0] >= pools[-1][2] * pools[-2][0]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    return [p[1] / p[0] for p in pools], [(p[2] + 0.01) / (p[0] + 0.02) for p in pools]
+    return [p[1] / p[0] for p in pools], [p[2] / p[0] for p in pools]
 
 
 @dataclass
@@ -78,18 +80,19 @@ def build_dictionary(texts: list[str], size: int) -> bytes:
         return b"\n".join(samples)[:size] or b"-"
 
 
-def fit_quality(labelled: DataFrame, *, per_label: int = 2000, max_bytes: int = 50_000,
+def fit_quality(labelled: DataFrame, population: dict[int, int] | None = None, *, per_label: int = 2000,
                 dictionary_bytes: int = 100_000, id_column: str = "doc_id", text_column: str = "text",
                 label_column: str = "quality") -> QualityModel:
     """Learn from about ``per_label`` texts of each label, 1 good and 0 bad: two thirds of them
-    build the dictionaries, the others fit the curve. Texts over ``max_bytes`` are not learned
-    from, which bounds the sample; rows with a null text or label have no say. Without texts of
-    both labels, the score of every text is the share of good ones (0.5 without any)."""
+    build the dictionaries, the others fit the curve. Rows with a null text or label have no say. Without
+    texts of both labels, the score of every text is the share of good ones (0.5 without any). If
+    ``labelled`` is such a sample already, ``population`` holds the number of rows of each label that
+    it stands for."""
     rows = (labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                            F.col(label_column).cast("int").alias("label"))
-            .where(F.col("label").isin(0, 1) & (F.octet_length("text") <= max_bytes)))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    sample = per_class(rows, "label", "id", per_label).toPandas().sort_values(["id", "text"]).reset_index(drop=True)
+                            F.col(label_column).cast("int").alias("label")).where("label IN (0, 1) AND text IS NOT NULL"))
+    counts = population or class_counts(rows, "label")
+    sample = rows if population else per_class(rows, "label", "id", per_label, counts)
+    sample = sample.toPandas().sort_values(["id", "text"]).reset_index(drop=True)
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     fitting = sample.groupby("label").cumcount() % 3 == 2
     good, bad = (sample["text"][~fitting & (sample["label"] == label)].tolist() for label in (1, 0))

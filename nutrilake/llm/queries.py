@@ -18,10 +18,11 @@ from nutrilake.llm.decontamination import find_benchmark_items
 from nutrilake.llm.language_id import fit_languages, identify_languages
 from nutrilake.llm.packing import pack_sequences
 from nutrilake.llm.quality import fit_quality, score_quality
+from nutrilake.llm.samples import labelled_texts
 from nutrilake.llm.simhash_dedup import group_near_duplicates
 from nutrilake.llm.substring_dedup import remove_repeats
 from nutrilake.llm.token_counts import count_tokens
-from nutrilake.llm.toxicity import fit_toxicity, score_toxicity
+from nutrilake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from nutrilake.llm.url_filter import ALLOW, BLOCK, filter_urls
 from nutrilake.llm.vector_search import nearest_vectors
 from nutrilake.sources.tables import read_table
@@ -36,10 +37,14 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled documents to learn from: four folds of five, the first is held out."""
+def labelled_documents(spark: SparkSession, folder: str, label: str, size: int) -> tuple[DataFrame, dict[int, int]]:
+    """Labelled documents to learn from, about ``size`` of each label: four folds of five, the first is held out."""
     labels = read_table(spark, folder, "labels").where(fold(5) != 0)
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return labelled_texts(read_table(spark, folder, "documents"), labels, label, size)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    return fit_toxicity(*labelled_documents(spark, folder, "toxic", 6000))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +62,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, and its toxic passages."""
-    found = score_toxicity(read_table(spark, folder, "documents"), fit_toxicity(labelled_documents(spark, folder)))
+    found = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted", "passages")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is well written."""
-    found = score_quality(read_table(spark, folder, "documents"), fit_quality(labelled_documents(spark, folder)))
+    found = score_quality(read_table(spark, folder, "documents"), fit_quality(*labelled_documents(spark, folder, "quality", 2000)))
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -1,8 +1,8 @@
 """Toxic passages as maximum-scoring segments.
 
 Every word carries its log-odds of occurring in toxic rather than other text, under a Dirichlet
-prior that follows the overall word frequencies. Words without clear odds cost a little. One
-linear scan finds all maximal segments of a text (Ruzzo and Tompa); extreme-value statistics say
+prior that follows the overall word frequencies: toxic words score, harmless ones cost by their own
+odds, and words without clear odds cost a little. One linear scan finds all maximal segments of a text (Ruzzo and Tompa); extreme-value statistics say
 how many segments of such a score a harmless text of that length would hold by chance, and the
 evidence of the significant ones together becomes the text's probability.
 """
@@ -14,13 +14,15 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrilake.llm.samples import per_class
+from nutrilake.llm.lineage import saved
+from nutrilake.llm.samples import class_counts, per_class
 
 WORD = re.compile(r"[^\W\d_]+")
 PASSAGES = "n_words int, evidence double, passages array<struct<first_word:int,last_word:int,score:double>>"
@@ -31,8 +33,8 @@ SURPRISE = math.log(20)
 
 @dataclass
 class ToxicityModel:
-    """``terms``: score of each telling word; any other word costs ``gap``. A segment of score s in
-    n words occurs ``n * exp(log_k - decay * s)`` times by chance."""
+    """``terms``: score of each word with clear odds, below zero for harmless ones; any other word
+    costs ``gap``. A segment of score s in n words occurs ``n * exp(log_k - decay * s)`` times by chance."""
 
     terms: dict[str, float]
     gap: float
@@ -44,10 +46,9 @@ class ToxicityModel:
     def passages(self, text: str | None) -> tuple[int, float, list[tuple[int, int, float]]]:
         """Words of the text, the evidence of its significant passages, and those passages."""
         words = WORD.findall(text.lower()) if text else []
-        terms = self.terms
-        hits = [(i, terms[word]) for i, word in enumerate(words) if word in terms]
+        odds, cost = self.terms.get, -self.gap
         found, evidence = [], 0.0
-        for first, last, score in maximal_segments(hits, self.gap):
+        for first, last, score in maximal_segments([odds(word, cost) for word in words]):
             surprise = self.decay * score - self.log_k - math.log(len(words))
             if surprise > SURPRISE:
                 found.append((first, last, score))
@@ -55,14 +56,14 @@ class ToxicityModel:
         return len(words), evidence, found
 
 
-def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments (first, last, score) of a sequence in which the places in
-    ``hits`` have positive scores and every other place costs ``gap``."""
+def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments (first, last, score) of a sequence of scores."""
     stack: list[tuple[int, int, float, float, int]] = []   # first, last, sum before, sum after, nearest lower one
-    total, after = 0.0, 0
-    for place, score in hits:
-        low = total - gap * (place - after)
-        total, after, first = low + score, place + 1, place
+    totals = list(accumulate(scores, initial=0.0))
+    for place, score in enumerate(scores):
+        if score <= 0:
+            continue
+        low, total, first = totals[place], totals[place + 1], place
         lower = len(stack) - 1
         while True:
             while lower >= 0 and stack[lower][2] >= low:
@@ -101,18 +102,20 @@ def word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "n": counts.values()})
 
 
-def fit_toxicity(labelled: DataFrame, *, per_label: int = 6000, max_terms: int = 50_000, prior: float = 0.05,
-                 gap: float = 0.1, id_column: str = "doc_id", text_column: str = "text",
+def fit_toxicity(labelled: DataFrame, population: dict[int, int] | None = None, *, per_label: int = 6000,
+                 prior: float = 0.05, gap: float = 0.1, id_column: str = "doc_id", text_column: str = "text",
                  label_column: str = "toxic") -> ToxicityModel:
     """Learn from about ``per_label`` texts of each label, 1 toxic and 0 not: two thirds of them
-    give the word odds, the others the calibration. ``prior`` is the weight of the Dirichlet prior
-    relative to the words counted. The ``max_terms`` words with the clearest odds are kept. Rows
-    with a null text or label have no say; without toxic texts, every score stays near 0."""
+    give the words odds, the others the calibration. ``prior`` is the weight of the Dirichlet prior
+    relative to the words counted. Rows with a null text or label have no say; without toxic texts,
+    every score stays near 0. If ``labelled`` is such a sample already, ``population`` holds the
+    number of rows of each label that it stands for."""
     rows = (labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.col(label_column).cast("int").alias("label"))
             .where("label IN (0, 1) AND text IS NOT NULL"))
-    share = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    sample = per_class(rows, "label", "id", per_label).withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)))
+    share = population or class_counts(rows, "label")
+    sample = rows if population else saved(per_class(rows, "label", "id", per_label, share))
+    sample = sample.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)))
     counts = (sample.where("part < 2").select("label", "text")
               .mapInPandas(word_counts, "word string, toxic long, n long")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
@@ -123,9 +126,9 @@ def fit_toxicity(labelled: DataFrame, *, per_label: int = 6000, max_terms: int =
     in_toxic, in_other = (F.col(c) + prior * F.col("n") for c in ("toxic", "other"))
     odds = (F.log(in_toxic / (toxic_words + prior * sums[1] - in_toxic))
             - F.log(in_other / (other_words + prior * sums[1] - in_other)))
-    terms = (counts.withColumn("other", F.col("n") - F.col("toxic"))
-             .withColumn("score", odds - F.sqrt(1 / in_toxic + 1 / in_other))      # one deviation less
-             .where("score > 0").orderBy(F.desc("score"), "word").limit(max_terms).toPandas())
+    clear = F.greatest(F.abs("odds") - F.sqrt(1 / in_toxic + 1 / in_other), F.lit(0.0))      # one deviation less
+    terms = (counts.withColumn("other", F.col("n") - F.col("toxic")).withColumn("odds", odds)
+             .withColumn("score", F.signum("odds") * clear).where((F.col("score") > 0) | (F.col("score") < -gap)).toPandas())
     model = ToxicityModel(dict(zip(terms["word"], terms["score"])), gap)
     model.decay = chance_decay(terms["score"].to_numpy(), terms["other"].to_numpy() / other_words, gap)
 
@@ -157,12 +160,10 @@ def chance_decay(scores: np.ndarray, shares: np.ndarray, gap: float) -> float:
     return max(low, 0.05)
 
 
-def find_passages(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id",
-                  text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row: the id, the columns in ``keep``, ``n_words``, the significant toxic ``passages``
-    (first and last word from 0, and score) and their joint ``evidence``. Null and empty texts
-    have none. Every row is kept, repeats included."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """``n_words``, the significant toxic ``passages`` (first and last word from 0, and score) and their
+    joint ``evidence`` in each text. Null and empty texts have none."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf(PASSAGES)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -170,14 +171,30 @@ def find_passages(docs: DataFrame, model: ToxicityModel, *, id_column: str = "do
         for texts in batches:
             yield pd.DataFrame([model.passages(text) for text in texts], columns=["n_words", "evidence", "passages"])
 
-    return docs.select(id_column, *keep, scan(text_column).alias("found")).select(id_column, *keep, "found.*")
+    return scan(text)
+
+
+def chance(evidence: Column, model: ToxicityModel) -> Column:
+    """The probability that a text with such evidence is toxic."""
+    return 1 / (1 + F.exp(-(model.slope * F.log1p(evidence) + model.intercept)))
+
+
+def find_passages(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id",
+                  text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per row: the id, the columns in ``keep`` and what ``toxicity`` finds. Every row is kept, repeats included."""
+    return (docs.select(id_column, *keep, toxicity(F.col(text_column), model).alias("found"))
+            .select(id_column, *keep, "found.*"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_column: str = "doc_id", text_column: str = "text",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """``find_passages`` with ``score``, the probability that the text is toxic, and ``predicted``,
     which is 1 from a half on."""
-    weight = model.slope * F.log1p("evidence") + model.intercept
     return (find_passages(docs, model, id_column=id_column, text_column=text_column, keep=keep)
-            .withColumn("score", 1 / (1 + F.exp(-weight)))
+            .withColumn("score", chance(F.col("evidence"), model))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is more likely harmless than toxic, with all their columns."""
+    return docs.where(chance(toxicity(F.col(text_column), model)["evidence"], model) < 0.5)

@@ -173,3 +173,22 @@ def test_licences_are_told_from_their_neighbours(spark):
     files = files.selectExpr("concat(md5(path), '/LICENSE') AS path", "text")
     found = files.join(scan_licenses(files), "path").collect()
     assert {r.text: r.license for r in found} == want
+
+
+def test_benchmark_items_in_monotonous_and_short_texts(spark):
+    dashes = "-" * 1_000_000
+    items = [(1, "-" * 2000), (2, "42"), (3, "what is the capital of france"), (4, " "), (5, None)]
+    rows = [(1, dashes), (2, " 42\n"), (3, "4242 42 of them"), (4, "What is the  capital of france? Paris"), (5, ""), (6, None)]
+    found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (2, 2, 0), (4, 3, 0)]
+
+
+def test_packing_of_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_500_000 + "b <|endoftext|>\n"
+    placed = pack_sequences(spark.createDataFrame([(1, text)], "doc_id long, text string"), folder, 1024).toPandas()
+    ids = np.frombuffer(b"".join(placed.sort_values("piece")["ids"]), dtype="<u4").tolist()
+    assert ids == [*Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 2]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from nutrilake.llm.language_id import fit_languages, identify_languages
+from nutrilake.llm.language_id import START, context_trees, count_grams, fit_languages, identify_languages
 from nutrilake.llm.quality import fit_quality, score_quality
 from nutrilake.llm.token_counts import count_tokens
 from nutrilake.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
@@ -39,13 +43,39 @@ def test_languages_of_held_out_texts(spark):
     docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate([*known, (None, "en"), ("x", None)])],
                                  "doc_id long, text string, lang string")
     asked = [*((t, "en") for t in sentences(en, 9, 2)), *((t, "de") for t in sentences(de, 9, 2)),
-             (None, "und"), ("", "und"), ("12 !?", "und")]
+             (None, "und"), ("", "und"), ("12 !?", "und"), ("½ ² Ⅷ ①", "und")]
     found = identify_languages(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(asked)], "doc_id long, text string"),
                                fit_languages(docs)).collect()
     assert {r.doc_id: r.lang_pred for r in found} == dict(enumerate(lang for _, lang in asked))
     assert all(0 <= r.score <= 1 for r in found)
-    with pytest.raises(ValueError):
-        fit_languages(docs.limit(0))
+    unknown = identify_languages(docs, fit_languages(docs.limit(0))).collect()
+    assert {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)} and len(unknown) == docs.count()
+
+
+def test_code_lengths_equal_a_plain_model():
+    """Every byte by the rule: its share after the longest context, or escapes down to an even chance."""
+    draw = random.Random(5)
+    learned = {lang: ["".join(draw.choices(letters, k=40)) for _ in range(30)] for lang, letters in (("x", "abcé "), ("y", "abd漢 "))}
+    after = {lang: defaultdict(Counter) for lang in learned}
+    for lang, texts in learned.items():
+        for text in texts:
+            data = START + text.encode()
+            for i in range(3, len(data)):
+                for order in range(4):
+                    after[lang][data[i - order:i]][data[i]] += 1
+
+    def bits(lang: str, context: bytes, byte: int) -> float:
+        seen = after[lang].get(context)
+        if seen and byte in seen:
+            return -math.log2(seen[byte] / (sum(seen.values()) + len(seen)))
+        escape = -math.log2(len(seen) / (sum(seen.values()) + len(seen))) if seen else 0
+        return escape + (bits(lang, context[1:], byte) if context else 8)
+
+    counts = pd.concat(count_grams(iter([pd.DataFrame([(lang, t) for lang, texts in learned.items() for t in texts],
+                                                      columns=["lang", "text"])])))
+    texts = [START + "".join(draw.choices("abcdeé漢 ", k=n)).encode() for n in (0, 1, 7, 60)]
+    want = [[sum(bits(lang, t[i - 3:i], t[i]) for i in range(3, len(t))) for lang in ("x", "y")] for t in texts]
+    assert context_trees(counts).bits([t[3:] for t in texts if len(t) > 3]) == pytest.approx(np.array(want[1:]), rel=1e-5)
 
 
 def test_maximal_segments_match_their_definition():
@@ -60,11 +90,9 @@ def test_maximal_segments_match_their_definition():
 
     draw = random.Random(3)
     for _ in range(300):
-        hits = [(i, float(draw.choice([3.25, 5.5, 9.125]))) for i in range(25) if draw.random() < 0.3]
-        scores = [-1.0 - 1 / 1024] * 25
-        for i, score in hits:
-            scores[i] = score
-        assert [(a, b) for a, b, _ in maximal_segments(hits, 1 + 1 / 1024)] == [(a, b) for a, b, _ in split(scores)]
+        scores = [float(draw.choice([3.25, 5.5, 9.125] if draw.random() < 0.3 else [-1 - 1 / 1024, -2.5 - 1 / 512, -0.125]))
+                  for _ in range(25)]
+        assert [(a, b) for a, b, _ in maximal_segments(scores)] == [(a, b) for a, b, _ in split(scores)]
 
 
 @pytest.mark.parametrize("fit,score,column", [(fit_toxicity, score_toxicity, "toxic"), (fit_quality, score_quality, "quality")])
