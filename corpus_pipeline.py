@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 from nutrilake.llm.decontamination import find_benchmark_items
 from nutrilake.llm.lineage import shared_folder
 from nutrilake.llm.packing import pack_sequences
-from nutrilake.llm.queries import labelled_documents
+from nutrilake.llm.queries import toxicity_model
 from nutrilake.llm.simhash_dedup import group_near_duplicates
 from nutrilake.llm.substring_dedup import remove_repeats
-from nutrilake.llm.toxicity import fit_toxicity, score_toxicity
+from nutrilake.llm.toxicity import without_toxic
 from nutrilake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(labelled_documents(spark, sf_dir)), keep=others)
-    return scored.where("predicted = 0").select(docs.columns)
+    return without_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
