@@ -7,10 +7,10 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nutrilake.plans import followup, insights, jobs, profiles, segments, uploads
+from nutrilake.plans import followup, insights, jobs, profiles, segments, studies, uploads
 from nutrilake.streaming import meals, uploads as upload_streams
 
-MODULES = (jobs, uploads, followup, profiles, insights, segments, meals, upload_streams)
+MODULES = (jobs, uploads, followup, profiles, insights, segments, studies, meals, upload_streams)
 
 
 def available() -> dict:

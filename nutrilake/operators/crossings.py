@@ -23,7 +23,7 @@ def first_crossings(log: DataFrame, targets: Callable[[DataFrame], DataFrame], s
     """
     day = [*scope, "user_id", "date"]
     entries = log.filter(F.col("timestamp").isNotNull()).select(
-        *day, *ORDER, F.date_trunc("minute", "timestamp").alias("_minute"), F.coalesce("calories", F.lit(0.0)).alias("_eaten"))
+        *day, *ORDER, (F.hour("timestamp") * 60 + F.minute("timestamp")).alias("_minute"), F.coalesce("calories", F.lit(0.0)).alias("_eaten"))
     minutes = entries.groupBy(*day, "_minute").agg(
         micro_sum(F.col("_eaten")).alias("_sum"), micro_sum(F.greatest("_eaten", F.lit(0.0))).alias("_most"))
     by_day = Window.partitionBy(*day)
