@@ -158,13 +158,13 @@ def remove_repeats(docs: DataFrame, window: int = 35, *, id_column: str = "doc_i
     its own. An earlier column ``repeats`` is replaced. Rows that repeat an id
     must repeat its text, except for null ids.
     """
-    key, other = never_null(docs, id_column), unnamed(id_column, text_column)
-    texts = docs.select(key.alias("id"), other.alias("unnamed"), F.col(text_column).alias("text"))
-    runs = (repeated_windows(texts, window).groupBy(F.col("id").alias("repeats_of"), F.col("unnamed").alias("repeats_in"))
+    key, other = never_null(docs, id_column).alias("id"), unnamed(id_column, text_column).alias("unnamed")
+    runs = (repeated_windows(docs.select(key, other, F.col(text_column).alias("text")), window).groupBy("id", "unnamed")
             .agg(F.collect_list(F.struct("first", "count")).alias("runs")))
-    others = [c for c in docs.columns if c not in (text_column, "repeats")]
-    sent = docs.select(*others, packed(F.col(text_column)).alias(text_column), other.alias("repeats_unnamed"))
-    joined = sent.join(runs, (key == runs["repeats_of"]) & (sent["repeats_unnamed"] == runs["repeats_in"]), "left")
-    texts = unpacked(sent[text_column]).alias(text_column)
-    return joined.select(*[texts if c == text_column else sent[c] for c in docs.columns if c != "repeats"],
-                         without_passages(sent[text_column], runs["runs"], window).alias("repeats"))
+    # the other columns travel as one, whatever their names are
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text_column, "repeats")])
+    sent = docs.select(key, other, others.alias("row"), packed(F.col(text_column)).alias("text"))
+    joined = sent.join(runs, ["id", "unnamed"], "left")
+    return joined.select(*[unpacked(F.col("text")).alias(c) if c == text_column else F.col(f"row.`{c}`")
+                           for c in docs.columns if c != "repeats"],
+                         without_passages(F.col("text"), F.col("runs"), window).alias("repeats"))
