@@ -2,24 +2,27 @@
 
 Toxic documents go, one document of every near-duplicate group stays, passages that repeat across
 documents are cut out, documents that hold benchmark items go, and the rest is packed. Every stage
-is written as Parquet before the next one reads it, so a failed stage repeats its own work only.
+is written as Parquet before the next one reads it, and a run that was stopped goes on at its first
+unfinished stage.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.llm.decontamination import find_benchmark_items
-from nutrilake.llm.lineage import shared_folder
 from nutrilake.llm.packing import pack_sequences
 from nutrilake.llm.queries import toxicity_model
 from nutrilake.llm.simhash_dedup import group_near_duplicates
 from nutrilake.llm.substring_dedup import remove_repeats
 from nutrilake.llm.toxicity import without_toxic
+from nutrilake.sources.layers import LayerStore, shared_root
+from nutrilake.sources.runs import Run
 from nutrilake.sources.tables import read_table
 
 
@@ -36,11 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents; where passages repeat, the text is what is left, joined by single spaces."""
-    found = remove_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.col("repeats.n_removed") > 0, F.length("repeats.kept").cast("long"))
-               .otherwise(F.col("n_chars"))}
-    return found.select([changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    shorter = F.col("repeats.n_removed") > 0
+    new = {"doc_id": F.col("doc_id"), "text": F.when(shorter, F.col("repeats.kept")).otherwise(F.col("text")),
+           "n_chars": F.when(shorter, F.length("repeats.kept").cast("long")).otherwise(F.col("others.n_chars"))}
+    return found.select([new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +68,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; the tables between them lie in the shared
-    checkpoint folder."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid4().hex}"
+    """Apply all stages to the documents of ``sf_dir``. The tables between them lie in the shared
+    checkpoint folder, where a later session finds those of a run over the same files that was stopped."""
     docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    source = hashlib.sha1("|".join([sf_dir, *sorted(docs.inputFiles())]).encode()).hexdigest()[:16]
+    record = Run(LayerStore(spark, f"{shared_root(spark)}/corpus-{source}"), "stages")
+    for name, stage in STAGES:
+        docs = record.table("stages", name.replace(" ", "_"), partial(stage, spark, docs, sf_dir))
+    record.finish()
     return docs
