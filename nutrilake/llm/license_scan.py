@@ -1,144 +1,125 @@
 """Licences of files: from their own notices, or inherited from the directories above them.
 
-Notices and licence files are compared with template texts by the cosine of sparse TF-IDF vectors.
-Licences share most of their words, so one is only named where the words that tell it from its
-neighbours, such as its version, stand there too. A file without a notice of its own takes the
-licence of the nearest directory above it that holds a licence file. Everything is expressed with
-DataFrame functions.
+Notices and licence files are compared with template texts by the cosine of sparse TF-IDF vectors,
+and the nearest template names the licence. The terms are words and pairs of neighbouring words, in
+which numbers only stand beside another word, so that ``license 2`` and ``license 3`` differ. Each
+template also stands there without its version number, and the usual openings without a name:
+such texts name no licence, and a notice of another version or an unknown licence is nearest to them.
+A file without a notice of its own takes the licence of the nearest directory above it that holds a
+licence file. Everything is expressed with DataFrame functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrilake.llm.lineage import saved
 
-PROGRAM_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} "
-              "as published by the Free Software Foundation, either version {} of the License")
 BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
-               "provided that the following conditions are met")
-BSD_CLAUSES = (": Redistributions of source code must retain the above copyright notice. Redistributions in binary form "
-               "must reproduce the above copyright notice. ")
-#: Customary notices and opening words of common licences.
+               "provided that the following conditions are met: 1. Redistributions of source code must retain the above "
+               "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form "
+               "must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+               "documentation and/or other materials provided with the distribution. ")
+BSD_ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                   "promote products derived from this software without specific prior written permission. ")
+BSD_ADVERTISING = ("3. All advertising materials mentioning features or use of this software must display the following "
+                   "acknowledgement: This product includes software developed by the organization. 4. ")
+BSD_DISCLAIMER = 'This software is provided by the copyright holders and contributors "as is"'
+#: Customary notices and texts of common licences.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
+        "Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
-        "Released under the MIT License",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be included in all copies "
+        'or substantial portions of the Software. The software is provided "as is", without warranty of any kind',
     ],
     "ISC": [
-        "Released under the ISC License",
+        "ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    ],
-    "BSD-2-Clause": [
-        "Licensed under the BSD 2-Clause License",
-        BSD_OPENING + BSD_CLAUSES + "This software is provided as is",
-    ],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License",
-        BSD_OPENING + BSD_CLAUSES + "Neither the name of the copyright holder nor the names of its contributors may be "
-        "used to endorse or promote products derived from this software",
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+        'The software is provided "as is" and the author disclaims all warranties with regard to this software',
     ],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", BSD_OPENING + BSD_DISCLAIMER],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", BSD_OPENING + "3. " + BSD_ENDORSEMENT + BSD_DISCLAIMER],
+    "BSD-4-Clause": ["BSD 4-Clause License", BSD_OPENING + BSD_ADVERTISING + BSD_ENDORSEMENT + BSD_DISCLAIMER],
     "MPL-2.0": [
-        "Licensed under the Mozilla Public License, version 2.0",
+        "Mozilla Public License, version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
     ],
     "Unlicense": [
-        "Released under the Unlicense",
+        "The Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary",
         "This is free and unencumbered software released into the public domain",
     ],
     "CC0-1.0": [
-        "Licensed under CC0 1.0 Universal",
-        "To the extent possible under law, the author has waived all copyright and related rights to this work under "
-        "Creative Commons Zero",
+        "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "https://creativecommons.org/publicdomain/zero/1.0/",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+        "this work",
     ],
 }
-
-
-def versioned(name: str, number: str) -> str:
-    """Pattern for a licence's name with this version as the first number after it, or right before it."""
-    return (rf"(?<!\d of the |\d of the gnu |\d of the cc )(?:{name})(?: (?!v?\d)\w+){{0,10}} ?v?{number}\b"
-            rf"|\bv?{number} of the (?:gnu )?(?:{name})")
-
-
-def named(name: str) -> str:
-    """Pattern for a licence without versions, named as one."""
-    return rf"\b(?:{name}) licen[cs]|\b(?:licen[cs]ed?|identifier|under|under the) (?:{name})\b(?! 0\b)"
-
-
-#: What the words of a notice, in lower case with single spaces, must hold for it to name a licence.
-WORDS = {
-    "Apache-2.0": versioned(r"\bapache (?:software |org )?licen[cs]es?", "2(?! [1-9])") + r"|\bapache v?2\b",
-    "MIT": named("mit|expat") + "|permission is hereby granted free of charge to any person obtaining a copy of this software and "
-           "associated documentation files(?!.*furnished to do so the software)",
-    "ISC": named("isc") + "|permission to use copy modify and(?: or)? distribute this software for any purpose with or without "
-           "fee is hereby granted provided that the above copyright notice",
-    "BSD-2-Clause": r"\bbsd 2 clause|\b(?:2|two) clause bsd|\b(?:simplified|freebsd) (?:bsd )?licen[cs]e"
-                    r"|redistribution and use in source and binary forms(?!.*(?:endorse or promote|advertising materials))"
-                    r".*binary form must reproduce.*software is provided",
-    "BSD-3-Clause": r"\bbsd 3 clause(?! clear)|\b(?:3|three) clause bsd|\b(?:new|modified|revised) bsd licen[cs]e"
-                    r"|redistribution and use in source and binary forms(?!.*advertising materials).*endorse or promote",
-    "MPL-2.0": versioned(r"\bmozilla public licen[cs]e|\bmpl", "2(?! [1-9])"),
-    "Unlicense": r"\bunlicense\b|free and unencumbered software released into the public domain",
-    "CC0-1.0": r"\bcc0\b|\bcreative commons zero\b|\bpublicdomain zero\b",
-}
-
-for _short, _title, _name, _numbers in (
-        ("EPL", "Eclipse Public License", r"\beclipse public licen[cs]e|\bepl", {"1.0": "1(?! [1-9])", "2.0": "2"}),
-        ("EUPL", "European Union Public Licence", r"\beuropean union public licen[cs]e|\beupl", {"1.1": "1 1", "1.2": "1 2"}),
-        ("GFDL", "GNU Free Documentation License", r"\bfree documentation licen[cs]e|\bgfdl",
-         {"1.1": "1 1", "1.2": "1 2", "1.3": "1 3"}),
-        ("GPL", "GNU General Public License", r"(?<!lesser |library |affero )\bgeneral public licen[cs]e|\bgpl",
-         {"2.0": "2", "3.0": "3"}),
-        ("LGPL", "GNU Library General Public License", r"\b(?:lesser|library) general public licen[cs]e|\blgpl",
-         {"2.0": "2(?! 1)"}),
-        ("LGPL", "GNU Lesser General Public License", r"\b(?:lesser|library) general public licen[cs]e|\blgpl",
-         {"2.1": "2 1", "3.0": "3"}),
-        ("AGPL", "GNU Affero General Public License", r"\baffero general public licen[cs]e|\bagpl", {"3.0": "3"})):
-    for _version, _number in _numbers.items():
-        _shown = _version.removesuffix(".0")
+for _short, _title, _versions in (
+        ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+        ("EUPL", "European Union Public Licence", ("1.1", "1.2")),
+        ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+        ("GPL", "GNU General Public License", ("2.0", "3.0")),
+        ("LGPL", "GNU Library General Public License", ("2.0",)),
+        ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+        ("AGPL", "GNU Affero General Public License", ("3.0",))):
+    for _version in _versions:
         TEMPLATES[f"{_short}-{_version}"] = [
-            f"Licensed under the {_title}, version {_shown}", PROGRAM_NOTICE.format(_title, _shown),
-            f"Licensed under {_short}-{_version}", f"Licensed under {_short}v{_shown}"]
-        WORDS[f"{_short}-{_version}"] = versioned(_name, _number)
-
-for _terms, _title, _pattern in (
-        ("BY", "Attribution", ""), ("BY-SA", "Attribution-ShareAlike", " (?:sa|share ?alike)"),
-        ("BY-NC", "Attribution-NonCommercial", " (?:nc|non ?commercial)"),
-        ("BY-ND", "Attribution-NoDerivatives", " (?:nd|no ?deriv\\w*)"),
-        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", " (?:nc|non ?commercial) (?:sa|share ?alike)"),
-        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", " (?:nc|non ?commercial) (?:nd|no ?deriv\\w*)")):
+            f"{_title}, version {_version}", f"{_short} {_version}", f"version {_version} of the {_title}",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the "
+            f"{_title} as published by the Free Software Foundation, either version {_version} of the License, or (at "
+            "your option) any later version"]
+for _terms, _title in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
     for _version in ("2.0", "2.5", "3.0", "4.0"):
-        _number = _version.replace(".0", "(?! [1-9])").replace(".", " ")
         TEMPLATES[f"CC-{_terms}-{_version}"] = [
-            f"Licensed under CC {_terms} {_version}",
-            f"This work is licensed under a Creative Commons {_title} {_version} International License"]
-        WORDS[f"CC-{_terms}-{_version}"] = (rf"\b(?:cc|creative ?commons(?: org licenses)?) (?:by|attribution){_pattern}"
-                                            rf"(?: (?:public|licen[cs]e|version|v|international|unported|generic))* ?v?{_number}\b")
-
-#: Words that make a line a notice.
+            f"CC {_terms} {_version}", f"Creative Commons {_title} {_version} International License",
+            f"https://creativecommons.org/licenses/{_terms.lower()}/{_version}/"]
+
+#: How a notice leads up to a licence's short name or title.
+OPENINGS = ("", "Licensed under ", "Licensed under the ", "Released under the ", "This work is licensed under the ",
+            "SPDX-License-Identifier: ")
+LONGEST_NAME = 70
+#: Notices that name no licence.
+UNNAMED = (*(opening + ending for opening in OPENINGS[1:] for ending in ("", "License")), "License", "All rights reserved",
+           "Copyright notice", "public domain", "Creative Commons License", "GNU License", "Public License", "BSD License",
+           "You should have received a copy of the License along with this program")
+
+#: Words that make a passage a notice.
 NOTICE = (r"(?i)licen[cs]e|copyright|permission (?:is|to use)|redistribut|public domain|creative ?commons|\bCC0|\bCC[ -]BY"
-          r"|GPL|\bMPL")
+          r"|GPL|\bMPL|endorse or promote|provided (?:by [\w ]{1,60})?\W{0,3}as is")
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
-#: Lines and characters after a notice's first line in which its distinguishing words are looked for.
-LINES_AFTER, CHARACTERS_AFTER = 40, 3000
+
+
+def template_texts() -> list[tuple[str | None, str]]:
+    """Licence and text of every template; the licence is null for texts that name none."""
+    named = [(license, opening + text) for license, texts in TEMPLATES.items() for text in [*texts, license]
+             for opening in (OPENINGS if len(text) < LONGEST_NAME else OPENINGS[:1])]
+    without_version = {re.sub(r"(?i)(\bversion |\bv\. )?\d+(\.\d+)*", " ", text) for _, text in named
+                       if re.search(r"\d", text) and "Redistributions" not in text}
+    return [*dict.fromkeys(named), *((None, text) for text in sorted(without_version | set(UNNAMED)))]
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    rows = [F.struct(F.lit(license).alias("license"), F.lit(text).alias("text"))
-            for license, texts in TEMPLATES.items() for text in texts]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    return spark.createDataFrame(template_texts(), "license string, text string")
 
 
 def directory(path: Column) -> Column:
@@ -146,79 +127,89 @@ def directory(path: Column) -> Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
 
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def terms(text: Column) -> Column:
+    """The words of a text without its numbers, and its pairs of neighbouring words, numbers included.
+    ``v2.0``, ``version 2`` and ``2`` are the same number."""
+    plain = F.regexp_replace(F.lower(text), r"(?:\bversion|v\.?)\s*(?=\d)", " ")
+    plain = F.regexp_replace(plain, r"(\d)\.0(?![.\d]*\d)", "$1")
+    found = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)*"), F.lit(0))
+    return bound(found, lambda words: F.concat(
+        F.filter(words, lambda word: ~word.rlike(r"^\d")),
+        F.array_compact(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)))))
+
+
 def term_counts(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, ``term`` and ``n`` for the words of column ``text``."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    return texts.select(key, F.explode(words).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
-
-
-def notices(text: Column, whole: Column) -> Column:
-    """The lines of ``text`` that speak of a licence: ``at``, ``text`` and ``around``, the line with
-    those that it may be wrapped over. Where ``whole`` is true the full text comes last."""
-
-    def listed(lines: Column) -> Column:
-        def notice(line: Column, at: Column) -> Column:
-            before = F.when(at > 0, F.right(F.get(lines, at - 1), F.lit(200)))
-            after = F.left(F.array_join(F.slice(lines, at + 2, LINES_AFTER), " "), F.lit(CHARACTERS_AFTER))
-            return F.when(line.rlike(NOTICE), F.struct(at.alias("at"), line.alias("text"),
-                                                       F.concat_ws(" ", before, line, after).alias("around")))
-        return F.filter(F.transform(lines, notice), lambda found: found.isNotNull())
-
-    # as a lambda's argument the split text is made once, not once for every line
-    lines = F.get(F.transform(F.array(F.split(text, r"\R")), listed), F.lit(0))
-    full = F.struct(F.lit(2**31 - 1).alias("at"), text.alias("text"), text.alias("around"))
-    return F.when(whole, F.array_append(lines, full)).otherwise(lines)
-
-
-def match_templates(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """``text``, ``license`` and ``score`` of the distinct ``passages`` (column ``text``) and each licence
-    with a template whose cosine is at least ``threshold``. Term weights come from the templates; a
-    word that none of them has weighs as little as one that all have."""
-    templates = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text").dropDuplicates()
-    terms = term_counts(templates, "template")
+    """``key``, ``term`` and ``tf``, one plus the logarithm of how often the term stands in ``text``."""
+    return (texts.select(key, F.explode(terms(F.col("text"))).alias("term")).groupBy(key, "term")
+            .agg((1 + F.log(F.count("*"))).alias("tf")))
+
+
+def notices(text: Column) -> Column:
+    """The passages of ``text`` that speak of a licence: ``at`` and ``text``. Paragraphs in a row that
+    do are one notice, which is listed whole and by paragraph, sentence and line, all with its number."""
+    plain = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"(?m)^[ \t#*/;%!<>|-]+", "")
+    marked = F.transform(F.split(plain, r"\n{2,}"), lambda part: F.when(part.rlike(NOTICE), part).otherwise("\f"))
+    runs = F.filter(F.split(F.array_join(marked, "\n\n"), "\f"), lambda run: run.rlike(NOTICE))
+
+    def parts(run: Column, at: Column) -> Column:
+        pieces = F.concat(F.array(run), F.split(run, r"\n{2,}"), F.split(run, r"\n+"),
+                          F.split(run, r"(?<=[.!?])\s+(?=\p{Lu})|\n{2,}"))
+        return F.transform(F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(NOTICE))),
+                           lambda piece: F.struct(at.alias("at"), piece.alias("text")))
+
+    return F.flatten(F.transform(runs, parts))
+
+
+def nearest_templates(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """``passage``, ``license`` and ``score`` of each of ``passages`` (``passage``, a key, and ``text``)
+    whose nearest template names a licence and has a cosine of at least ``threshold``. Of equally near
+    templates one without a licence counts, then the first name. Term weights come from the templates; a
+    term that none of them has weighs as little as one that all have."""
+    templates = (templates.where("text IS NOT NULL")
+                 .select(F.sha2(F.concat_ws("\n", "license", "text"), 256).alias("template"), "license", "text").dropDuplicates())
+    counts = term_counts(templates, "template")
     size = templates.agg(F.count("*").alias("size"))
-    idf = (terms.groupBy("term").agg(F.count("*").alias("df")).crossJoin(F.broadcast(size))   # one row
+    idf = (counts.groupBy("term").agg(F.count("*").alias("df")).crossJoin(F.broadcast(size))   # one row
            .select("term", (F.log((1 + F.col("size")) / (1 + F.col("df"))) + 1).alias("idf")))
-    listed = terms.join(idf, "term").select("template", "term", (F.col("n") * F.col("idf")).alias("weight"))
+    listed = counts.join(idf, "term").select("template", "term", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
     norms = listed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    known = listed.join(norms, "template").select("template", "term", (F.col("weight") / F.col("norm")).alias("share"))
-
-    counted = (term_counts(passages.select("text", F.col("text").alias("passage")), "passage")
-               .join(idf, "term", "left")
-               .select("passage", "term", (F.col("n") * F.coalesce("idf", F.lit(1.0))).alias("weight")))
-    lengths = counted.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return (counted.join(known, "term").groupBy("passage", "template").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-            .join(lengths, "passage").join(templates.select("template", "license"), "template")
-            .select(F.col("passage").alias("text"), "license", (F.col("dot") / F.col("length")).alias("score"))
-            .where(F.col("score") >= threshold)
-            .groupBy("text", "license").agg(F.max("score").alias("score")))
-
-
-def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *,
-                  words: Mapping[str, str] = WORDS, threshold: float = 0.5, path_column: str = "path",
-                  text_column: str = "text") -> DataFrame:
+    known = saved(listed.join(norms, "template").join(templates.select("template", "license"), "template")
+                  .groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", (F.col("weight") / F.col("norm")).alias("share")))
+                                              .alias("uses")))
+
+    weighed = saved(term_counts(passages, "passage").join(known.select("term", "idf"), "term", "left")
+                    .select("passage", "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")))
+    lengths = weighed.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    dots = (weighed.join(known, "term").select("passage", "weight", F.inline("uses"))
+            .groupBy("passage", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot")))
+    best = F.min_by(F.struct("license", "dot"), F.struct(-F.round("dot", 9), F.col("license")))
+    return (dots.groupBy("passage").agg(best.alias("best")).where("best.license IS NOT NULL").join(lengths, "passage")
+            .select("passage", "best.license", F.least(F.col("best.dot") / F.col("length"), F.lit(1.0)).alias("score"))
+            .where(F.col("score") >= threshold))
+
+
+def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, threshold: float = 0.5,
+                  path_column: str = "path", text_column: str = "text") -> DataFrame:
     """One row per path: ``license``, ``score`` and ``found_in``, the path of the file that states it.
 
-    A notice is any line that speaks of a licence, copyright or permission, wherever it stands; a
-    licence file (``LICENSE``, ``COPYING``, ``NOTICE``) is compared as a whole and line by line. It
-    names a licence of ``templates`` (``license``, ``text``) when it is like one of its texts and its
-    words match the licence's pattern in ``words``; licences without a pattern are never named. A
-    file's best match counts, in a licence file the first one, as full texts mention other licences
-    further down. Without one, the licence file of the nearest directory upwards does,
-    and without that all three columns are null. Rows with a null path are left out; rows that
-    repeat a path are read as one file; a null text is empty.
+    Notices may stand anywhere in a text and are read to their end. Each takes the licence of the
+    nearest of ``templates`` (``license``, ``text``; a null licence marks texts that name none). The
+    best notice of a file counts, in a licence file (``LICENSE``, ``COPYING``, ``NOTICE``) the first one, as full
+    texts mention other licences further down. Without one, the licence file of the nearest directory
+    upwards does, and without that all three columns are null. Rows with a null path are left out; rows
+    that repeat a path are read as one file; a null text is empty; other columns are not read.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
-    paths = (files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text")).where("path IS NOT NULL"))
+    paths = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text")).where("path IS NOT NULL")
     is_license = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
-    said = (paths.where(F.col("text").rlike(NOTICE))
-            .select("path", is_license.alias("whole"), F.explode(notices(F.col("text"), is_license)).alias("notice"))
-            .select("path", "whole", "notice.at", "notice.text",
-                    F.regexp_replace(F.lower("notice.around"), r"[^\p{L}\p{N}]+", " ").alias("around")))
-    fitting = F.array_compact(F.array(*[F.when(F.col("around").rlike(pattern), F.lit(name)) for name, pattern in words.items()]))
-    named_in = saved(said.select("path", F.when(F.col("whole"), F.col("at")).otherwise(0).alias("at"), "text",
-                                 F.explode(fitting).alias("license")))
-    stated = (named_in.join(match_templates(named_in.select("text").distinct(), templates, threshold), ["text", "license"])
+    said = saved(paths.where(F.col("text").rlike(NOTICE)).select("path", F.inline(notices(F.col("text"))))
+                 .select("path", F.when(is_license, F.col("at")).otherwise(0).alias("at"), F.sha2("text", 256).alias("passage"), "text"))
+    stated = (said.join(nearest_templates(said.select("passage", "text").distinct(), templates, threshold), "passage")
               .groupBy("path").agg(F.min_by(F.struct("license", "score"), F.struct("at", -F.col("score"), F.col("license")))
                                    .alias("own")))
 

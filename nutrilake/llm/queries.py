@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nutrilake.llm.decontamination import find_benchmark_items
 from nutrilake.llm.language_id import fit_languages, identify_languages
+from nutrilake.llm.license_scan import scan_licenses
 from nutrilake.llm.packing import pack_sequences
 from nutrilake.llm.quality import fit_quality, score_quality
 from nutrilake.llm.samples import labelled_texts
@@ -90,6 +91,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document states, or that a licence file above it states. The documents of
+    a source lie in its folder, by language."""
+    docs = read_table(spark, folder, "documents")
+    place = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), F.col("doc_id"))
+    found = scan_licenses(docs.select(place.alias("path"), "text"))
+    return found.select(F.substring_index("path", "/", -1).cast("long").alias("doc_id"), "path", "license", "score", "found_in")
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur more than once."""
     found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), 35)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
@@ -9,7 +10,7 @@ from collections import Counter
 import numpy as np
 
 from nutrilake.llm.decontamination import find_benchmark_items
-from nutrilake.llm.license_scan import scan_licenses
+from nutrilake.llm.license_scan import nearest_templates, scan_licenses
 from nutrilake.llm.packing import pack_sequences
 from nutrilake.llm.simhash import fingerprint
 from nutrilake.llm.simhash_dedup import group_near_duplicates, near_fingerprints, segment_balls
@@ -175,6 +176,46 @@ def test_licences_are_told_from_their_neighbours(spark):
     assert {r.text: r.license for r in found} == want
 
 
+def test_nearest_licence_text_matches_plain_cosines(spark):
+    templates = [("A", "red apple pie"), ("B", "red apple cake with 2 eggs"), (None, "red apple"), ("C", "green pear pie pie")]
+    passages = ["a red apple pie", "red apple", "cake with 2 eggs", "cake with 3 eggs", "pie", "pear pie pear pie", "nothing alike", ""]
+
+    def counted(text):
+        found = text.split()
+        return Counter([w for w in found if not w.isdigit()] + [f"{a} {b}" for a, b in zip(found, found[1:])])
+
+    uses = Counter(term for _, text in templates for term in counted(text))
+
+    def vector(text):
+        return {t: (1 + math.log(n)) * (math.log(5 / (1 + uses[t])) + 1 if t in uses else 1) for t, n in counted(text).items()}
+
+    def cosine(a, b):
+        size = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+        return sum(x * b.get(t, 0) for t, x in a.items()) / size if size else 0
+
+    want = {}
+    for text in passages:
+        score, name = max((cosine(vector(text), vector(other)), name or "") for name, other in templates)
+        if name and score >= 0.3:
+            want[text] = (name, round(score, 9))
+    rows = spark.createDataFrame([(text, text) for text in passages], "passage string, text string")
+    got = nearest_templates(rows, spark.createDataFrame(templates, "license string, text string"), 0.3).collect()
+    assert {r.passage: (r.license, round(r.score, 9)) for r in got} == want and len(want) >= 4
+
+
+def test_licences_in_odd_files_and_long_notices(spark):
+    conditions = "\n".join(f"# {n}. This condition of the licence stands on a line of its own, as do many others." for n in range(60))
+    ending = "\n\n# SPDX-License-Identifier: EPL-2.0\n\ncode"
+    files = [("x/LICENSE", "MIT License\n\nCopyright 2020"), ("x/a", None), ("x/a", "code"), ("x/b", ""), ("x/c", conditions + ending),
+             ("y", "copyright " * 200_000), ("z/COPYING", "GNU GENERAL PUBLIC LICENSE\r\n Version 3, 29 June 2007\r\n\r\nPreamble"),
+             ("z/d", "code"), ("v", "# Licensed under the GNU General Public License, version 7"), ("w", "SPDX-License-Identifier: LGPL-2.1-or-later")]
+    table = spark.createDataFrame([(*row, 1.0) for row in files], "path string, text string, license double")
+    found = sorted((r.path, r.license) for r in scan_licenses(table).collect())
+    assert found == [("v", None), ("w", "LGPL-2.1"), ("x/LICENSE", "MIT"), ("x/a", "MIT"), ("x/b", "MIT"), ("x/c", "EPL-2.0"), ("y", None),
+                     ("z/COPYING", "GPL-3.0"), ("z/d", "GPL-3.0")]
+    assert scan_licenses(table.limit(0)).count() == 0
+
+
 def test_benchmark_items_in_monotonous_and_short_texts(spark):
     dashes = "-" * 1_000_000
     items = [(1, "-" * 2000), (2, "42"), (3, "what is the capital of france"), (4, " "), (5, None)]
