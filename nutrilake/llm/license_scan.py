@@ -106,6 +106,8 @@ UNNAMED = (*(opening + ending for opening in OPENINGS[1:] for ending in ("", "Li
 #: Words that make a passage a notice.
 NOTICE = (r"(?i)licen[cs]e|copyright|permission (?:is|to use)|redistribut|public domain|creative ?commons|\bCC0|\bCC[ -]BY"
           r"|GPL|\bMPL|endorse or promote|provided (?:by [\w ]{1,60})?\W{0,3}as is")
+#: Template vectors of up to so many entries (about 50 MB) are sent to every machine, larger ones joined.
+BROADCAST_USES = 500_000
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.(txt|md))?$"
 
 
@@ -165,32 +167,47 @@ def notices(text: Column) -> Column:
     return F.flatten(F.transform(runs, parts))
 
 
-def nearest_templates(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
-    """``passage``, ``license`` and ``score`` of each of ``passages`` (``passage``, a key, and ``text``)
-    whose nearest template names a licence and has a cosine of at least ``threshold``. Of equally near
-    templates one without a licence counts, then the first name. Term weights come from the templates; a
-    term that none of them has weighs as little as one that all have."""
-    templates = (templates.where("text IS NOT NULL")
-                 .select(F.sha2(F.concat_ws("\n", "license", "text"), 256).alias("template"), "license", "text").dropDuplicates())
-    counts = term_counts(templates, "template")
-    size = templates.agg(F.count("*").alias("size"))
+def template_vectors(templates: DataFrame) -> DataFrame:
+    """``term``, ``idf`` and ``uses``: the templates that hold the term (``template``, a number, and
+    ``license``) and its ``share`` of their unit vectors."""
+    numbered = saved(templates.where("text IS NOT NULL").select("license", "text").distinct()
+                     .withColumn("template", F.monotonically_increasing_id()))
+    counts = term_counts(numbered, "template")
+    size = numbered.agg(F.count("*").alias("size"))
     idf = (counts.groupBy("term").agg(F.count("*").alias("df")).crossJoin(F.broadcast(size))   # one row
            .select("term", (F.log((1 + F.col("size")) / (1 + F.col("df"))) + 1).alias("idf")))
     listed = counts.join(idf, "term").select("template", "term", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
     norms = listed.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    known = saved(listed.join(norms, "template").join(templates.select("template", "license"), "template")
-                  .groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", (F.col("weight") / F.col("norm")).alias("share")))
-                                              .alias("uses")))
+    use = F.struct("template", "license", (F.col("weight") / F.col("norm")).alias("share"))
+    return saved(listed.join(norms, "template").join(numbered.select("template", "license"), "template")
+                 .groupBy("term", "idf").agg(F.collect_list(use).alias("uses")))
+
 
-    weighed = saved(term_counts(passages, "passage").join(known.select("term", "idf"), "term", "left")
-                    .select("passage", "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")))
-    lengths = weighed.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    dots = (weighed.join(known, "term").select("passage", "weight", F.inline("uses"))
-            .groupBy("passage", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot")))
-    best = F.min_by(F.struct("license", "dot"), F.struct(-F.round("dot", 9), F.col("license")))
-    return (dots.groupBy("passage").agg(best.alias("best")).where("best.license IS NOT NULL").join(lengths, "passage")
-            .select("passage", "best.license", F.least(F.col("best.dot") / F.col("length"), F.lit(1.0)).alias("score"))
-            .where(F.col("score") >= threshold))
+def nearest_templates(passages: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """``passage``, ``license`` and ``score`` of each of ``passages`` (``passage``, a key, and ``text``)
+    whose nearest template names a licence and has a cosine of at least ``threshold``. Of equally near
+    templates one without a licence counts, then the first name. Term weights come from the templates; a
+    term that none of them has weighs as little as one that all have.
+
+    Passages are dealt out once, by key; all their sums are then made where they lie.
+    """
+    vectors = template_vectors(templates)
+    uses = vectors.agg(F.coalesce(F.sum(F.size("uses")), F.lit(0))).first()[0]
+    if uses <= BROADCAST_USES:
+        vectors = F.broadcast(vectors)
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    # the passage is listed beside the templates as one of its own, whose product is its squared length
+    itself = F.array(F.struct(F.lit(-1).cast("long").alias("template"), F.lit(None).cast("string").alias("license"), weight.alias("share")))
+    products = (term_counts(passages.dropDuplicates(["passage"]), "passage").join(vectors, "term", "left")
+                .select("passage", weight.alias("weight"), F.inline(F.concat(itself, F.coalesce("uses", F.array()))))
+                .groupBy("passage", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("product")))
+    other = F.col("template") >= 0
+    nearest = F.min_by(F.when(other, F.struct("license", "product")),
+                       F.when(other, F.struct(-F.round("product", 9), F.col("license"))))
+    length = F.sqrt(F.max(F.when(~other, F.col("product"))))
+    return (products.groupBy("passage").agg(nearest.alias("nearest"), length.alias("length"))
+            .select("passage", "nearest.license", F.least(F.col("nearest.product") / F.col("length"), F.lit(1.0)).alias("score"))
+            .where((F.col("score") >= threshold) & F.col("license").isNotNull()))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, threshold: float = 0.5,
@@ -209,7 +226,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, thres
     is_license = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
     said = saved(paths.where(F.col("text").rlike(NOTICE)).select("path", F.inline(notices(F.col("text"))))
                  .select("path", F.when(is_license, F.col("at")).otherwise(0).alias("at"), F.sha2("text", 256).alias("passage"), "text"))
-    stated = (said.join(nearest_templates(said.select("passage", "text").distinct(), templates, threshold), "passage")
+    stated = (said.join(nearest_templates(said.select("passage", "text"), templates, threshold), "passage")
               .groupBy("path").agg(F.min_by(F.struct("license", "score"), F.struct("at", -F.col("score"), F.col("license")))
                                    .alias("own")))
 
