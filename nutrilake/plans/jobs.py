@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nutrilake.operators import reports
 from nutrilake.plans import weekly
 from nutrilake.sources import tables
+from nutrilake.sources.client_tables import ClientTables, write_client_tables
 from nutrilake.sources.layers import LayerStore
 
 
@@ -60,6 +61,23 @@ def weekly_nutrition_report(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.publish_report(LayerStore.of(spark, folder), report_of(spark, folder))
 
 
+def report_by_client(stored: ClientTables, processed_at: str) -> DataFrame:
+    """The weekly report from tables stored by client: the log of all but busy clients is not shuffled."""
+    return reports.weekly_report(stored.clients, stored.log, processed_at).union(
+        reports.weekly_report(stored.busy_clients, stored.busy_log, processed_at))
+
+
+def weekly_report_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store clients and log by client, and report from there.
+
+    For logs that are read again and again, by reports with other targets or periods: each
+    reads and joins the stored tables in place.
+    """
+    store = LayerStore.of(spark, folder)
+    stored = write_client_tables(store, clean_member_profiles(spark, folder), clean_meal_entries(spark, folder))
+    return report_by_client(stored, reports.batch_stamp())
+
+
 def weekly_feedback_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's weekly feedback sentence with its goal status."""
     return report_of(spark, folder).select("user_id", "goal_status", "feedback_message")
