@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 from nutrilake.llm.decontamination import find_benchmark_items
 from nutrilake.llm.license_scan import nearest_templates, scan_licenses
@@ -15,6 +17,7 @@ from nutrilake.llm.packing import pack_sequences
 from nutrilake.llm.simhash import fingerprint
 from nutrilake.llm.simhash_dedup import group_near_duplicates, near_fingerprints, segment_balls
 from nutrilake.llm.substring_dedup import remove_repeats
+from nutrilake.llm.token_counts import count_tokens
 from nutrilake.llm.vector_search import nearest_vectors
 
 DOCS = "doc_id long, text string"
@@ -233,3 +236,36 @@ def test_packing_of_very_long_white_space(spark):
     placed = pack_sequences(spark.createDataFrame([(1, text)], "doc_id long, text string"), folder, 1024).toPandas()
     ids = np.frombuffer(b"".join(placed.sort_values("piece")["ids"]), dtype="<u4").tolist()
     assert ids == [*Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_fingerprints_and_groups_match_their_definition(spark):
+    draw = random.Random(8)
+    base = words(draw, 400)
+    texts = {0: None, 1: "A b", 2: "a\tB ", 3: "é É x y z", 4: " "}
+    for n in range(5, 60):
+        text = list(base) if n % 3 else words(draw, draw.randrange(1, 9))
+        for _ in range(draw.randrange(12)):
+            text[draw.randrange(len(text))] = "new"
+        texts[n] = " ".join(text)
+
+    def bits(text):
+        found = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+        hashes = [xxh64_intdigest(" ".join(found[i:i + 4]).encode(), 42) for i in range(max(len(found) - 3, 1))] if found else []
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    prints = {n: bits(text) for n, text in texts.items()}
+    group = {n: n for n in prints}
+    for _ in prints:                          # smallest ids spread along the links
+        group = {n: min(group[m] for m in prints if (prints[n] ^ prints[m]).bit_count() <= 4) for n in prints}
+    rows = spark.createDataFrame(list(texts.items()), DOCS)
+    got = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in group_near_duplicates(rows).collect()}
+    assert got == {n: (prints[n], group[n]) for n in prints} and 5 < len(set(group.values())) < 50
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], DOCS)
+    folder = os.environ["TOKENIZER_DIR"]
+    assert group_near_duplicates(docs).count() == 0
+    assert pack_sequences(docs, folder, 64).count() == 0
+    assert count_tokens(docs, f"{folder}/piece_bpe_32k.model").count() == 0
+    assert find_benchmark_items(docs, spark.createDataFrame([(1, "an item of some length")], "item_id long, text string")).count() == 0
