@@ -207,3 +207,17 @@ def test_target_crossings_follow_late_entries(spark, scratch, order):
         found = meals.target_crossings(spark, exports, f"{scratch}/landing", "*.parquet", store)
     rows = {str(r.date): (r.log_id, r.running_calories, r.daily_calorie_target) for r in found.collect()}
     assert rows == {"2024-01-01": ("L3", 2874.0, 2873)}       # the second day ends exactly at its target, 1724
+
+
+def _backlog(spark, scratch):
+    """The stream's tables after one run over three files that had landed before it."""
+    for n, rows in enumerate((FIRST, SECOND, THIRD)):
+        _land(spark, f"{scratch}/landing", rows, f"b{n}")
+    tables = meals.stream_folder(spark, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch))
+    return tables, cleaning.clean_log(spark.createDataFrame(FIRST + SECOND + THIRD, LOG_SCHEMA))
+
+
+def test_backlog_of_files_is_merged_in_one_change(spark, scratch):
+    tables, log = _backlog(spark, scratch)
+    assert tables.tables.next_change() == 1
+    assert _rows(tables.daily_totals()) == _rows(reports.daily_totals(log))
