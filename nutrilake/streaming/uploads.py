@@ -6,6 +6,8 @@ in any order: arrived lines are kept by kind and week, an upload is read from
 all its lines so far, and lines wait until their upload's header is there.
 A second table holds one row per upload with the check of its header, so a
 micro-batch reads the lines of the weeks it touches and of no others.
+All files that have landed since the last run make one micro-batch, so a week whose
+uploads lie in many of them is run once for all.
 Uploads missing a required column are reported and skipped, the rest is applied:
 
 * :func:`stream_member_upserts` merges each clients snapshot into the
@@ -43,7 +45,7 @@ REPORTED = 20
 def upload_stream(spark: SparkSession, folder: str, pattern: str = "upload_lines.parquet") -> DataFrame:
     """Upload lines landing in ``folder`` as Parquet files matching ``pattern``."""
     return (spark.readStream.schema(LINES_SCHEMA)
-            .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
             .option("maxFileAge", "36500d").parquet(folder))
 
 

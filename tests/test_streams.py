@@ -221,3 +221,13 @@ def test_backlog_of_files_is_merged_in_one_change(spark, scratch):
     tables, log = _backlog(spark, scratch)
     assert tables.tables.next_change() == 1
     assert _rows(tables.daily_totals()) == _rows(reports.daily_totals(log))
+
+
+def test_backlog_of_uploads_runs_each_week_once(spark, sf0001, scratch):
+    lines = tables.upload_lines(spark, sf0001)
+    part = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(3))
+    for n in range(3):
+        lines.filter(part == n).coalesce(1).write.parquet(f"{scratch}/landing/{n}.parquet")
+    stream_weekly_uploads(spark, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch))
+    weeks = uploads.file_check(lines).filter("accepted AND kind = 'foodlog'").select("week_start").distinct().count()
+    assert len(glob.glob(f"{scratch}/streams/weekly-uploads-*/analytics/weekly_nutrition/v*")) == weeks
