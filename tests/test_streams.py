@@ -231,3 +231,11 @@ def test_backlog_of_uploads_runs_each_week_once(spark, sf0001, scratch):
     stream_weekly_uploads(spark, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch))
     weeks = uploads.file_check(lines).filter("accepted AND kind = 'foodlog'").select("week_start").distinct().count()
     assert len(glob.glob(f"{scratch}/streams/weekly-uploads-*/analytics/weekly_nutrition/v*")) == weeks
+
+
+def test_backlog_of_snapshots_is_merged_once(spark, sf0001, scratch):
+    lines = tables.upload_lines(spark, sf0001)
+    for n in range(2):
+        lines.filter(F.col("line_no") % 2 == n).coalesce(1).write.parquet(f"{scratch}/landing/{n}.parquet")
+    stream_member_upserts(spark, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch))
+    assert len(glob.glob(f"{scratch}/streams/member-upserts-*/staging/clients_current/v*")) == 1
