@@ -239,3 +239,13 @@ def test_backlog_of_snapshots_is_merged_once(spark, sf0001, scratch):
         lines.filter(F.col("line_no") % 2 == n).coalesce(1).write.parquet(f"{scratch}/landing/{n}.parquet")
     stream_member_upserts(spark, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch))
     assert len(glob.glob(f"{scratch}/streams/member-upserts-*/staging/clients_current/v*")) == 1
+
+
+def test_backlog_gives_target_crossings_in_one_change(spark, sf0001, scratch):
+    entries = tables.meal_entries(spark, sf0001)
+    for n in range(2):
+        entries.filter(F.pmod(F.xxhash64("log_id"), F.lit(2)) == n).coalesce(1).write.parquet(f"{scratch}/landing/{n}.parquet")
+    exports = tables.read_table(spark, sf0001, "profile_exports")
+    found = _rows(meals.target_crossings(spark, exports, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch)))
+    assert len(glob.glob(f"{scratch}/streams/target-crossings-*/meals/state/v*")) == 1
+    assert found and found == _rows(meals.stream_target_crossings(spark, sf0001))
