@@ -249,3 +249,10 @@ def test_backlog_gives_target_crossings_in_one_change(spark, sf0001, scratch):
     found = _rows(meals.target_crossings(spark, exports, f"{scratch}/landing", "*.parquet", LayerStore(spark, scratch)))
     assert len(glob.glob(f"{scratch}/streams/target-crossings-*/meals/state/v*")) == 1
     assert found and found == _rows(meals.stream_target_crossings(spark, sf0001))
+
+
+def test_backlog_is_counted_by_hour_in_one_change(spark, scratch):
+    tables, _ = _backlog(spark, scratch)
+    assert tables.tables.next_change() == 1
+    assert {(r.window_start.hour, r.meal_type, r.entries) for r in tables.hourly_counts().collect()} == {
+        (8, "lunch", 1), (19, "dinner", 1), (13, "lunch", 1)}
