@@ -256,3 +256,9 @@ def test_backlog_is_counted_by_hour_in_one_change(spark, scratch):
     assert tables.tables.next_change() == 1
     assert {(r.window_start.hour, r.meal_type, r.entries) for r in tables.hourly_counts().collect()} == {
         (8, "lunch", 1), (19, "dinner", 1), (13, "lunch", 1)}
+
+
+def test_backlog_is_cleaned_in_one_change(spark, scratch):
+    tables, log = _backlog(spark, scratch)
+    assert tables.tables.next_change() == 1
+    assert _rows(tables.clean_log()) == _rows(log.select(*cleaning.CLEAN_LOG_COLUMNS))
