@@ -262,3 +262,9 @@ def test_backlog_is_cleaned_in_one_change(spark, scratch):
     tables, log = _backlog(spark, scratch)
     assert tables.tables.next_change() == 1
     assert _rows(tables.clean_log()) == _rows(log.select(*cleaning.CLEAN_LOG_COLUMNS))
+
+
+def test_backlog_is_checked_for_mismatches_in_one_change(spark, scratch):
+    tables, log = _backlog(spark, scratch)
+    assert tables.tables.next_change() == 1
+    assert {r.log_id for r in tables.alerts().collect()} == {r.log_id for r in log.filter("macro_mismatch").collect()}
