@@ -100,8 +100,12 @@ def unknown_users(raw_log: DataFrame, raw_clients: DataFrame) -> DataFrame:
 
 
 def unknown_user_rows(raw_log: DataFrame, raw_clients: DataFrame) -> DataFrame:
-    """Raw log rows of unknown users (the quarantine)."""
-    return raw_log.join(unknown_users(raw_log, raw_clients), "user_id", "left_semi")
+    """Raw log rows of unknown users (the quarantine).
+
+    The unknown ids are hashed and the log passes by them unsorted, so a task needs memory for
+    its ids only, however much a single account logs.
+    """
+    return raw_log.join(unknown_users(raw_log, raw_clients).hint("shuffle_hash"), "user_id", "left_semi")
 
 
 def unknown_user_summary(unknown_rows: DataFrame) -> DataFrame:
