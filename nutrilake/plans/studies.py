@@ -23,20 +23,29 @@ def occasions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Eating occasions of the cleaned ``log``: entries at most ``gap_minutes`` (1 or more) after the one before them belong together.
 
     Entries of one minute always do, so they are summed up first; an account has few minutes, however much it logs.
+    An occasion's totals are the running totals at its end less those before its start, so one sort by client and
+    time serves every step.
     """
     minutes = log.filter("timestamp IS NOT NULL").groupBy(
         "user_id", F.to_date("timestamp"), F.hour("timestamp"), F.minute("timestamp")).agg(
         F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
         F.count(F.lit(1)).alias("n"), micro_sum(F.col("calories")).alias("sum"))
     in_order = Window.partitionBy("user_id").orderBy("first")
-    apart = F.timestamp_diff("SECOND", F.lag("last").over(in_order), F.col("first"))
-    numbered = minutes.withColumn("starts", (F.coalesce(apart, F.lit(0)) > 60 * gap_minutes).cast("int")).withColumn(
-        "number", F.sum("starts").over(in_order))
-    found = numbered.groupBy("user_id", "number").agg(
-        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("entries"), F.sum("sum").alias("sum"))
-    before = F.lag("ended_at").over(Window.partitionBy("user_id").orderBy("number"))
-    return found.select("user_id", "started_at", "ended_at", "entries", micro_to_double(F.col("sum")).alias("calories"),
-                        (F.timestamp_diff("SECOND", before, F.col("started_at")) / 3600).alias("hours_without_food"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    apart = 60 * gap_minutes
+    marked = minutes.select(
+        "user_id", "first", "last", "n", "sum", F.lag("last").over(in_order).alias("before"), F.lead("first").over(in_order).alias("next"),
+        F.sum("n").over(so_far).alias("all_n"), F.sum("sum").over(so_far).alias("all_sum"), F.count("sum").over(so_far).alias("all_known"))
+    starts = F.col("before").isNull() | (F.timestamp_diff("SECOND", "before", "first") > apart)
+    ends = F.col("next").isNull() | (F.timestamp_diff("SECOND", "last", "next") > apart)
+    at_start = F.last(F.when(starts, F.struct(
+        "first", "before", (F.col("all_n") - F.col("n")).alias("n"), (F.col("all_sum") - F.coalesce("sum", F.lit(0))).alias("sum"),
+        (F.col("all_known") - F.col("sum").isNotNull().cast("int")).alias("known"))), ignorenulls=True).over(so_far)
+    found = marked.select("*", at_start.alias("start"), ends.alias("ends")).filter("ends")
+    eaten = F.when(F.col("all_known") > F.col("start.known"), F.col("all_sum") - F.coalesce("start.sum", F.lit(0)))
+    return found.select("user_id", F.col("start.first").alias("started_at"), F.col("last").alias("ended_at"),
+                        (F.col("all_n") - F.col("start.n")).alias("entries"), micro_to_double(eaten).alias("calories"),
+                        (F.timestamp_diff("SECOND", "start.before", "start.first") / 3600).alias("hours_without_food"))
 
 
 def eating_occasions(spark: SparkSession, folder: str) -> DataFrame:
