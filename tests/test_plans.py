@@ -75,3 +75,10 @@ def test_food_insights_clean_the_log_once(spark):
 def test_header_check_reads_first_lines_only(spark):
     plan = formatted_plan(spark, uploads.header_check(tables.upload_lines(spark, f"{data_dir()}/sf0.001")))
     assert "EqualTo(line_no,1)" in plan
+
+
+def test_food_profile_keeps_no_sums_per_client(spark):
+    plan = formatted_plan(spark, insights.food_item_profile(spark, f"{data_dir()}/sf0.001"))
+    aggregates = re.findall(r"Keys \[\d+\]: \[([^\]]*)\]\nFunctions(?: \[\d+\])?: \[(.*)\]", plan)
+    per_client = [functions for keys, functions in aggregates if "user_id" in keys]
+    assert per_client and not any("sum" in functions for functions in per_client)
