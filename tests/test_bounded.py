@@ -15,6 +15,7 @@ from nutrilake.plans import insights as Q
 from nutrilake.plans import jobs
 from nutrilake.sources import tables
 from tests.conftest import data_dir
+from tests.test_plans import formatted_plan
 
 
 @pytest.fixture(scope="module")
@@ -245,3 +246,7 @@ def test_repeats_fit_beside_high_ids(spark):
     ids = spark.range(900_000_000_000, 900_000_002_000).select(F.concat(F.lit("L"), "id").alias("log_id"))
     repeated = faults.inject_duplicates(ids, rate=0.1)
     assert repeated.count() > 2000 and repeated.distinct().count() == repeated.count()
+
+
+def test_forecast_keeps_its_features(spark, folder):
+    assert "InMemoryTableScan" in formatted_plan(spark, Q.goal_status_forecast(spark, folder))
